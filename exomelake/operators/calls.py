@@ -240,3 +240,116 @@ def coordinate_rank(df: DataFrame, extra_order: list[str]) -> DataFrame:
     ] + [F.col(c) for c in extra_order]
     w = Window.partitionBy("sample_id").orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("bigint"))
+
+
+# --------------------------------------------------------------------------- cohort summaries
+
+
+def genotype_classes(expanded: DataFrame) -> DataFrame:
+    """Per sample: het, hom_alt, multi, hom_ref and missing genotype counts.
+
+    Only GTs of exactly two integer alleles are classified; anything else is
+    missing, so the five classes always sum to the record count.
+    """
+    parts = genotype_alleles("gt")
+    a = F.get(parts, 0)
+    b = F.get(parts, 1)
+    ai = F.expr("try_cast(get(split(regexp_replace(gt, '[|]', '/'), '/'), 0) as int)")
+    bi = F.expr("try_cast(get(split(regexp_replace(gt, '[|]', '/'), '/'), 1) as int)")
+    two = (F.size(parts) == 2) & a.rlike(r"^[0-9]+$") & b.rlike(r"^[0-9]+$") & ai.isNotNull() & bi.isNotNull()
+    two = F.coalesce(two, F.lit(False))
+    cls = (
+        F.when(~two, "missing")
+        .when((ai == 0) & (bi == 0), "hom_ref")
+        .when((ai == 0) | (bi == 0), "het")
+        .when(ai == bi, "hom_alt")
+        .otherwise("multi")
+    )
+    return expanded.withColumn("gt_class", cls)
+
+
+def allele_copies(alleles_with_gt: DataFrame) -> DataFrame:
+    """Copies of the row's ALT allele (``allele_index``) in the first-sample GT."""
+    return alleles_with_gt.withColumn(
+        "copies",
+        F.size(F.filter(genotype_alleles("gt"), lambda x: x == F.col("allele_index").cast("string"))),
+    )
+
+
+def cohort_frequencies(alleles: DataFrame, cohort_samples: DataFrame) -> DataFrame:
+    """Allele count, carriers and frequency per normalised allele across samples.
+
+    Each sample counts once per allele with its largest copy number; samples
+    without the allele count as reference through ``an = 2 * cohort size``.
+    """
+    per_sample = alleles.groupBy("chrom", "pos", "ref", "alt", "sample_id").agg(F.max("copies").alias("copies"))
+    agg = per_sample.groupBy("chrom", "pos", "ref", "alt").agg(
+        F.sum("copies").cast("bigint").alias("ac"),
+        F.count(F.when(F.col("copies") > 0, 1)).cast("bigint").alias("carriers"),
+    )
+    n_samples = cohort_samples.select(F.count_distinct("sample_id")).scalar()
+    out = agg.filter(F.col("ac") > 0)
+    return out.select(
+        "chrom", "pos", "ref", "alt", "ac", (2 * n_samples).cast("bigint").alias("an"), "carriers"
+    ).withColumn("af", F.col("ac") / F.col("an"))
+
+
+def caller_pair_counts(caller_alleles: DataFrame, samples: DataFrame) -> DataFrame:
+    """Shared and private allele counts per sample and caller pair (fb, hc, mp).
+
+    Each allele gets a bit per reporting caller in one aggregation; the pair
+    counts are conditional counts over those bits, so no allele set is ever
+    joined against another.
+    """
+    bit = F.when(F.col("caller") == "fb", 1).when(F.col("caller") == "hc", 2).otherwise(4)
+    masks = (
+        caller_alleles.select("sample_id", "chrom", "pos", "ref", "alt", bit.alias("bit"))
+        .distinct()
+        .groupBy("sample_id", "chrom", "pos", "ref", "alt")
+        .agg(F.sum("bit").alias("mask"))
+    )
+    pairs = [("fb", "hc", 1, 2), ("fb", "mp", 1, 4), ("hc", "mp", 2, 4)]
+    aggs = []
+    for a, b, ba, bb in pairs:
+        has_a = F.col("mask").bitwiseAND(ba) != 0
+        has_b = F.col("mask").bitwiseAND(bb) != 0
+        aggs += [
+            F.count(F.when(has_a & has_b, 1)).alias(f"{a}_{b}_both"),
+            F.count(F.when(has_a & ~has_b, 1)).alias(f"{a}_{b}_a"),
+            F.count(F.when(~has_a & has_b, 1)).alias(f"{a}_{b}_b"),
+        ]
+    per = masks.groupBy("sample_id").agg(*aggs)
+    joined = samples.join(per, "sample_id", "left")
+    structs = [
+        F.struct(
+            F.lit(a).alias("caller_a"),
+            F.lit(b).alias("caller_b"),
+            F.coalesce(F.col(f"{a}_{b}_both"), F.lit(0)).cast("bigint").alias("both"),
+            F.coalesce(F.col(f"{a}_{b}_a"), F.lit(0)).cast("bigint").alias("only_a"),
+            F.coalesce(F.col(f"{a}_{b}_b"), F.lit(0)).cast("bigint").alias("only_b"),
+        )
+        for a, b, _, _ in pairs
+    ]
+    out = joined.select("sample_id", F.explode(F.array(*structs)).alias("p")).select("sample_id", "p.*")
+    total = F.col("both") + F.col("only_a") + F.col("only_b")
+    return out.withColumn("jaccard", F.when(total > 0, F.col("both") / total))
+
+
+def distinct_per_chrom(alleles: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Distinct (pos, ref, alt) per chrom, by HyperLogLog with an exact recount for small chroms.
+
+    The sketch (relative standard deviation ``rsd``) merges map-side; contigs
+    whose estimate is under ``exact_below`` are recounted exactly, which makes
+    small counts exact while large ones stay within a few ``rsd``.
+    """
+    key = F.struct("pos", "ref", "alt")
+    est = alleles.groupBy("chrom").agg(F.approx_count_distinct(key, rsd).alias("est"))
+    small = est.filter(F.col("est") < exact_below).select("chrom")
+    exact = (
+        alleles.join(small, "chrom", "left_semi")
+        .groupBy("chrom")
+        .agg(F.count_distinct("pos", "ref", "alt").alias("exact"))
+    )
+    return est.join(exact, "chrom", "left").select(
+        "chrom", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("distinct_alleles")
+    )

@@ -142,15 +142,17 @@ def runs_over_intervals(runs: DataFrame, intervals: DataFrame, keys: list[str])
 def region_sums(runs: DataFrame, regions: DataFrame, samples: DataFrame) -> DataFrame:
     """Depth sum and mean per sample and region; uncovered regions give 0.
 
-    The dense (sample, region) grid is a broadcast of the cohort's sample list
-    against the regions; the list holds one short row per sample.
+    The dense (sample, region) grid expands each region by the cohort's
+    sample list, evaluated once as a scalar subquery; the list holds one short
+    ID per sample, so it stays small however many reads there are.
     """
     sums = (
         runs_over_intervals(runs, regions, ["panel", "region_id"])
         .groupBy("sample_id", "panel", "region_id")
         .agg(F.sum(F.col("overlap") * F.col("depth")).alias("depth_sum"))
     )
-    grid = regions.crossJoin(F.broadcast(samples.select("sample_id")))
+    ids = samples.select(F.array_sort(F.collect_set("sample_id"))).scalar()
+    grid = regions.withColumn("sample_id", F.explode(ids))
     out = grid.join(sums, ["sample_id", "panel", "region_id"], "left").withColumn(
         "depth_sum", F.coalesce(F.col("depth_sum"), F.lit(0)).cast("bigint")
     )

@@ -105,3 +105,92 @@ def sort_calls_by_coordinate(spark: SparkSession, root: str) -> DataFrame:
     return ops.coordinate_rank(recs, ["line_no", "source"]).select(
         "sample_id", "rank", "chrom", "pos", "source", "line_no"
     )
+
+
+def vcf_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Typed records of every VCF, one row per record and sample column.
+
+    Header lines and left-out record lines (with their reason) are stored as
+    their own tables beside the job's output.
+    """
+    from exomelake.session import work_dir
+    from exomelake.sources.writers import write_partitioned
+
+    lines = Cohort(spark, root).vcf_lines
+    out = work_dir(spark, "vcf_parse")
+    headers = vcf.header_lines(lines).withColumn("file", F.substring_index("source", "/", -1))
+    write_partitioned(headers, f"{out}/headers", ["file"])
+    rejects = vcf.parse_rejects(lines).withColumn("file", F.substring_index("source", "/", -1))
+    write_partitioned(rejects, f"{out}/quarantine", ["file"])
+    return vcf.parse_vcf(lines)
+
+
+def vcf_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed VCF record lines with their first reason."""
+    return vcf.vcf_problems(Cohort(spark, root).vcf_lines)
+
+
+def vcf_export(spark: SparkSession, root: str) -> DataFrame:
+    """Single-sample VCF text of each consensus file, written one file per sample."""
+    from exomelake.session import work_dir
+    from exomelake.sources.writers import write_text_files
+
+    lines = vcf.consensus_export_lines(Cohort(spark, root).vcf_lines)
+    out = work_dir(spark, "vcf_export")
+    target = F.concat(F.lit(out + "/store"), F.col("source"))
+    keyed = lines.withColumn("_key", F.sha2(F.col("source"), 256).substr(1, 16)).withColumn("_target", target)
+    write_text_files(keyed, f"{out}/staging", "_key", ["line_no"], "_target")
+    return lines
+
+
+def genotype_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sample counts of genotype classes over consensus records."""
+    lines = Cohort(spark, root).vcf_lines
+    recs = ops.genotype_classes(ops.expand_genotypes(vcf.consensus_records(lines)))
+    counts = recs.groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count(F.when(F.col("gt_class") == c, 1)).alias(c) for c in ("het", "hom_alt", "multi", "hom_ref", "missing")],
+    )
+    samples = _consensus_samples(lines)
+    out = samples.join(counts, "sample_id", "left")
+    cols = ["records", "het", "hom_alt", "multi", "hom_ref", "missing"]
+    return out.select("sample_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def _consensus_samples(lines: DataFrame) -> DataFrame:
+    """Samples with a consensus file, whether or not it holds records."""
+    from exomelake.functions.columns import sample_of_file
+
+    return (
+        lines.filter(F.col("source").endswith(vcf.CONSENSUS_SUFFIX))
+        .select(sample_of_file("source").alias("sample_id"))
+        .distinct()
+    )
+
+
+def _alleles_with_copies(lines: DataFrame) -> DataFrame:
+    recs = ops.expand_genotypes(vcf.consensus_records(lines))
+    return ops.allele_copies(ops.split_alleles(recs))
+
+
+def cohort_allele_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Allele count, number and frequency of each normalised allele in the cohort."""
+    lines = Cohort(spark, root).vcf_lines
+    return ops.cohort_frequencies(_alleles_with_copies(lines), _consensus_samples(lines)).select(
+        "chrom", "pos", "ref", "alt", "ac", "an", "carriers", "af"
+    )
+
+
+def approx_distinct_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct normalised alleles per chromosome."""
+    return ops.distinct_per_chrom(consensus_alleles(spark, root))
+
+
+def caller_concordance(spark: SparkSession, root: str) -> DataFrame:
+    """Shared and private normalised alleles per sample and caller pair."""
+    lines = Cohort(spark, root).vcf_lines
+    alleles = ops.split_alleles(vcf.caller_records(lines))
+    samples = vcf.caller_files(lines).select("sample_id").distinct()
+    return ops.caller_pair_counts(alleles, samples).select(
+        "sample_id", "caller_a", "caller_b", "both", "only_a", "only_b", "jaccard"
+    )

@@ -8,7 +8,7 @@ than one file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exomelake.functions.columns import file_name, int_or_null, norm_chrom, sample_of_file, strip_cr
@@ -168,3 +168,68 @@ def donor_records(vcf_lines: DataFrame) -> DataFrame:
     lines = vcf_lines.filter(name.endswith(".vcf") & ~name.contains("extract"))
     recs = record_lines(lines).filter(F.col("n_fields") >= 10)
     return _typed_fixed_columns(recs)
+
+
+ALLOWED_REF = r"^[ACGTN]+$"
+ALLOWED_ALT = r"^[ACGTN*]+$"
+
+
+def vcf_problems(vcf_lines: DataFrame) -> DataFrame:
+    """Malformed record lines with the first reason that applies.
+
+    Reasons: ``short`` (fewer than ten fields), ``bad_pos`` (POS not a positive
+    integer), ``bad_allele`` (REF or an ALT allele empty or outside
+    A/C/G/T/N, ``*`` allowed in ALT, a lone ``.`` ALT allowed) and
+    ``repeated`` (equal to the file's preceding record line). The preceding
+    line comes from a window per file, which is bounded by one file's size.
+    """
+    recs = record_lines(vcf_lines)
+    w = Window.partitionBy("source").orderBy("line_no")
+    recs = recs.withColumn("_prev", F.lag("line").over(w))
+    f = F.col("fields")
+    pos = F.get(f, 1)
+    pos_ok = pos.rlike(r"^[0-9]+$") & (int_or_null(pos) > 0)
+    ref = F.get(f, 3)
+    alt = F.get(f, 4)
+    alts_ok = (alt == ".") | F.forall(F.split(alt, ","), lambda a: a.rlike(ALLOWED_ALT))
+    reason = (
+        F.when(F.col("n_fields") < 10, "short")
+        .when(~F.coalesce(pos_ok, F.lit(False)), "bad_pos")
+        .when(~(ref.rlike(ALLOWED_REF) & alts_ok), "bad_allele")
+        .when(F.col("line") == F.col("_prev"), "repeated")
+    )
+    return recs.select("source", "line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def parse_rejects(vcf_lines: DataFrame) -> DataFrame:
+    """Record lines ``parse_vcf`` leaves out, with the reason."""
+    recs = record_lines(vcf_lines)
+    pos = F.get("fields", 1)
+    reason = F.when(F.col("n_fields") < 8, "short").when(
+        ~F.coalesce(pos.rlike(r"^[0-9]+$") & (int_or_null(pos) > 0), F.lit(False)), "bad_pos"
+    )
+    return recs.select("source", "line_no", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def consensus_export_lines(vcf_lines: DataFrame) -> DataFrame:
+    """Single-sample VCF text of each consensus file, renumbered from 1.
+
+    Meta lines in order, the ``#CHROM`` line and every record with ten fields
+    or more cut to their first ten fields; shorter records are dropped.
+    """
+    lines = vcf_lines.filter(F.col("source").endswith(CONSENSUS_SUFFIX)).select(
+        "source", "line_no", strip_cr("line").alias("line")
+    )
+    fields = F.split("line", "\t")
+    first10 = F.array_join(F.slice(fields, 1, 10), "\t")
+    kept = lines.filter(
+        F.col("line").startswith("##")
+        | F.col("line").startswith("#CHROM")
+        | (~F.col("line").startswith("#") & (F.size(fields) >= 10))
+    ).select(
+        "source",
+        F.col("line_no").alias("_orig"),
+        F.when(F.col("line").startswith("##"), F.col("line")).otherwise(first10).alias("line"),
+    )
+    w = Window.partitionBy("source").orderBy("_orig")
+    return kept.select("source", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
