@@ -50,3 +50,34 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``exomelake`` importable in Python workers (once per application).
+
+    Operators that run Python on executors (``applyInPandas``,
+    ``mapInPandas``) need the package there. A cluster deployment usually
+    ships it with ``--py-files``; otherwise the package is zipped into the
+    session's work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_dir(spark, "pyfiles"), f"exomelake-{app}.zip")
+    if "://" in target:
+        target = os.path.join(tempfile.mkdtemp(prefix="exomelake-pyfiles-"), "exomelake.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
