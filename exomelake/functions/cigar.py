@@ -73,3 +73,22 @@ def aligned_blocks(elements: str = "cig", pos: str = "pos") -> Column:
                 b -> b.op in ({ALIGNED_OPS}) and b.len > 0),
               b -> named_struct('start', b.start, 'stop', b.start + b.len))"""
     )
+
+
+def aligned_bases(elements: str = "cig", pos: str = "pos") -> Column:
+    """Aligned reference blocks with their read offsets: ``struct<start, qstart, len>``.
+
+    Read offsets advance over M, I, S, = and X; reference positions over M,
+    D, N, = and X, so each M/=/X block maps read bases to reference bases.
+    """
+    return F.expr(
+        f"""filter(
+              transform({elements}, (e, i) -> named_struct(
+                'op', e.op,
+                'start', {pos} - 1 + aggregate(slice({elements}, 1, i), 0L,
+                    (a, x) -> a + case when x.op in ({REF_OPS}) then x.len else 0 end),
+                'qstart', aggregate(slice({elements}, 1, i), 0,
+                    (a, x) -> a + case when x.op in ({QUERY_OPS}) then x.len else 0 end),
+                'len', e.len)),
+              b -> b.op in ({ALIGNED_OPS}) and b.len > 0)"""
+    )
