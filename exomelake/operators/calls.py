@@ -186,6 +186,8 @@ def repair_depth(consensus: DataFrame, donor_records: DataFrame) -> DataFrame:
         F.col("c.qual").alias("qual"),
         F.col("c.filter").alias("filter"),
         F.col("c.info").alias("info"),
+        F.col("c.chrom_raw").alias("chrom_raw"),
+        F.col("c.fields").getItem(1).alias("pos_raw"),
     )
 
 

@@ -33,6 +33,14 @@ def build_session(master: str | None = None, app: str = "exomelake", shuffle_par
     return b.getOrCreate()
 
 
+def job_dir(spark: SparkSession, name: str, cohort_root: str) -> str:
+    """``work_dir`` for one job over one cohort directory, so cohorts never share state."""
+    import hashlib
+
+    tag = hashlib.sha1(cohort_root.rstrip("/").encode()).hexdigest()[:12]
+    return work_dir(spark, f"{name}/{tag}")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for job outputs and stream checkpoints under the shared checkpoint dir.
 
