@@ -425,3 +425,61 @@ def store_sync_plan(store_entries: DataFrame) -> DataFrame:
         .otherwise("conflict")
     )
     return per.select("rel_path", action.alias("action"))
+
+
+# --------------------------------------------------------------------------- publishing
+
+
+def route_outputs(individuals: DataFrame, store_entries: DataFrame) -> DataFrame:
+    """Destination in the primary store of each pipeline result file.
+
+    VCFs (caller, consensus, annotated) go to the call folder and the BAM
+    and its index to the alignment folder of the sample's primary root.
+    """
+    files = classify_files(file_entries(store_entries)).filter(
+        (F.col("producer") == "pipeline")
+        & F.col("kind").isin("caller_vcf", "consensus_vcf", "annotated_vcf", "bam", "bai")
+        & F.col("sample_id").isNotNull()
+    )
+    samples = files.select("sample_id").distinct()
+    located = locate(samples, store_entries).select("sample_id", F.col("root").alias("located_root"))
+    rel = F.regexp_extract(below_root("path"), r"^(.*?/BO[0-9]{7})/wes/", 1)
+    f = files.join(located, "sample_id", "left").withColumn("rel_sample", rel)
+    dest_root = F.coalesce(F.col("located_root"), F.lit(PRIMARY_ROOTS[0]))
+    folder = F.when(F.col("kind").isin("bam", "bai"), F.lit("alignments/by_pipeline")).otherwise(
+        F.lit("variants/called_by_pipeline")
+    )
+    dest = F.concat_ws("/", dest_root, F.col("rel_sample"), F.lit("wes"), folder, F.col("name"))
+    return f.filter(F.col("rel_sample") != "").select(
+        "sample_id",
+        "store",
+        "path",
+        "kind",
+        dest.alias("dest_path"),
+        F.when((F.col("store") == "primary") & (F.col("path") == dest), "in_place").otherwise("copy").alias("action"),
+    )
+
+
+def publish_status(routes: DataFrame, store_entries: DataFrame) -> DataFrame:
+    """Digest check of each routed file against what sits at its destination.
+
+    ``published`` when the destination holds the same digest, ``pending``
+    when nothing is there yet, ``conflict`` when it differs and
+    ``unverified`` when either digest is unknown.
+    """
+    digests = checksum_manifest(store_entries).select("store", "path", "md5")
+    src = routes.join(digests, ["store", "path"], "left")
+    dst = digests.filter(F.col("store") == "primary").select(
+        F.col("path").alias("dest_path"), F.col("md5").alias("dest_md5")
+    )
+    present = file_entries(store_entries).filter(F.col("store") == "primary").select(
+        F.col("path").alias("dest_path"), F.lit(True).alias("exists")
+    )
+    j = src.join(dst, "dest_path", "left").join(present, "dest_path", "left")
+    status = (
+        F.when(F.col("exists").isNull(), "pending")
+        .when(F.col("md5").isNull() | F.col("dest_md5").isNull(), "unverified")
+        .when(F.col("md5") == F.col("dest_md5"), "published")
+        .otherwise("conflict")
+    )
+    return j.select("sample_id", "store", "path", "kind", "dest_path", "md5", status.alias("status"))

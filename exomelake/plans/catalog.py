@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.functions.columns import PANELS, store_root
+from exomelake.functions.columns import PANELS, file_name, parent_dir, store_root
 from exomelake.operators import catalog as cat
+from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort
+from exomelake.sources.writers import write_partitioned, write_small_files
+
+CATALOG_BUCKETS = 64
 
 
 def classified_files(spark: SparkSession, root: str) -> DataFrame:
@@ -100,8 +104,23 @@ def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checksum_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """A digest for every data file: sidecar, else the store's own."""
-    return cat.checksum_manifest(Cohort(spark, root).store_entries).select("store", "path", "md5", "origin")
+    """A digest for every data file: sidecar, else the store's own.
+
+    Files whose digest came from the store get a new ``md5sums/<name>.md5``
+    sidecar, written from the executors into the job's store mirror.
+    """
+    out = job_dir(spark, "checksum_manifest", root)
+    manifest = cat.checksum_manifest(Cohort(spark, root).store_entries)
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    stored = spark.read.parquet(f"{out}/manifest")
+    sidecars = stored.filter(F.col("origin") == "computed").select(
+        F.concat(F.lit(f"{out}/store"), parent_dir("path"), F.lit("/md5sums/"), F.col("name"), F.lit(".md5")).alias(
+            "target"
+        ),
+        F.concat(F.col("md5"), F.lit("  "), F.col("name"), F.lit("\n")).alias("text"),
+    )
+    write_small_files(sidecars).write.mode("overwrite").parquet(f"{out}/sidecars_written")
+    return stored.select("store", "path", "md5", "origin")
 
 
 def store_sync_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -110,11 +129,66 @@ def store_sync_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_import(spark: SparkSession, root: str) -> DataFrame:
-    """Registry individuals with normalised IDs, validity, duplicates and call-set counts."""
+    """Registry individuals with normalised IDs, validity, duplicates and call-set counts.
+
+    Writes the snapshot table and a quarantine of rows whose ID is invalid.
+    """
     c = Cohort(spark, root)
-    return cat.import_registry(c.individuals, c.call_sets).select(
+    out = job_dir(spark, "registry_import", root)
+    snap = cat.import_registry(c.individuals, c.call_sets).select(
         "id", "boid", "sample_id", "valid", "call_set_count", "duplicate"
     )
+    snap.write.mode("overwrite").parquet(f"{out}/snapshot")
+    stored = spark.read.parquet(f"{out}/snapshot")
+    stored.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return stored
+
+
+def catalog_rows(store_entries: DataFrame) -> DataFrame:
+    """Catalog rows of a listing: one per (store, path) with class and file facts."""
+    files = cat.classify_files(cat.file_entries(store_entries))
+    return files.select(
+        "store", "path", "sample_id", "kind", "producer", "compression", "size", "modified", "content_md5"
+    )
+
+
+def merge_catalog(listing: DataFrame, catalog_path: str, buckets: int = CATALOG_BUCKETS) -> None:
+    """Upsert a complete listing into the catalog table keyed by (store, path).
+
+    The table is partitioned by store and a path bucket. Every partition of a
+    listed store is rewritten from the listing (dynamic overwrite), which
+    inserts new paths, updates changed ones and drops paths the listing no
+    longer has; stores absent from the listing keep their partitions.
+    """
+    rows = catalog_rows(listing).withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
+    write_partitioned(rows, catalog_path, ["store", "bucket"])
+
+
+def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the store listing into the file catalog and return the catalog."""
+    out = job_dir(spark, "catalog_refresh", root)
+    merge_catalog(Cohort(spark, root).store_entries, f"{out}/catalog")
+    return spark.read.parquet(f"{out}/catalog").select(
+        "store", "path", "sample_id", "kind", "producer", "compression", "size", "modified", "content_md5"
+    )
+
+
+def output_route(spark: SparkSession, root: str) -> DataFrame:
+    """Where each pipeline result file belongs in the primary store.
+
+    Result files are the pipeline's caller and consensus VCFs and its BAM
+    and index. VCFs go to ``<sample folder>/variants/called_by_pipeline`` and
+    the BAM and BAI to ``<sample folder>/alignments/by_pipeline`` under the
+    sample's primary root (its located root, else the first primary root).
+    """
+    c = Cohort(spark, root)
+    return cat.route_outputs(c.individuals, c.store_entries)
+
+
+def publish_realignment(spark: SparkSession, root: str) -> DataFrame:
+    """Publication status of each routed result file, checked by digest."""
+    c = Cohort(spark, root)
+    return cat.publish_status(cat.route_outputs(c.individuals, c.store_entries), c.store_entries)
 
 
 def select_samples_by_year(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:

@@ -188,3 +188,36 @@ def sort_alignments_by_coordinate(spark: SparkSession, root: str) -> DataFrame:
     recs = recs.withColumn("_last", missing.cast("int")).withColumn("_crank", contig_rank("chrom"))
     order = [F.col("_last"), F.col("_crank"), F.col("chrom"), F.col("pos"), F.col("qname"), F.col("flag")]
     return rank_within(recs, "sample_id", order).select("sample_id", "rank", "chrom", "pos", "qname", "flag")
+
+
+def coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """All coverage reports of the cohort; stores the ones not yet stored.
+
+    Depth runs are computed once and shared by the summary, the depth curves
+    and the per-region sums. Reports listed by ``pending_reports`` are
+    written per (report, sample) partition with dynamic overwrite, so a
+    rerun rewrites the same partitions and other samples' reports stay.
+    """
+    from exomelake.operators.catalog import pending_reports
+    from exomelake.session import job_dir
+    from exomelake.sources.writers import write_partitioned
+
+    c = Cohort(spark, root)
+    out = job_dir(spark, "coverage_report", root)
+    runs = _runs(c).persist()
+    samples = _samples(c)
+    regions = cov.parse_panels(c.bed_lines)
+    targets = cov.merge_regions(regions)
+    summary = cov.target_summary(runs, targets, samples)
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+
+    pending = pending_reports(c.store_entries).select("sample_id", "report").distinct()
+    curve = cov.coverage_curve(cov.depth_histogram(runs, targets, samples)).withColumnRenamed("panel", "report")
+    curve = curve.join(pending, ["sample_id", "report"], "left_semi")
+    write_partitioned(curve.drop("target_bases"), f"{out}/reports/depth_curve", ["report", "sample_id"])
+    ens = cov.region_sums(runs, regions.filter(F.col("panel") == "ensembl"), samples).join(
+        pending.filter(F.col("report") == "ensembl_bedcov"), "sample_id", "left_semi"
+    )
+    write_partitioned(ens, f"{out}/reports/ensembl_bedcov", ["sample_id"])
+    runs.unpersist()
+    return spark.read.parquet(f"{out}/summary")

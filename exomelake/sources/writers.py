@@ -73,3 +73,36 @@ def write_text_files(
         fs.rename(parts[0], dest)
         written.append(tgt)
     return written
+
+
+def _write_rows(batches):
+    import pyarrow.fs as pafs
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for target, text in zip(pdf["target"], pdf["text"]):
+            if "://" in target:
+                fs, path = pafs.FileSystem.from_uri(target)
+            else:
+                fs, path = pafs.LocalFileSystem(), target
+            fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+            data = text.encode("utf-8")
+            with fs.open_output_stream(path) as f:
+                f.write(data)
+            out.append((target, len(data)))
+        yield pd.DataFrame(out, columns=["target", "bytes"])
+
+
+def write_small_files(df: DataFrame, target: str = "target", text: str = "text") -> DataFrame:
+    """Write each row's ``text`` to the file named by ``target``, from the executors.
+
+    For many tiny files (checksum sidecars) nothing passes through the
+    driver: each task writes its rows' files with Arrow's file-system layer
+    and returns (target, bytes). Rewriting is idempotent.
+    """
+    from exomelake.session import ship_package
+
+    ship_package(df.sparkSession)
+    rows = df.select(df[target].alias("target"), df[text].alias("text"))
+    return rows.mapInPandas(_write_rows, "target string, bytes long")
