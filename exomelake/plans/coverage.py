@@ -166,7 +166,7 @@ def sort_by_read_name(spark: SparkSession, root: str) -> DataFrame:
         "sample_id",
         "qname",
         "flag",
-        norm_chrom("rname").alias("chrom"),
+        F.regexp_replace("rname", "^chr", "").alias("chrom"),
         "pos",
     )
     mate = (
