@@ -113,11 +113,11 @@ def vcf_parse(spark: SparkSession, root: str) -> DataFrame:
     Header lines and left-out record lines (with their reason) are stored as
     their own tables beside the job's output.
     """
-    from exomelake.session import work_dir
+    from exomelake.session import job_dir
     from exomelake.sources.writers import write_partitioned
 
     lines = Cohort(spark, root).vcf_lines
-    out = work_dir(spark, "vcf_parse")
+    out = job_dir(spark, "vcf_parse", root)
     headers = vcf.header_lines(lines).withColumn("file", F.substring_index("source", "/", -1))
     write_partitioned(headers, f"{out}/headers", ["file"])
     rejects = vcf.parse_rejects(lines).withColumn("file", F.substring_index("source", "/", -1))
@@ -132,11 +132,11 @@ def vcf_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def vcf_export(spark: SparkSession, root: str) -> DataFrame:
     """Single-sample VCF text of each consensus file, written one file per sample."""
-    from exomelake.session import work_dir
+    from exomelake.session import job_dir
     from exomelake.sources.writers import write_text_files
 
     lines = vcf.consensus_export_lines(Cohort(spark, root).vcf_lines)
-    out = work_dir(spark, "vcf_export")
+    out = job_dir(spark, "vcf_export", root)
     target = F.concat(F.lit(out + "/store"), F.col("source"))
     keyed = lines.withColumn("_key", F.sha2(F.col("source"), 256).substr(1, 16)).withColumn("_target", target)
     write_text_files(keyed, f"{out}/staging", "_key", ["line_no"], "_target")

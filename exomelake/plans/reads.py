@@ -9,7 +9,7 @@ from exomelake.operators import alignments as aln
 from exomelake.operators import catalog as cat
 from exomelake.operators import reads as rd
 from exomelake.operators.ordering import rank_within
-from exomelake.session import work_dir
+from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort
 from exomelake.sources.writers import write_partitioned, write_text_files
 
@@ -19,7 +19,7 @@ PAIR_COLUMNS = ["sample_id", "read_name", "bases1", "quals1", "bases2", "quals2"
 def fastq_load(spark: SparkSession, root: str) -> DataFrame:
     """FASTQ lines as records; invalid records are also stored in a quarantine table."""
     recs = rd.fastq_records(Cohort(spark, root).fastq_lines)
-    out = work_dir(spark, "fastq_load")
+    out = job_dir(spark, "fastq_load", root)
     bad = recs.filter(~F.col("valid")).select("source", "ordinal").withColumn(
         "file", F.substring_index("source", "/", -1)
     )
@@ -57,15 +57,22 @@ def mate_file_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame]:
+    """Read pairs of the pending samples and the reason for each sample left without.
+
+    The work list (chosen files, mates, merged reads) feeds several branches,
+    so each step is persisted once instead of being re-derived per branch.
+    """
     entries = c.store_entries
-    pending = cat.pending_alignment(entries)
+    pending = cat.pending_alignment(entries).persist()
     arts = cat.select_artifacts(cat.classify_files(cat.file_entries(entries)))
-    chosen = rd.choose_sources(pending, arts)
+    chosen = rd.choose_sources(pending, arts).persist()
     checks = cat.verify_checksums(entries).select("store", "path", "status")
-    bad = chosen.join(checks, ["store", "path"]).filter(F.col("status") == "mismatch").select("sample_id").distinct()
+    bad = (
+        chosen.join(checks, ["store", "path"]).filter(F.col("status") == "mismatch").select("sample_id").distinct()
+    ).persist()
     usable = chosen.join(bad, "sample_id", "left_anti")
-    mates = rd.assign_mates(usable)
-    merged = rd.merge_lanes(mates, rd.fastq_records(c.fastq_lines))
+    mates = rd.assign_mates(usable).persist()
+    merged = rd.merge_lanes(mates, rd.fastq_records(c.fastq_lines)).persist()
     fq_pairs = rd.pair_fastq_reads(merged)
     bam_paths = usable.filter(F.col("source_kind").isin("primary_bam", "archive_center_bam")).select(
         "sample_id", F.col("path").alias("source")
@@ -95,9 +102,9 @@ def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame]:
     return pairs, reasons
 
 
-def _sample_reads_folder(c: Cohort) -> DataFrame:
+def _sample_reads_folder(chosen: DataFrame) -> DataFrame:
     """The reads folder beside each pending sample's chosen input."""
-    chosen = _chosen(c).filter(F.col("path").isNotNull())
+    chosen = chosen.filter(F.col("path").isNotNull())
     folder = F.regexp_extract("path", r"^(.*/[^/]+/wes)/", 1)
     return chosen.groupBy("sample_id").agg(F.min(F.concat(folder, F.lit("/reads"))).alias("reads_folder"))
 
@@ -128,23 +135,23 @@ def prepare_reads(spark: SparkSession, root: str) -> DataFrame:
     writes the pairs as two mate FASTQ files per sample.
     """
     c = Cohort(spark, root)
-    out = work_dir(spark, "prepare_reads")
+    out = job_dir(spark, "prepare_reads", root)
     pairs, reasons = _pairs_and_reasons(c)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     reasons.write.mode("overwrite").parquet(f"{out}/unpaired_samples")
     stored = spark.read.parquet(f"{out}/pairs")
-    write_fastqs(export_lines(stored), _sample_reads_folder(c), f"{out}/store")
+    write_fastqs(export_lines(stored), _sample_reads_folder(_chosen(c)), f"{out}/store")
     return stored.select(*PAIR_COLUMNS)
 
 
 def fastq_export(spark: SparkSession, root: str) -> DataFrame:
     """Mate FASTQ lines of every verified pair, written as gzip files per sample."""
     c = Cohort(spark, root)
-    out = work_dir(spark, "fastq_export")
+    out = job_dir(spark, "fastq_export", root)
     pairs, _ = _pairs_and_reasons(c)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     lines = export_lines(spark.read.parquet(f"{out}/pairs"))
     lines.write.mode("overwrite").parquet(f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
-    write_fastqs(stored, _sample_reads_folder(c), f"{out}/store")
+    write_fastqs(stored, _sample_reads_folder(_chosen(c)), f"{out}/store")
     return stored
