@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from exomelake.functions.cigar import aligned_blocks, cigar_elements
 from exomelake.functions.columns import PANELS, norm_chrom, strip_cr
 from exomelake.operators.intervals import overlap_pairs
+from exomelake.sources.alignments import distinct_records
 
 TILE = 100_000
 THRESHOLDS = (1, 10, 20, 30)
@@ -23,12 +24,10 @@ THRESHOLDS = (1, 10, 20, 30)
 
 def depth_records(alignments: DataFrame) -> DataFrame:
     """Distinct records that count towards depth: flag & 0x704 = 0, CIGAR set."""
-    return (
-        alignments.select("sample_id", "rname", "pos", "cigar", "flag", "qname", "source", "seq", "qual",
-                          "mapq", "rnext", "pnext", "tlen", "read_group")
-        .dropDuplicates()
-        .filter((F.col("flag").bitwiseAND(0x704) == 0) & F.col("cigar").isNotNull() & F.col("pos").isNotNull())
+    kept = alignments.filter(
+        (F.col("flag").bitwiseAND(0x704) == 0) & F.col("cigar").isNotNull() & F.col("pos").isNotNull()
     )
+    return distinct_records(kept, ["sample_id", "rname", "pos", "cigar"])
 
 
 def blocks(records: DataFrame) -> DataFrame:

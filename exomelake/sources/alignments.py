@@ -32,9 +32,23 @@ ALIGNMENT_COLUMNS = [
 ]
 
 
-def distinct_records(alignments: DataFrame) -> DataFrame:
-    """One row per distinct alignment record."""
-    return alignments.select(*ALIGNMENT_COLUMNS).dropDuplicates()
+def row_fingerprint():
+    """A 128-bit fingerprint of a whole alignment record (two independent 64-bit hashes)."""
+    cols = [F.col(c) for c in ALIGNMENT_COLUMNS]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(*reversed(cols)).alias("h2"))
+
+
+def distinct_records(alignments: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per distinct alignment record, optionally projected to ``columns``.
+
+    With ``columns`` the shuffle carries only those columns plus a 128-bit
+    fingerprint of the whole record, instead of full reads with sequence and
+    qualities; records that differ anywhere keep separate rows.
+    """
+    if columns is None:
+        return alignments.select(*ALIGNMENT_COLUMNS).dropDuplicates()
+    keyed = alignments.select(*columns, row_fingerprint().alias("_fp"))
+    return keyed.dropDuplicates([*columns, "_fp"]).drop("_fp")
 
 
 def load_alignments(alignments: DataFrame) -> DataFrame:
