@@ -164,7 +164,7 @@ def check_mates(mates: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("sample_id", "lane")
         .agg(F.count(F.lit(1)).alias("mismatched"))
     )
-    lanes = files.select("sample_id", "lane").distinct()
+    lanes = files.join(records.select("source").distinct(), "source", "left_semi").select("sample_id", "lane").distinct()
     out = lanes.join(counts, ["sample_id", "lane"], "left").join(mism, ["sample_id", "lane"], "left")
     cols = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("reads1", "reads2", "mismatched", "invalid")}
     return out.select(
