@@ -75,6 +75,9 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if "exomelake" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        _SHIPPED.add(app)
+        return
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
