@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.functions.columns import PANELS, file_name, parent_dir, store_root
+from exomelake.functions.columns import PANELS, parent_dir, store_root
 from exomelake.operators import catalog as cat
 from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort

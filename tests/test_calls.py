@@ -1,4 +1,7 @@
-"""Call-record operators on small hand-built VCFs."""
+"""Call-record operators on small hand-built VCFs.
+
+Sample IDs, paths, reads, digests and records here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Catalog rules on small made-up store listings."""
+"""Catalog rules on small made-up store listings.
+
+Sample IDs, paths, reads, digests and records here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Depth runs, region sums and target summaries against brute force."""
+"""Depth runs, region sums and target summaries against brute force.
+
+Sample IDs, paths, reads, digests and records here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Raw-file readers: round trips through real files in a fresh folder."""
+"""Raw-file readers: round trips through real files in a fresh folder.
+
+Sample IDs, paths, reads, digests and records here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""FASTQ records, lane merge, pairs and duplicate marks on small made-up reads."""
+"""FASTQ records, lane merge, pairs and duplicate marks on small made-up reads.
+
+Sample IDs, paths, reads, digests and records here are made up for the tests.
+"""
 
 from __future__ import annotations
 
