@@ -400,9 +400,8 @@ def verify_checksums(store_entries: DataFrame) -> DataFrame:
 
 def store_sync_plan(store_entries: DataFrame) -> DataFrame:
     """Per path below the store roots: copy to archive, to primary, same or conflict."""
-    files = file_entries(store_entries).withColumn("rel_path", below_root("path")).filter(
-        F.col("rel_path").isNotNull()
-    )
+    # Paths outside the three roots keep their full path as the key.
+    files = file_entries(store_entries).withColumn("rel_path", F.coalesce(below_root("path"), F.col("path")))
     prim = F.col("store") == "primary"
     per = files.groupBy("rel_path").agg(
         F.count(F.when(prim, 1)).alias("n_primary"),
