@@ -56,7 +56,7 @@ def mate_file_check(spark: SparkSession, root: str) -> DataFrame:
     return rd.check_mates(rd.assign_mates(_chosen(c)), rd.fastq_records(c.fastq_lines))
 
 
-def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame]:
+def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Read pairs of the pending samples and the reason for each sample left without.
 
     The work list (chosen files, mates, merged reads) feeds several branches,
@@ -99,7 +99,12 @@ def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame]:
             .alias("reason"),
         )
     )
-    return pairs, reasons
+    return pairs, reasons, [pending, chosen, bad, mates, merged]
+
+
+def _release(cached: list[DataFrame]) -> None:
+    for df in cached:
+        df.unpersist()
 
 
 def _sample_reads_folder(chosen: DataFrame) -> DataFrame:
@@ -136,9 +141,10 @@ def prepare_reads(spark: SparkSession, root: str) -> DataFrame:
     """
     c = Cohort(spark, root)
     out = job_dir(spark, "prepare_reads", root)
-    pairs, reasons = _pairs_and_reasons(c)
+    pairs, reasons, cached = _pairs_and_reasons(c)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     reasons.write.mode("overwrite").parquet(f"{out}/unpaired_samples")
+    _release(cached)
     stored = spark.read.parquet(f"{out}/pairs")
     write_fastqs(export_lines(stored), _sample_reads_folder(_chosen(c)), f"{out}/store")
     return stored.select(*PAIR_COLUMNS)
@@ -148,8 +154,9 @@ def fastq_export(spark: SparkSession, root: str) -> DataFrame:
     """Mate FASTQ lines of every verified pair, written as gzip files per sample."""
     c = Cohort(spark, root)
     out = job_dir(spark, "fastq_export", root)
-    pairs, _ = _pairs_and_reasons(c)
+    pairs, _, cached = _pairs_and_reasons(c)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
+    _release(cached)
     lines = export_lines(spark.read.parquet(f"{out}/pairs"))
     lines.write.mode("overwrite").parquet(f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
