@@ -124,3 +124,45 @@ def read_text_lines(spark: SparkSession, paths: list[str] | DataFrame, source_co
     n = max(1, files.count())
     ship_package(spark)
     return files.repartition(n, "path").mapInPandas(_lines_of, LINES_SCHEMA)
+
+
+CHUNK_BYTES = 8 << 20
+
+
+def _digest(batches):
+    import hashlib
+
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            if "://" in path:
+                fs, p = pafs.FileSystem.from_uri(path)
+            else:
+                fs, p = pafs.LocalFileSystem(), path
+            h = hashlib.md5()
+            size = 0
+            with fs.open_input_stream(p, compression=None) as fh:
+                while True:
+                    chunk = fh.read(CHUNK_BYTES)
+                    if not chunk:
+                        break
+                    h.update(chunk)
+                    size += len(chunk)
+            out.append((path, h.hexdigest(), size))
+        yield pd.DataFrame(out, columns=["path", "md5", "size"])
+
+
+def digest_files(spark: SparkSession, paths: DataFrame) -> DataFrame:
+    """MD5 of each file in ``paths`` (column ``path``), read in 8 MiB chunks on executors.
+
+    Files of any size are hashed in bounded memory; files spread over tasks
+    by path, so a cohort's BAMs are digested in parallel.
+    """
+    from exomelake.session import ship_package
+
+    ship_package(spark)
+    n = max(1, paths.count())
+    return paths.select("path").repartition(n, "path").mapInPandas(_digest, "path string, md5 string, size long")

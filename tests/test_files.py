@@ -49,3 +49,19 @@ def test_sample_list_year_filter(spark):
         f.write("BO1600701  \nBO1700101\nBO1600702\n")
     got = sorted(r["sample_id"] for r in files.read_sample_list(spark, p, 2016).collect())
     assert got == ["BO1600701", "BO1600702"]
+
+
+def test_digest_files_matches_hashlib(spark):
+    import hashlib
+
+    d = tempfile.mkdtemp(prefix="exomelake-md5-")
+    paths = []
+    for i, body in enumerate([b"abc", b"", os.urandom(3 * 1024 * 1024 + 7)]):
+        p = os.path.join(d, f"f{i}.bin")
+        with open(p, "wb") as f:
+            f.write(body)
+        paths.append((p, hashlib.md5(body).hexdigest(), len(body)))
+    df = spark.createDataFrame([(p,) for p, _, _ in paths], "path string")
+    got = sorted((r["path"], r["md5"], r["size"]) for r in files.digest_files(spark, df).collect())
+    assert got == sorted(paths)
+    assert ("900150983cd24fb0d6963f7d28e17f72" in {m for _, m, _ in got})
