@@ -111,7 +111,8 @@ def remove_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def alignment_qc(spark: SparkSession, root: str, panel: str = ON_TARGET_PANEL) -> DataFrame:
     """Per-sample records, mapped share, duplicate share, on-target share, median insert."""
     c = Cohort(spark, root)
-    recs = distinct_records(c.alignments).filter(F.col("flag").bitwiseAND(0x100 | 0x800) == 0)
+    primary = c.alignments.filter(F.col("flag").bitwiseAND(0x100 | 0x800) == 0)
+    recs = distinct_records(primary)
     mapped = F.col("flag").bitwiseAND(0x4) == 0
     counts = recs.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(mapped, 1)).alias("mapped")
