@@ -6,11 +6,12 @@ All operators take and return DataFrames of records as produced by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exomelake.functions.columns import contig_rank, has_key, parent_dir
 from exomelake.functions.alleles import normalise_allele_columns
+from exomelake.operators.ordering import rank_within
 
 DEPTH_KEYS = ("AD", "AO", "AC")
 
@@ -231,17 +232,17 @@ def consensus_alleles(caller_alleles: DataFrame, min_callers: int = 2) -> DataFr
 def coordinate_rank(df: DataFrame, extra_order: list[str]) -> DataFrame:
     """Rank rows per sample by contig order, then position, then ``extra_order``.
 
-    The window is partitioned by sample, so each sample is sorted in its own
-    task after one shuffle on ``sample_id``.
+    Ranking goes through ``rank_within``, so a sample with very many calls is
+    spread over several range partitions instead of one task.
     """
+    keyed = df.withColumn("_null_chrom", F.col("chrom").isNull()).withColumn("_contig", contig_rank("chrom"))
     order = [
-        F.col("chrom").isNull(),
-        contig_rank("chrom"),
+        F.col("_null_chrom"),
+        F.col("_contig"),
         F.col("chrom"),
         F.col("pos").asc_nulls_last(),
     ] + [F.col(c) for c in extra_order]
-    w = Window.partitionBy("sample_id").orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return rank_within(keyed, "sample_id", order).drop("_null_chrom", "_contig")
 
 
 # --------------------------------------------------------------------------- cohort summaries
