@@ -231,3 +231,39 @@ def depth_quantiles(hist: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
         need = F.greatest(F.ceil(F.lit(q) * F.col("target_bases")), F.lit(1))
         aggs.append(F.min(F.when(F.col("cum") >= need, F.col("depth"))).cast("int").alias(f"p{int(q * 100)}"))
     return cum.groupBy("sample_id", "panel").agg(*aggs)
+
+
+def depth_uniformity(hist: DataFrame, low: float = 0.2, band: float = 0.2) -> DataFrame:
+    """Fold-80 base penalty and the share of target bases near the mean depth.
+
+    From the per-depth histogram (zero-depth bases included): ``mean_depth``
+    over all target bases; ``p20_depth``, the smallest depth whose cumulative
+    base count reaches ``ceil(low * target_bases)``; ``fold_80_penalty`` =
+    mean / p20, the fold of extra sequencing that would lift 80% of target
+    bases to the current mean (null when p20 is 0); and
+    ``pct_within_20pct_of_mean``, 100 times the share of target bases whose
+    depth lies within ``band`` of the mean. The windows run over one
+    (sample, panel) histogram, one row per depth value, never over bases.
+    """
+    part = Window.partitionBy("sample_id", "panel")
+    cum = part.orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    h = hist.withColumn("cum", F.sum("bases").over(cum)).withColumn(
+        "mean", F.sum(F.col("depth") * F.col("bases")).over(part) / F.col("target_bases")
+    )
+    need = F.greatest(F.ceil(F.lit(low) * F.col("target_bases")), F.lit(1))
+    near = (F.col("depth") >= (1 - band) * F.col("mean")) & (F.col("depth") <= (1 + band) * F.col("mean"))
+    out = h.groupBy("sample_id", "panel").agg(
+        F.first("target_bases").cast("bigint").alias("target_bases"),
+        F.first("mean").alias("mean_depth"),
+        F.min(F.when(F.col("cum") >= need, F.col("depth"))).cast("int").alias("p20_depth"),
+        F.sum(F.when(near, F.col("bases")).otherwise(0)).alias("near"),
+    )
+    return out.select(
+        "sample_id",
+        "panel",
+        "target_bases",
+        "mean_depth",
+        "p20_depth",
+        F.when(F.col("p20_depth") > 0, F.col("mean_depth") / F.col("p20_depth")).alias("fold_80_penalty"),
+        (100.0 * F.col("near") / F.col("target_bases")).alias("pct_within_20pct_of_mean"),
+    )

@@ -85,6 +85,16 @@ def approx_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return cov.depth_quantiles(_histogram(Cohort(spark, root))).select("sample_id", "panel", "p50", "p90")
 
 
+def coverage_uniformity(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly each sample's reads cover each panel's target: fold-80 penalty and share near the mean.
+
+    A capture with a long low-depth tail needs far more sequencing to reach
+    a depth everywhere; the fold-80 penalty says how much more, and the share
+    of bases within 20% of the mean says how flat the coverage is.
+    """
+    return cov.depth_uniformity(_histogram(Cohort(spark, root)))
+
+
 def read_filter(spark: SparkSession, root: str) -> DataFrame:
     """Alignment records fit for calling."""
     return aln.filter_reads(Cohort(spark, root).alignments).select(

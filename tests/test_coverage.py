@@ -92,3 +92,44 @@ def test_summary_and_curve_law(spark):
     assert got == [(0, 3, 12), (1, 5, 9), (2, 3, 4), (3, 1, 1)]
     q = cov.depth_quantiles(hist).collect()[0]
     assert (q["p50"], q["p90"]) == (1, 2)
+
+
+def test_uniformity_law(spark):
+    runs = cov.depth_runs(_blocks(spark, LAW_BLOCKS))
+    samples = spark.createDataFrame([("S1",)], "sample_id string")
+    targets = cov.merge_regions(_regions(spark, [(0, 6), (4, 12)], panel="ccds"))
+    hist = cov.depth_histogram(runs, targets, samples).filter("panel = 'ccds'")
+    u = cov.depth_uniformity(hist).collect()[0]
+    # Depths over the 12 target bases: three at 0, five at 1, three at 2, one at 3.
+    assert u["target_bases"] == 12
+    assert abs(u["mean_depth"] - 14 / 12) < 1e-12
+    assert u["p20_depth"] == 0 and u["fold_80_penalty"] is None
+    assert abs(u["pct_within_20pct_of_mean"] - 100 * 5 / 12) < 1e-9
+
+
+def test_uniformity_matches_brute_force(spark):
+    rng = random.Random(7)
+    blocks = []
+    for _ in range(300):
+        s = rng.randrange(0, 400)
+        blocks.append((s, s + rng.randrange(1, 60)))
+    regions = [(s, s + rng.randrange(0, 80)) for s in (rng.randrange(0, 450) for _ in range(12))]
+    runs = cov.depth_runs(_blocks(spark, blocks))
+    samples = spark.createDataFrame([("S1",)], "sample_id string")
+    targets = cov.merge_regions(_regions(spark, regions, panel="ccds"))
+    hist = cov.depth_histogram(runs, targets, samples).filter("panel = 'ccds'")
+    u = cov.depth_uniformity(hist).collect()[0]
+    depth = Counter()
+    for s, e in blocks:
+        for p in range(s, e):
+            depth[p] += 1
+    bases = sorted({p for s, e in regions for p in range(s, e)})
+    ds = sorted(depth.get(p, 0) for p in bases)
+    mean = sum(ds) / len(ds)
+    p20 = ds[max(-(-2 * len(ds) // 10), 1) - 1]
+    assert u["target_bases"] == len(ds)
+    assert abs(u["mean_depth"] - mean) < 1e-9
+    assert u["p20_depth"] == p20
+    assert (u["fold_80_penalty"] is None) if p20 == 0 else abs(u["fold_80_penalty"] - mean / p20) < 1e-9
+    near = sum(1 for d in ds if 0.8 * mean <= d <= 1.2 * mean)
+    assert abs(u["pct_within_20pct_of_mean"] - 100 * near / len(ds)) < 1e-9
