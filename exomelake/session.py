@@ -45,12 +45,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for job outputs and stream checkpoints under the shared checkpoint dir.
 
     The folder comes from ``spark.checkpoint.dir``, which a cluster sets to
-    shared storage. Only when it is unset (a local run) is a fresh local folder
-    created and recorded in the session.
+    shared storage. Only when it is unset in local mode is a fresh local
+    folder created and recorded in the session; on a cluster an unset
+    setting is an error, since executors could not read a folder on one
+    machine's disk after a loss.
     """
     sc = spark.sparkContext
     base = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by the cluster")
         base = tempfile.mkdtemp(prefix="exomelake-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
