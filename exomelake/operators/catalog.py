@@ -347,6 +347,68 @@ def pending_reports(store_entries: DataFrame) -> DataFrame:
     return expected.join(stored, "report_path", "left_anti").select("sample_id", "folder", "report")
 
 
+def report_freshness(store_entries: DataFrame) -> DataFrame:
+    """Stored coverage and homozygosity reports against the file each was computed from.
+
+    Coverage reports are the seven expected under each primary pipeline BAM
+    folder that are listed there; their source is the sample's newest
+    pipeline BAM in that folder. Homozygosity reports are
+    ``<calls>/stats/<sample>.roh.tsv`` in either store; their source is
+    ``<calls>/<sample>.extract_consensus.annotated.vcf`` in the same store.
+    ``status`` is ``stale`` when the report was modified before its source
+    (it predates the data it describes), ``fresh`` otherwise, ``unknown``
+    when either modified time is missing, and ``no_source`` when the source
+    is not listed. All matching is by path
+    equi-joins, so the work grows with the listing only.
+    """
+    files = file_entries(store_entries)
+    bams = files.filter((F.col("store") == "primary") & F.col("name").endswith(".bam")).select(
+        "path", "modified", "name", parent_dir("path").alias("folder"),
+        F.explode(F.regexp_extract_all("path", F.lit(r"/(BO[0-9]{7})/wes/alignments/by_pipeline/"), 1)).alias(
+            "sample_id"
+        ),
+    ).filter(F.col("name").startswith(F.col("sample_id")))
+    newest = bams.groupBy("sample_id", "folder").agg(
+        F.coalesce(F.max_by("path", "modified"), F.min("path")).alias("source_path"),
+        F.max("modified").alias("source_modified"),
+    ).withColumn("source_listed", F.lit(True))
+    stored = files.select(
+        "store", F.col("path").alias("report_path"), F.col("modified").alias("report_modified")
+    )
+    coverage = (
+        expected_reports(newest.select("sample_id", "folder"))
+        .join(stored.filter(F.col("store") == "primary"), "report_path")
+        .join(newest, ["sample_id", "folder"])
+        .select(
+            "store", "sample_id", "report", "report_path", "report_modified", "source_path", "source_modified",
+            "source_listed",
+        )
+    )
+    roh = files.filter(F.col("name").endswith(".roh.tsv") & (file_name(parent_dir("path")) == "stats")).select(
+        "store",
+        F.regexp_replace("name", r"\.roh\.tsv$", "").alias("sample_id"),
+        F.lit("roh").alias("report"),
+        F.col("path").alias("report_path"),
+        F.col("modified").alias("report_modified"),
+        parent_dir(parent_dir("path")).alias("calls_dir"),
+    )
+    sources = files.select(
+        "store", F.col("path").alias("source_path"), F.col("modified").alias("source_modified"),
+        F.lit(True).alias("source_listed"),
+    )
+    roh = roh.withColumn(
+        "source_path", F.concat("calls_dir", F.lit("/"), "sample_id", F.lit(".extract_consensus.annotated.vcf"))
+    ).join(sources, ["store", "source_path"], "left")
+    out = coverage.unionByName(roh.drop("calls_dir"))
+    status = (
+        F.when(F.col("source_listed").isNull(), "no_source")
+        .when(F.col("report_modified").isNull() | F.col("source_modified").isNull(), "unknown")
+        .when(F.col("report_modified") < F.col("source_modified"), "stale")
+        .otherwise("fresh")
+    )
+    return out.withColumn("status", status).drop("source_listed")
+
+
 # --------------------------------------------------------------------------- checksums
 
 

@@ -98,6 +98,16 @@ def pending_reports(spark: SparkSession, root: str) -> DataFrame:
     return cat.pending_reports(Cohort(spark, root).store_entries)
 
 
+def report_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Stored coverage and homozygosity reports, each marked stale when older than its source file.
+
+    A report written before its BAM or annotated VCF was replaced (a
+    realignment, a re-annotation) describes data that no longer exists and
+    has to be rebuilt.
+    """
+    return cat.report_freshness(Cohort(spark, root).store_entries)
+
+
 def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
     """Sidecar digest checks of every transferred data file."""
     return cat.verify_checksums(Cohort(spark, root).store_entries)

@@ -134,3 +134,39 @@ def test_assign_mates_laws(spark):
     assert got[("S1", "/r/a.fq")] == (1, 1, "ok") and got[("S1", "/r/b.fq")] == (2, 1, "ok")
     assert {v[2] for k, v in got.items() if k[0] == "S2"} == {"rejected"}
     assert got[("S3", "/r/x_R1_2.fq")] == (1, 2, "ok") and got[("S3", "/r/x_R2_1.fq")] == (2, 1, "ok")
+
+
+def test_report_freshness_statuses(spark):
+    import datetime as dt
+
+    def t(day):
+        return None if day is None else dt.datetime(2020, 1, day)
+
+    base = "/data/wes_a/2016/007/BO1600701/wes"
+    aln = f"{base}/alignments/by_pipeline"
+    calls = f"{base}/variants/called_by_pipeline"
+    other = "/data/wes_b/2016/008/BO1600702/wes/alignments/by_pipeline"
+    items = [
+        (f"{aln}/BO1600701.0_bwamem.sort.rmdup.readfiltered.realn.bam", 10),
+        (f"{aln}/BO1600701.old.bam", 5),  # an older BAM in the same folder: the newest one counts
+        (f"{aln}/stats/cov_ccds_BO1600701_detail.txt", 8),  # written before the newest BAM
+        (f"{aln}/stats/cov_hgmd_BO1600701_detail.txt", 12),
+        (f"{aln}/stats/cov_ccds_BO1600701_detail.txt", 8),  # a repeated listing row
+        (f"{calls}/BO1600701.extract_consensus.annotated.vcf", 20),
+        (f"{calls}/stats/BO1600701.roh.tsv", 19),
+        (f"{other}/BO1600702.0_bwamem.bam", None),  # no modified time
+        (f"{other}/stats/ensembl_BO1600702.bedcov.csv", 3),
+        ("/data/wes_b/2016/008/BO1600702/wes/variants/called_by_pipeline/stats/BO1600702.roh.tsv", 4),
+    ]
+    data = [("primary", p, p.rsplit("/", 1)[1], False, 10, t(d), None, None, None) for p, d in items]
+    got = {
+        (r["sample_id"], r["report"]): r["status"]
+        for r in cat.report_freshness(spark.createDataFrame(data, ENTRY_SCHEMA)).collect()
+    }
+    assert got == {
+        ("BO1600701", "ccds"): "stale",
+        ("BO1600701", "hgmd"): "fresh",
+        ("BO1600701", "roh"): "stale",
+        ("BO1600702", "ensembl_bedcov"): "unknown",
+        ("BO1600702", "roh"): "no_source",
+    }
