@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exomelake.operators import calls as ops
+from exomelake.operators.indels import left_align
 from exomelake.sources import vcf
 from exomelake.sources.tables import Cohort
 
@@ -80,6 +81,20 @@ def allele_normalize(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def indel_left_align(spark: SparkSession, root: str) -> DataFrame:
+    """Consensus alleles with every pure indel moved to its leftmost equivalent position.
+
+    The same insertion or deletion in a repeat is written at different
+    positions by different callers and frequency sources; the leftmost form
+    against the genome tiles lets them match. Other alleles are returned
+    unchanged with ``shift`` 0.
+    """
+    alleles = allele_normalize(spark, root)
+    return left_align(alleles, Cohort(spark, root).genome_tiles).select(
+        "source", "line_no", "allele_index", "sample_id", "chrom", "pos", "ref", "alt", "shift"
+    )
+
+
 def caller_alleles(spark: SparkSession, root: str) -> DataFrame:
     """Normalised alleles of the fb, hc and mp caller files."""
     return ops.split_alleles(vcf.caller_records(Cohort(spark, root).vcf_lines))
