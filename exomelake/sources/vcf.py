@@ -8,10 +8,11 @@ than one file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exomelake.functions.columns import file_name, int_or_null, norm_chrom, sample_of_file, strip_cr
+from exomelake.operators.ordering import rank_within
 
 CONSENSUS_SUFFIX = ".extract_consensus.vcf"
 ANNOTATED_SUFFIX = ".extract_consensus.annotated.vcf"
@@ -180,12 +181,14 @@ def vcf_problems(vcf_lines: DataFrame) -> DataFrame:
     Reasons: ``short`` (fewer than ten fields), ``bad_pos`` (POS not a positive
     integer), ``bad_allele`` (REF or an ALT allele empty or outside
     A/C/G/T/N, ``*`` allowed in ALT, a lone ``.`` ALT allowed) and
-    ``repeated`` (equal to the file's preceding record line). The preceding
-    line comes from a window per file, which is bounded by one file's size.
+    ``repeated`` (equal to the file's preceding record line). Record lines
+    are ranked per file over range partitions, and each meets its
+    predecessor by an equi-join on (source, rank), so one very large file is
+    still spread over many tasks.
     """
-    recs = record_lines(vcf_lines)
-    w = Window.partitionBy("source").orderBy("line_no")
-    recs = recs.withColumn("_prev", F.lag("line").over(w))
+    ranked = rank_within(record_lines(vcf_lines), "source", [F.col("line_no")])
+    prev = ranked.select("source", (F.col("rank") + 1).alias("rank"), F.col("line").alias("_prev"))
+    recs = ranked.join(prev, ["source", "rank"], "left")
     f = F.col("fields")
     pos = F.get(f, 1)
     pos_ok = pos.rlike(r"^[0-9]+$") & (int_or_null(pos) > 0)
@@ -231,5 +234,4 @@ def consensus_export_lines(vcf_lines: DataFrame) -> DataFrame:
         F.col("line_no").alias("_orig"),
         F.when(F.col("line").startswith("##"), F.col("line")).otherwise(first10).alias("line"),
     )
-    w = Window.partitionBy("source").orderBy("_orig")
-    return kept.select("source", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    return rank_within(kept, "source", [F.col("_orig")]).select("source", F.col("rank").alias("line_no"), "line")
