@@ -3,14 +3,16 @@
 Reports are stored as Parquet partitioned by their keys with dynamic
 partition overwrite, so a rerun replaces only the partitions it writes and
 concurrent jobs for other samples are untouched. Text files (VCF, FASTQ,
-reports) are written one file per key by Spark, then given their final names
-with file-system renames on the driver (metadata only, no data passes
-through it).
+reports) are written one file per key by Spark over range partitions, then
+given their final names by renames (metadata only) or, for a key spread over
+several parts, by one executor task per file that concatenates its parts.
+No file content passes through the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
@@ -31,6 +33,40 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), jvm
 
 
+def _local_or_uri(path) -> str:
+    """A Hadoop path as a plain local path (``file`` scheme) or its full URI."""
+    uri = path.toUri()
+    return uri.getPath() if uri.getScheme() in (None, "file") else uri.toString()
+
+
+def _concat_parts(batches):
+    import pyarrow.fs as pafs
+    import pandas as pd
+
+    def fs_of(p):
+        return pafs.FileSystem.from_uri(p) if "://" in p else (pafs.LocalFileSystem(), p)
+
+    for pdf in batches:
+        out = []
+        for target, parts in zip(pdf["target"], pdf["parts"]):
+            fs, dest = fs_of(target)
+            fs.create_dir(dest.rsplit("/", 1)[0], recursive=True)
+            total = 0
+            # compression=None: copy bytes as they are, never by file extension.
+            with fs.open_output_stream(dest, compression=None) as w:
+                for part in parts:
+                    pfs, src = fs_of(part)
+                    with pfs.open_input_stream(src, compression=None) as r:
+                        while True:
+                            chunk = r.read(8 << 20)
+                            if not chunk:
+                                break
+                            w.write(chunk)
+                            total += len(chunk)
+            out.append((target, total))
+        yield pd.DataFrame(out, columns=["target", "bytes"])
+
+
 def write_text_files(
     df: DataFrame,
     staging: str,
@@ -39,19 +75,27 @@ def write_text_files(
     target: str,
     text_col: str = "line",
     compression: str | None = None,
+    partitions: int | None = None,
 ) -> list[str]:
     """Write one text file per ``key`` value, lines in ``order``.
 
     ``target`` is a column holding each key's final file path. Rows are
-    shuffled by key and sorted within partitions, so every key's lines land
-    in one part file in order; the part files are then renamed to their
-    targets. ``key`` values must be plain names (sample IDs). Returns the
-    written paths; only the short (key, target) list reaches the driver.
+    range-partitioned on (key, order), so a key with very many lines is
+    sorted and written by many tasks as consecutive part files; part numbers
+    follow the range order. A key written as one part file is renamed to its
+    target; otherwise one executor task per key streams its parts, in part
+    order, into the target (gzip members concatenate into valid gzip) and
+    the parts, made by this call, are removed. ``key`` values must be plain
+    names (sample IDs). Returns the written paths; only the (key, target)
+    list and file names reach the driver, never file contents.
     """
+    from exomelake.session import ship_package
+
     spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.select(key, target, *order, text_col)
     writer = (
-        keyed.repartition(key)
+        keyed.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
         .sortWithinPartitions(key, *order)
         .select(key, text_col)
         .write.mode("overwrite")
@@ -62,16 +106,29 @@ def write_text_files(
     writer.text(staging)
     key_target = {r[0]: r[1] for r in keyed.select(key, target).distinct().collect()}
     fs, jvm = _fs(spark, staging)
-    written = []
+    written, to_concat, made = [], [], []
     for k, tgt in key_target.items():
         part_dir = jvm.org.apache.hadoop.fs.Path(f"{staging.rstrip('/')}/{key}={k}")
-        parts = [s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")]
+        parts = sorted(
+            (s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")),
+            key=lambda p: p.getName(),
+        )
         dest = jvm.org.apache.hadoop.fs.Path(tgt)
-        fs.mkdirs(dest.getParent())
-        if fs.exists(dest):
-            fs.delete(dest, False)
-        fs.rename(parts[0], dest)
+        if len(parts) == 1:
+            fs.mkdirs(dest.getParent())
+            if fs.exists(dest):
+                fs.delete(dest, False)
+            fs.rename(parts[0], dest)
+        else:
+            to_concat.append((_local_or_uri(dest), [_local_or_uri(p) for p in parts]))
+            made.extend(parts)
         written.append(tgt)
+    if to_concat:
+        ship_package(spark)
+        jobs = spark.createDataFrame(to_concat, "target string, parts array<string>")
+        jobs.repartition(len(to_concat)).mapInPandas(_concat_parts, "target string, bytes long").collect()
+        for p in made:
+            fs.delete(p, False)
     return written
 
 
@@ -88,7 +145,7 @@ def _write_rows(batches):
                 fs, path = pafs.LocalFileSystem(), target
             fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
             data = text.encode("utf-8")
-            with fs.open_output_stream(path) as f:
+            with fs.open_output_stream(path, compression=None) as f:
                 f.write(data)
             out.append((target, len(data)))
         yield pd.DataFrame(out, columns=["target", "bytes"])

@@ -10,6 +10,8 @@ import gzip
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from exomelake.sources import files
 
 
@@ -65,3 +67,27 @@ def test_digest_files_matches_hashlib(spark):
     got = sorted((r["path"], r["md5"], r["size"]) for r in files.digest_files(spark, df).collect())
     assert got == sorted(paths)
     assert ("900150983cd24fb0d6963f7d28e17f72" in {m for _, m, _ in got})
+
+
+def test_write_text_files_keeps_order_across_parts(spark, tmp_path):
+    from exomelake.sources.writers import write_text_files
+
+    # One large key spread over many range partitions, two small ones.
+    rows_ = [("S1", i, f"line {i:05d}") for i in range(4000)]
+    rows_ += [("S2", i, f"other {i}") for i in (3, 1, 2)] + [("S3", 7, "single")]
+    df = spark.createDataFrame(rows_, "sample_id string, n bigint, line string")
+    for compression in (None, "gzip"):
+        out = tmp_path / (compression or "plain")
+        targets = F.concat(F.lit(f"{out}/final/"), F.col("sample_id"), F.lit(".txt"))
+        written = write_text_files(
+            df.withColumn("target", targets), f"{out}/staging", "sample_id", ["n"], "target",
+            compression=compression, partitions=8,
+        )
+        assert sorted(written) == [f"{out}/final/{s}.txt" for s in ("S1", "S2", "S3")]
+        opener = gzip.open if compression else open
+        with opener(f"{out}/final/S1.txt", "rt") as fh:
+            assert fh.read().splitlines() == [f"line {i:05d}" for i in range(4000)]
+        with opener(f"{out}/final/S2.txt", "rt") as fh:
+            assert fh.read().splitlines() == ["other 1", "other 2", "other 3"]
+        with opener(f"{out}/final/S3.txt", "rt") as fh:
+            assert fh.read().splitlines() == ["single"]
