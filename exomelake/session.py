@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app: str = "exomelake", shuffle_par
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Rank and alignment steps write reliable checkpoints; remove them once their DataFrames are gone.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
