@@ -11,6 +11,8 @@ No file content passes through the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), jvm
 
 
+# About 2M text lines (a few hundred MB of FASTQ or VCF) per write task.
+LINES_PER_PARTITION = 2_000_000
+
+
 def _local_or_uri(path) -> str:
     """A Hadoop path as a plain local path (``file`` scheme) or its full URI."""
     uri = path.toUri()
@@ -76,11 +82,14 @@ def write_text_files(
     text_col: str = "line",
     compression: str | None = None,
     partitions: int | None = None,
+    lines_per_partition: int = LINES_PER_PARTITION,
 ) -> list[str]:
     """Write one text file per ``key`` value, lines in ``order``.
 
-    ``target`` is a column holding each key's final file path. Rows are
-    range-partitioned on (key, order), so a key with very many lines is
+    ``target`` is a column holding each key's final file path. One
+    aggregation first gives each key's target and line count; rows are then
+    range-partitioned on (key, order) into about ``lines_per_partition``
+    lines per partition (or ``partitions``), so a key with very many lines is
     sorted and written by many tasks as consecutive part files; part numbers
     follow the range order. A key written as one part file is renamed to its
     target; otherwise one executor task per key streams its parts, in part
@@ -92,8 +101,11 @@ def write_text_files(
     from exomelake.session import ship_package
 
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.select(key, target, *order, text_col)
+    stats = keyed.groupBy(key).agg(F.first(target).alias("t"), F.count(F.lit(1)).alias("n")).collect()
+    key_target = {r[0]: r[1] for r in stats}
+    total = sum(r[2] for r in stats)
+    n = partitions or max(1, math.ceil(total / lines_per_partition))
     writer = (
         keyed.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
         .sortWithinPartitions(key, *order)
@@ -104,7 +116,6 @@ def write_text_files(
     if compression:
         writer = writer.option("compression", compression)
     writer.text(staging)
-    key_target = {r[0]: r[1] for r in keyed.select(key, target).distinct().collect()}
     fs, jvm = _fs(spark, staging)
     written, to_concat, made = [], [], []
     for k, tgt in key_target.items():

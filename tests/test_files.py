@@ -76,12 +76,13 @@ def test_write_text_files_keeps_order_across_parts(spark, tmp_path):
     rows_ = [("S1", i, f"line {i:05d}") for i in range(4000)]
     rows_ += [("S2", i, f"other {i}") for i in (3, 1, 2)] + [("S3", 7, "single")]
     df = spark.createDataFrame(rows_, "sample_id string, n bigint, line string")
-    for compression in (None, "gzip"):
-        out = tmp_path / (compression or "plain")
+    # Eight partitions given, or about five from the line count, plain and gzip.
+    for compression, sizing in ((None, {"partitions": 8}), ("gzip", {"partitions": 8}), (None, {"lines_per_partition": 1000})):
+        out = tmp_path / f"{compression or 'plain'}_{'_'.join(sizing)}"
         targets = F.concat(F.lit(f"{out}/final/"), F.col("sample_id"), F.lit(".txt"))
         written = write_text_files(
             df.withColumn("target", targets), f"{out}/staging", "sample_id", ["n"], "target",
-            compression=compression, partitions=8,
+            compression=compression, **sizing,
         )
         assert sorted(written) == [f"{out}/final/{s}.txt" for s in ("S1", "S2", "S3")]
         opener = gzip.open if compression else open
