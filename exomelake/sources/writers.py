@@ -73,6 +73,13 @@ def _concat_parts(batches):
         yield pd.DataFrame(out, columns=["target", "bytes"])
 
 
+def _write_sorted(df: DataFrame, path: str, key: str, order: list[str], text_col: str, compression: str | None) -> None:
+    writer = df.sortWithinPartitions(key, *order).select(key, text_col).write.mode("overwrite").partitionBy(key)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
+
+
 def write_text_files(
     df: DataFrame,
     staging: str,
@@ -87,16 +94,18 @@ def write_text_files(
     """Write one text file per ``key`` value, lines in ``order``.
 
     ``target`` is a column holding each key's final file path. One
-    aggregation first gives each key's target and line count; rows are then
-    range-partitioned on (key, order) into about ``lines_per_partition``
-    lines per partition (or ``partitions``), so a key with very many lines is
-    sorted and written by many tasks as consecutive part files; part numbers
-    follow the range order. A key written as one part file is renamed to its
-    target; otherwise one executor task per key streams its parts, in part
-    order, into the target (gzip members concatenate into valid gzip) and
-    the parts, made by this call, are removed. ``key`` values must be plain
-    names (sample IDs). Returns the written paths; only the (key, target)
-    list and file names reach the driver, never file contents.
+    aggregation first gives each key's target and line count. Keys with at
+    most ``lines_per_partition`` lines are hash-partitioned by key (over
+    ``partitions``, default the shuffle partitions), so each is sorted and
+    written by one task as one part file that is then renamed to its target.
+    Larger keys are range-partitioned on (key, order) into about
+    ``lines_per_partition`` lines per task and written as consecutive part
+    files, whose numbers follow the range order; one executor task per such
+    key streams its parts, in order, into the target (gzip members
+    concatenate into valid gzip) and the parts, made by this call, are
+    removed. ``key`` values must be plain names (sample IDs). Returns the
+    written paths; only per-key counts, targets and file names reach the
+    driver, never file contents.
     """
     from exomelake.session import ship_package
 
@@ -104,22 +113,21 @@ def write_text_files(
     keyed = df.select(key, target, *order, text_col)
     stats = keyed.groupBy(key).agg(F.first(target).alias("t"), F.count(F.lit(1)).alias("n")).collect()
     key_target = {r[0]: r[1] for r in stats}
-    total = sum(r[2] for r in stats)
-    n = partitions or max(1, math.ceil(total / lines_per_partition))
-    writer = (
-        keyed.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-        .sortWithinPartitions(key, *order)
-        .select(key, text_col)
-        .write.mode("overwrite")
-        .partitionBy(key)
-    )
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(staging)
+    big = {r[0]: r[2] for r in stats if r[2] > lines_per_partition}
+    n_small = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = keyed.filter(~F.col(key).isin(list(big))) if big else keyed
+    base = staging.rstrip("/")
+    _write_sorted(small.repartition(n_small, F.col(key)), f"{base}/small", key, order, text_col, compression)
+    if big:
+        n_big = max(2, math.ceil(sum(big.values()) / lines_per_partition))
+        spread = keyed.filter(F.col(key).isin(list(big))).repartitionByRange(
+            n_big, F.col(key), *[F.col(c) for c in order]
+        )
+        _write_sorted(spread, f"{base}/large", key, order, text_col, compression)
     fs, jvm = _fs(spark, staging)
     written, to_concat, made = [], [], []
     for k, tgt in key_target.items():
-        part_dir = jvm.org.apache.hadoop.fs.Path(f"{staging.rstrip('/')}/{key}={k}")
+        part_dir = jvm.org.apache.hadoop.fs.Path(f"{base}/{'large' if k in big else 'small'}/{key}={k}")
         parts = sorted(
             (s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")),
             key=lambda p: p.getName(),

@@ -76,8 +76,9 @@ def test_write_text_files_keeps_order_across_parts(spark, tmp_path):
     rows_ = [("S1", i, f"line {i:05d}") for i in range(4000)]
     rows_ += [("S2", i, f"other {i}") for i in (3, 1, 2)] + [("S3", 7, "single")]
     df = spark.createDataFrame(rows_, "sample_id string, n bigint, line string")
-    # Eight partitions given, or about five from the line count, plain and gzip.
-    for compression, sizing in ((None, {"partitions": 8}), ("gzip", {"partitions": 8}), (None, {"lines_per_partition": 1000})):
+    # Small keys only, then S1 spread over about four range partitions, plain and gzip.
+    sizings = ({"partitions": 8}, {"lines_per_partition": 1000})
+    for compression, sizing in [(c, z) for c in (None, "gzip") for z in sizings]:
         out = tmp_path / f"{compression or 'plain'}_{'_'.join(sizing)}"
         targets = F.concat(F.lit(f"{out}/final/"), F.col("sample_id"), F.lit(".txt"))
         written = write_text_files(
