@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from exomelake.session import ship_package
 
-ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def tokenizer_spec(spark: SparkSession, name: str, folder: str | None = None):
     """The text of a tokenizer's JSON file, as a broadcast: a vocabulary has a fixed size.
 
@@ -23,21 +23,24 @@ def tokenizer_spec(spark: SparkSession, name: str, folder: str | None = None):
         return spark.sparkContext.broadcast(f.read())
 
 
-def map_columns(df: DataFrame, columns: list[str], function: Callable[..., dict], schema: str) -> DataFrame:
+def map_columns(df: DataFrame, columns: list[str], function: Callable[..., dict], schema: str, keep: bool = False) -> DataFrame:
     """Run ``function(*columns)`` on each Arrow batch; it returns lists or arrays by output column.
 
-    Only ``columns`` reach Python, so further columns of ``df`` can't clash
-    with those that the function adds.
+    With ``keep``, all columns of ``df`` stay, but for those of the same name as
+    a new one. Otherwise only ``columns`` reach Python, and the result has the new ones only.
     """
     ship_package(df.sparkSession)
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    arrow = to_arrow_schema(_parse_datatype_string(schema))
+    made = StructType.fromDDL(schema)
+    kept = [f for f in df.schema if keep and f.name not in made.names]
+    arrow = to_arrow_schema(made)
+    read = df.select(*columns, F.struct(*[f.name for f in kept]).alias("_row")) if kept else df.select(*columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = function(*batch.columns)
-            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
+            found = function(*batch.columns[: len(columns)])
+            new = [pa.array(found[f.name], f.type) for f in arrow]
+            yield pa.RecordBatch.from_arrays([*batch.columns[len(columns) :], *new], [*batch.schema.names[len(columns) :], *arrow.names])
 
-    return df.select(*columns).mapInArrow(run, schema)
+    if not kept:
+        return read.mapInArrow(run, made)
+    return read.mapInArrow(run, StructType([read.schema["_row"], *made])).select("_row.*", *made.names)

@@ -125,15 +125,17 @@ def _predict(doc_id: pa.Array, text: pa.Array, model, key: int) -> dict:
     return {"doc_id": doc_id, "lang_pred": langs, "score": scores}
 
 
-def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_language(docs: DataFrame, model: LanguageModel, keep: bool = False) -> DataFrame:
     """The most likely language of each row's whole text, with its posterior probability.
 
+    With ``keep``, the other columns of ``docs`` stay.
+
     A text that is null, empty or without a letter is ``und`` with score 0, as
     is every text when the model has learned from no row. Ties go to the
     language whose name sorts first.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    return map_columns(docs, ["doc_id", "text"], partial(_predict, model=sent, key=id(sent)), PREDICTED)
+    return map_columns(docs, ["doc_id", "text"], partial(_predict, model=sent, key=id(sent)), PREDICTED, keep)
 
 
 def held_out(doc_id: Column) -> Column:
