@@ -30,6 +30,8 @@ ENTRIES = "bucket long, gram array<long>, doc array<long>, size array<int>, plac
 PAIRS = "a long, b long, total int"
 #: Pairs compared at once, and pairs in one block.
 STEP, BLOCK = 1 << 15, 1 << 16
+#: Rows and columns of the table of marks for document ids.
+CHUNKS, MARKS = 64, 1 << 20
 
 
 def ngram_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -228,18 +230,20 @@ class SimilarityJoin:
         blocks = max(1, pairs.count() // BLOCK)
         dealt_pairs = pairs.groupBy(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)).alias("block"))
         packed = self.stored(dealt_pairs.agg(*[F.collect_list(c).alias(c) for c in ("a", "b", "total")]), f"{name}_blocks")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        asked_for = self.spark.sparkContext.broadcast(id_marks(pairs))
         parts = max(16, self.parts // 4)
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 docs = batch["doc"].to_numpy()
-                for first, some in slices(batch["text"].to_pylist()):
+                there = marked(docs, asked_for.value)
+                docs = docs[there]
+                for first, some in slices(batch["text"].filter(pa.array(there)).to_pylist()):
                     gram, size = ngram_sets(some, words)
                     owner = np.repeat(docs[first : first + len(some)], size)
                     yield dealt("fragment", ((gram >> 32) * parts >> 31), {"gram": gram, "doc": owner}, parts)
 
-        fragments = self.docs.join(ids, "doc", "left_semi").mapInArrow(cut, "fragment long, gram array<long>, doc array<long>")
+        fragments = self.docs.mapInArrow(cut, "fragment long, gram array<long>, doc array<long>")
 
         def overlap(some: pa.Table, asked: pa.Table) -> pa.Table:
             gram, doc = flat(some, "gram"), flat(some, "doc")
@@ -275,6 +279,30 @@ class SimilarityJoin:
         return self.stored(rows.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), name)
 
 
+def id_marks(pairs: DataFrame) -> np.ndarray:
+    """Marks for all ids of ``pairs``, in a table of 8 MB at any size.
+
+    It tells which sets to send without moving any text. Ids that share a mark only
+    send sets that no pair asks for.
+    """
+
+    def mark(table: pa.Table) -> pa.Table:
+        doc, bits = table["doc"].to_numpy(), np.zeros(MARKS, bool)
+        bits[doc // CHUNKS % MARKS] = True
+        return pa.table({"chunk": table["chunk"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    found = np.zeros((CHUNKS, MARKS // 8), np.uint8)
+    for chunk, bits in ids.withColumn("chunk", F.pmod("doc", F.lit(CHUNKS))).groupBy("chunk").applyInArrow(mark, "chunk long, bits binary").collect():
+        found[chunk] = np.frombuffer(bits, np.uint8)
+    return found
+
+
+def marked(docs: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    bit = docs // CHUNKS % MARKS
+    return (marks[docs % CHUNKS, bit // 8] >> (7 - bit % 8).astype(np.uint8)) & 1 == 1
+
+
 def unique_pairs(a: np.ndarray, b: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((b, a))
     a, b, total = a[order], b[order], total[order]
