@@ -24,6 +24,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content isn't markup.
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
+#: Elements that take no room, and so don't part the words around them.
+UNSEEN = frozenset("script style noscript template".split())
 #: Elements that never hold main text.
 ASIDE = frozenset("nav footer aside form menu dialog button select template svg head object audio video canvas".split()) | RAW
 #: Elements that end an open element of the same kind.
@@ -55,7 +57,9 @@ class Page:
             while len(stack) > depth:
                 element, inner, tag = stack.pop(), content.pop(), tags.pop()
                 if inner:
-                    self.hash[element] = digest = xxhash.xxh3_64_intdigest(f"{tag}\x00{chr(1).join(inner)}") >> 1
+                    digest = xxhash.xxh3_64_intdigest(f"{tag}\x00{chr(1).join(inner)}") >> 1
+                    # Words set in bold recur too; only blocks can be a template.
+                    self.hash[element] = digest if tag not in INLINE else 0
                     content[-1].append(str(digest))
 
         at, size = 0, len(html)
@@ -71,7 +75,7 @@ class Page:
                         content[-1].append(text.strip())
                 continue
             name = name.lower()
-            block = name not in INLINE
+            block = name not in INLINE and name not in UNSEEN
             if block:
                 self.parts.append((stack[-1], " "))
             if found[1]:
