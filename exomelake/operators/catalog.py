@@ -495,7 +495,9 @@ def route_outputs(individuals: DataFrame, store_entries: DataFrame) -> DataFrame
     """Destination in the primary store of each pipeline result file.
 
     VCFs (caller, consensus, annotated) go to the call folder and the BAM
-    and its index to the alignment folder of the sample's primary root.
+    and its index to the alignment folder of the sample's primary root. A
+    sample with no primary root, or with two, has no destination: its files get
+    the action ``missing`` or ``ambiguous``.
     """
     files = classify_files(file_entries(store_entries)).filter(
         (F.col("producer") == "pipeline")
@@ -503,21 +505,25 @@ def route_outputs(individuals: DataFrame, store_entries: DataFrame) -> DataFrame
         & F.col("sample_id").isNotNull()
     )
     samples = files.select("sample_id").distinct()
-    located = locate(samples, store_entries).select("sample_id", F.col("root").alias("located_root"))
+    located = locate(samples, store_entries).select(
+        "sample_id", F.col("root").alias("dest_root"), F.col("status").alias("located")
+    )
     rel = F.regexp_extract(below_root("path"), r"^(.*?/BO[0-9]{7})/wes/", 1)
     f = files.join(located, "sample_id", "left").withColumn("rel_sample", rel)
-    dest_root = F.coalesce(F.col("located_root"), F.lit(PRIMARY_ROOTS[0]))
     folder = F.when(F.col("kind").isin("bam", "bai"), F.lit("alignments/by_pipeline")).otherwise(
-        F.lit("variants/called_by_pipeline")
+        F.regexp_extract("path", r"/wes/([^/]+/called_by_pipeline)(/|$)", 1)
     )
-    dest = F.concat_ws("/", dest_root, F.col("rel_sample"), F.lit("wes"), folder, F.col("name"))
+    dest = F.concat(F.col("dest_root"), F.lit("/"), F.concat_ws("/", F.col("rel_sample"), F.lit("wes"), folder, F.col("name")))
     return f.filter(F.col("rel_sample") != "").select(
         "sample_id",
         "store",
         "path",
         "kind",
         dest.alias("dest_path"),
-        F.when((F.col("store") == "primary") & (F.col("path") == dest), "in_place").otherwise("copy").alias("action"),
+        F.when(F.col("dest_root").isNull(), F.col("located"))
+        .when((F.col("store") == "primary") & (F.col("path") == dest), "in_place")
+        .otherwise("copy")
+        .alias("action"),
     )
 
 

@@ -9,9 +9,8 @@ from exomelake.functions.columns import PANELS, parent_dir, store_root
 from exomelake.operators import catalog as cat
 from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort
-from exomelake.sources.writers import write_partitioned, write_small_files
+from exomelake.sources.writers import last_version, write_small_files
 
-CATALOG_BUCKETS = 64
 
 
 def classified_files(spark: SparkSession, root: str) -> DataFrame:
@@ -162,23 +161,29 @@ def catalog_rows(store_entries: DataFrame) -> DataFrame:
     )
 
 
-def merge_catalog(listing: DataFrame, catalog_path: str, buckets: int = CATALOG_BUCKETS) -> None:
-    """Upsert a complete listing into the catalog table keyed by (store, path).
+def merge_catalog(listing: DataFrame, catalog_path: str) -> DataFrame:
+    """Merge a complete listing into the catalog keyed by (store, path), and return the catalog.
 
-    The table is partitioned by store and a path bucket. Every partition of a
-    listed store is rewritten from the listing (dynamic overwrite), which
-    inserts new paths, updates changed ones and drops paths the listing no
-    longer has; stores absent from the listing keep their partitions.
+    Listed stores are taken from the listing as a whole, which inserts new paths,
+    updates changed ones and drops those it no longer has; stores absent from the
+    listing keep their rows. Each merge writes a new version beside the
+    earlier ones, so a catalog read before still reads, and a merge that fails
+    leaves the last one in place.
     """
-    rows = catalog_rows(listing).withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
-    write_partitioned(rows, catalog_path, ["store", "bucket"])
+    spark = listing.sparkSession
+    rows = catalog_rows(listing)
+    number = last_version(spark, catalog_path)
+    if number:
+        before = spark.read.parquet(f"{catalog_path}/{number:08d}")
+        rows = rows.unionByName(before.join(listing.select("store").distinct(), "store", "left_anti"))
+    rows.write.mode("overwrite").parquet(f"{catalog_path}/{number + 1:08d}")
+    return spark.read.parquet(f"{catalog_path}/{number + 1:08d}")
 
 
 def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Merge the store listing into the file catalog and return the catalog."""
     out = job_dir(spark, "catalog_refresh", root)
-    merge_catalog(Cohort(spark, root).store_entries, f"{out}/catalog")
-    return spark.read.parquet(f"{out}/catalog").select(
+    return merge_catalog(Cohort(spark, root).store_entries, f"{out}/versions").select(
         "store", "path", "sample_id", "kind", "producer", "compression", "size", "modified", "content_md5"
     )
 
@@ -187,9 +192,10 @@ def output_route(spark: SparkSession, root: str) -> DataFrame:
     """Where each pipeline result file belongs in the primary store.
 
     Result files are the pipeline's caller and consensus VCFs and its BAM
-    and index. VCFs go to ``<sample folder>/variants/called_by_pipeline`` and
+    and index. VCFs go to the sample's call folder and
     the BAM and BAI to ``<sample folder>/alignments/by_pipeline`` under the
-    sample's primary root (its located root, else the first primary root).
+    sample's primary root. Files of samples without a single primary root get a
+    status and no destination.
     """
     c = Cohort(spark, root)
     return cat.route_outputs(c.individuals, c.store_entries)

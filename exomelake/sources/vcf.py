@@ -116,10 +116,10 @@ def parse_vcf(vcf_lines: DataFrame) -> DataFrame:
         .filter(F.col("line").startswith("#CHROM"))
         .groupBy("source")
         .agg(F.min_by(F.split("line", "\t"), "line_no").alias("header"))
-        .select("source", F.slice("header", 10, 1 << 20).alias("sample_names"))
+        .select("source", F.slice("header", F.lit(10), F.size("header")).alias("sample_names"))
     )
     f = F.col("fields")
-    samples = F.when(F.col("n_fields") > 9, F.slice(f, 10, 1 << 20))
+    samples = F.when(F.col("n_fields") > 9, F.slice(f, F.lit(10), F.size(f)))
     parsed = recs.select(
         "source",
         "line_no",

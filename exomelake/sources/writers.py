@@ -35,6 +35,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), jvm
 
 
+def last_version(spark: SparkSession, path: str) -> int:
+    """The highest number among the complete tables in the numbered folders below ``path``; 0 without any."""
+    fs, jvm = _fs(spark, path)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")) or []
+    return max((int(s.getPath().getParent().getName()) for s in done), default=0)
+
+
 # About 2M text lines (a few hundred MB of FASTQ or VCF) per write task.
 LINES_PER_PARTITION = 2_000_000
 

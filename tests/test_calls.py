@@ -12,7 +12,7 @@ from exomelake.sources import vcf
 from tests.helpers import rows, vcf_lines
 
 HEAD = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1"
-DIR = "/data/wes_a/2016/007/BO1600701/wes/variants/called_by_pipeline"
+DIR = "/data/wes_a/2016/007/BO1600701/wes/calls/called_by_pipeline"
 
 
 def rec(chrom, pos, ref, alt, fmt, val, info="."):

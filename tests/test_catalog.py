@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from exomelake.operators import catalog as cat
 from exomelake.operators import reads as rd
+from exomelake.plans.catalog import merge_catalog
 from tests.helpers import rows
 
 ENTRY_SCHEMA = (
@@ -43,7 +44,7 @@ def test_locate_missing_found_ambiguous(spark):
 
 
 def test_pending_annotation_law(spark):
-    base = "/data/wes_a/2016/007/BO16007{n}/wes/variants/called_by_pipeline/BO16007{n}"
+    base = "/data/wes_a/2016/007/BO16007{n}/wes/calls/called_by_pipeline/BO16007{n}"
     e = _entries(spark, [
         ("primary", base.format(n="01") + ".extract_consensus.vcf", False),
         ("primary", base.format(n="02") + ".extract_consensus.vcf", False),
@@ -144,7 +145,7 @@ def test_report_freshness_statuses(spark):
 
     base = "/data/wes_a/2016/007/BO1600701/wes"
     aln = f"{base}/alignments/by_pipeline"
-    calls = f"{base}/variants/called_by_pipeline"
+    calls = f"{base}/calls/called_by_pipeline"
     other = "/data/wes_b/2016/008/BO1600702/wes/alignments/by_pipeline"
     items = [
         (f"{aln}/BO1600701.0_bwamem.sort.rmdup.readfiltered.realn.bam", 10),
@@ -156,7 +157,7 @@ def test_report_freshness_statuses(spark):
         (f"{calls}/stats/BO1600701.roh.tsv", 19),
         (f"{other}/BO1600702.0_bwamem.bam", None),  # no modified time
         (f"{other}/stats/ensembl_BO1600702.bedcov.csv", 3),
-        ("/data/wes_b/2016/008/BO1600702/wes/variants/called_by_pipeline/stats/BO1600702.roh.tsv", 4),
+        ("/data/wes_b/2016/008/BO1600702/wes/calls/called_by_pipeline/stats/BO1600702.roh.tsv", 4),
     ]
     data = [("primary", p, p.rsplit("/", 1)[1], False, 10, t(d), None, None, None) for p, d in items]
     got = {
@@ -170,3 +171,29 @@ def test_report_freshness_statuses(spark):
         ("BO1600702", "ensembl_bedcov"): "unknown",
         ("BO1600702", "roh"): "no_source",
     }
+
+
+def test_catalog_follows_complete_listings(spark, tmp_path):
+    def listing(*items):
+        data = [(store, path, path.rsplit("/", 1)[1], False, size, None, None, None, None) for store, path, size in items]
+        return spark.createDataFrame(data, ENTRY_SCHEMA)
+
+    def rows(df):
+        return {(r.store, r.path, r.size) for r in df.collect()}
+
+    first = merge_catalog(listing(("primary", "/a/1.bam", 1), ("primary", "/a/2.bam", 2), ("archive", "/b/1.bam", 3)), str(tmp_path))
+    second = merge_catalog(listing(("primary", "/a/2.bam", 5), ("primary", "/a/3.bam", 6)), str(tmp_path))
+    assert rows(second) == {("primary", "/a/2.bam", 5), ("primary", "/a/3.bam", 6), ("archive", "/b/1.bam", 3)}
+    assert len(rows(first)) == 3  # an earlier catalog still reads
+
+
+def test_routes_need_one_primary_root(spark):
+    def entry(root, sample, is_dir=False):
+        folder = f"{root}/2016/007/{sample}"
+        path = folder if is_dir else f"{folder}/wes/calls/called_by_pipeline/{sample}.0_bwamem.hc.vcf"
+        return ("primary", path, path.rsplit("/", 1)[1], is_dir, 1, None, None, None, None)
+
+    a, b = "/data/wes_a", "/data/wes_b"
+    data = [entry(a, "BO1600701", True), entry(a, "BO1600701"), entry(a, "BO1600702", True), entry(b, "BO1600702", True), entry(a, "BO1600702")]
+    found = {r.sample_id: (r.action, r.dest_path) for r in cat.route_outputs(None, spark.createDataFrame(data, ENTRY_SCHEMA)).collect()}
+    assert found == {"BO1600701": ("in_place", data[1][1]), "BO1600702": ("ambiguous", None)}
