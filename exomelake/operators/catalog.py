@@ -532,7 +532,8 @@ def publish_status(routes: DataFrame, store_entries: DataFrame) -> DataFrame:
 
     ``published`` when the destination holds the same digest, ``pending``
     when nothing is there yet, ``conflict`` when it differs and
-    ``unverified`` when either digest is unknown.
+    ``unverified`` when either digest is unknown. A file without a destination
+    keeps the reason from its route.
     """
     digests = checksum_manifest(store_entries).select("store", "path", "md5")
     src = routes.join(digests, ["store", "path"], "left")
@@ -544,7 +545,8 @@ def publish_status(routes: DataFrame, store_entries: DataFrame) -> DataFrame:
     )
     j = src.join(dst, "dest_path", "left").join(present, "dest_path", "left")
     status = (
-        F.when(F.col("exists").isNull(), "pending")
+        F.when(F.col("dest_path").isNull(), F.col("action"))
+        .when(F.col("exists").isNull(), "pending")
         .when(F.col("md5").isNull() | F.col("dest_md5").isNull(), "unverified")
         .when(F.col("md5") == F.col("dest_md5"), "published")
         .otherwise("conflict")
