@@ -2,8 +2,8 @@
 
 All n-grams have one global order, from rare to frequent. Its first part in each set
 gives the candidates: two similar sets share one of their rarest n-grams. For
-those, the order is cut into fragments. Each fragment counts what a pair shares
-within it, and the sum over all fragments is the exact overlap.
+those, the order is cut into fragments. Each fragment counts what is in only one set
+of a pair, and the sum over all fragments gives the exact overlap.
 
 Pairs come in two turns, so that no group of near copies is written out as pairs.
 First, each document meets the first one of every group it is in. What this links
@@ -200,68 +200,87 @@ class SimilarityJoin:
         def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(batches)
             gram, doc, size, place, label = (table[c].to_numpy() for c in ("gram", "doc", "size", "place", "component"))
-            order = np.lexsort((doc, gram))
+            order = np.lexsort((doc, label, gram))
             gram, doc, size, place, label = (c[order] for c in (gram, doc, size, place, label))
             begin = np.flatnonzero(np.diff(gram, prepend=-1))
-            found, held = [], 0
-            for lo, hi in zip(begin.tolist(), np.append(begin[1:], len(gram)).tolist(), strict=True):
-                own, sizes = np.unique(label[lo:hi], return_counts=True)
-                if len(own) < 2:
-                    continue
-                # Within the largest component nothing is left to compare.
-                for i in lo + np.flatnonzero(label[lo:hi] != own[np.argmax(sizes)]):
-                    ok = (label[lo:hi] != label[i]) & fits(size[i], place[i], size[lo:hi], place[lo:hi], percent)
-                    j = lo + np.flatnonzero(ok)
-                    found.append((np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j]), size[i] + size[j]))
-                    held += len(j)
-                if held > 1 << 20:
-                    yield unique_pairs(*map(np.concatenate, zip(*found, strict=True)))
-                    found, held = [], 0
-            if found:
-                yield unique_pairs(*map(np.concatenate, zip(*found, strict=True)))
+            count = np.diff(begin, append=len(gram))
+            group = np.repeat(np.arange(len(begin)), count)
+            # Within the largest component of a group nothing is left to compare.
+            run = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(label, prepend=-1) != 0))
+            length = np.diff(run, append=len(gram))
+            by_length = np.lexsort((length, group[run]))
+            outside = np.ones(len(run), bool)
+            outside[by_length[np.cumsum(np.bincount(group[run])) - 1]] = False
+            rows = np.flatnonzero(np.repeat(outside, length))
+            for some in np.split(rows, np.flatnonzero(np.diff(np.cumsum(count[group[rows]]) // (1 << 20))) + 1):
+                n = count[group[some]]
+                i = np.repeat(some, n)
+                j = np.arange(n.sum()) + np.repeat(begin[group[some]] - np.cumsum(n) + n, n)
+                ok = (label[i] != label[j]) & fits(size[i], place[i], size[j], place[j], percent)
+                i, j = i[ok], j[ok]
+                yield unique_pairs(np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j]), size[i] + size[j])
 
         marked = rows.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         return marked.groupBy("bucket").applyInArrow(pair, PAIRS).distinct()
 
     def similar(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that share enough, by the sum of what they share in each fragment of the n-grams' order."""
+        """The pairs that differ little enough, by the sum of what they differ in over all fragments of the n-grams' order.
+
+        The first quarter of the fragments alone rules out most pairs. The others are
+        compared in the remaining fragments, so only their documents' n-grams are dealt out whole.
+        """
+        parts = max(16, self.parts // 4)
+        pairs = self.stored(pairs.withColumn("apart", F.lit(0)), f"{name}_pairs")
+        pairs = self.stored(self.compared(pairs, 0, parts // 4, parts), f"{name}_likely")
+        return self.stored(self.compared(pairs, parts // 4, parts, parts).select("a", "b"), name)
+
+    def compared(self, pairs: DataFrame, first: int, end: int, parts: int) -> DataFrame:
+        """``pairs`` with the differences in fragments ``first`` to ``end`` added to ``apart``, but for those too far apart."""
         words, percent = self.words, self.percent
-        pairs = self.stored(pairs, f"{name}_pairs")
         blocks = max(1, pairs.count() // BLOCK)
         dealt_pairs = pairs.groupBy(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)).alias("block"))
-        packed = self.stored(dealt_pairs.agg(*[F.collect_list(c).alias(c) for c in ("a", "b", "total")]), f"{name}_blocks")
+        columns = ["a", "b", "total", "apart"]
+        packed = dealt_pairs.agg(F.collect_list(F.struct(*columns)).alias("p")).select("block", *[F.col(f"p.{c}").alias(c) for c in columns])
+        packed = self.stored(packed, f"blocks_{uuid.uuid4().hex}")
         asked_for = self.spark.sparkContext.broadcast(id_marks(pairs))
-        parts = max(16, self.parts // 4)
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 docs = batch["doc"].to_numpy()
                 there = marked(docs, asked_for.value)
                 docs = docs[there]
-                for first, some in slices(batch["text"].filter(pa.array(there)).to_pylist()):
+                for at, some in slices(batch["text"].filter(pa.array(there)).to_pylist()):
                     gram, size = ngram_sets(some, words)
-                    owner = np.repeat(docs[first : first + len(some)], size)
-                    yield dealt("fragment", ((gram >> 32) * parts >> 31), {"gram": gram, "doc": owner}, parts)
+                    fragment = (gram >> 32) * parts >> 31
+                    own = (fragment >= first) & (fragment < end)
+                    if own.any():
+                        owner = np.repeat(docs[at : at + len(some)], size)
+                        yield dealt("fragment", fragment[own], {"gram": gram[own], "doc": owner[own]}, parts)
 
         fragments = self.docs.mapInArrow(cut, "fragment long, gram array<long>, doc array<long>")
 
-        def overlap(some: pa.Table, asked: pa.Table) -> pa.Table:
+        def differ(some: pa.Table, asked: pa.Table) -> pa.Table:
             gram, doc = flat(some, "gram"), flat(some, "doc")
+            known = mix(gram.astype(np.uint64)) ^ mix(~doc.astype(np.uint64))
+            known, once = np.unique(known, return_index=True)  # rows can repeat an id
+            gram, doc = gram[once], doc[once]
             order = np.argsort(doc, kind="stable")
-            gram, doc = gram[order], doc[order]
-            known = np.sort(mix(gram.astype(np.uint64)) ^ mix(~doc.astype(np.uint64)))
+            gram = gram[order]
+            docs, begins = np.unique(doc[order], return_index=True)
+            begins = np.append(begins, len(gram))
             counts = []
             for a, b in zip(asked["a"], asked["b"], strict=True):
                 a, b, found = a.values.to_numpy(), b.values.to_numpy(), []
                 for lo in range(0, len(a), STEP):
                     x, y = a[lo : lo + STEP], b[lo : lo + STEP]
-                    begin, end = np.searchsorted(doc, x), np.searchsorted(doc, x, side="right")
-                    n = end - begin
+                    begin, n = begins[np.searchsorted(docs, x)], begins[np.searchsorted(docs, x, side="right")]
+                    n = n - begin
+                    others = begins[np.searchsorted(docs, y, side="right")] - begins[np.searchsorted(docs, y)]
                     at = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
                     key = mix(gram[at].astype(np.uint64)) ^ np.repeat(mix(~y.astype(np.uint64)), n)
                     hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key if len(known) else key < 0
                     total = np.append(0, np.cumsum(hit))
-                    found.append(total[np.cumsum(n)] - total[np.cumsum(n) - n])
+                    found.append(n + others - 2 * (total[np.cumsum(n)] - total[np.cumsum(n) - n]))
                 counts.append(np.concatenate(found).astype(np.int32).tobytes())
             return pa.table({"block": asked["block"], "counts": pa.array(counts, pa.binary())})
 
@@ -270,13 +289,15 @@ class SimilarityJoin:
             for batch in batches:
                 for row in range(batch.num_rows):
                     block, total = batch["block"][row].as_py(), total + np.frombuffer(batch["counts"][row].as_py(), np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total.tolist()], pa.list_(pa.int32()))], ["block", "shared"])
-
-        everywhere = packed.select("block", "a", "b", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("fragment"))
-        partial = fragments.groupBy("fragment").cogroup(everywhere.groupBy("fragment")).applyInArrow(overlap, "block long, counts binary")
-        summed = partial.groupBy("block").applyInArrow(add, "block long, shared array<int>")
-        rows = packed.join(summed, "block").select(F.explode(F.arrays_zip("a", "b", "total", "shared")).alias("x")).select("x.*")
-        return self.stored(rows.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), name)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total.tolist()], pa.list_(pa.int32()))], ["block", "more"])
+
+        everywhere = packed.select("block", "a", "b", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long"))).alias("fragment"))
+        partial = fragments.groupBy("fragment").cogroup(everywhere.groupBy("fragment")).applyInArrow(differ, "block long, counts binary")
+        summed = partial.groupBy("block").applyInArrow(add, "block long, more array<int>")
+        rows = packed.join(summed, "block").select(F.explode(F.arrays_zip(*columns, "more")).alias("x")).select("x.*")
+        rows = rows.select("a", "b", "total", (F.col("apart") + F.col("more")).alias("apart"))
+        # Of n-grams in either set, as many may be in one only as the similarity leaves.
+        return rows.where((100 + percent) * F.col("apart").cast("long") <= (100 - percent) * F.col("total").cast("long"))
 
 
 def id_marks(pairs: DataFrame) -> np.ndarray:
