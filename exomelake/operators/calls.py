@@ -338,21 +338,11 @@ def caller_pair_counts(caller_alleles: DataFrame, samples: DataFrame) -> DataFra
     return out.withColumn("jaccard", F.when(total > 0, F.col("both") / total))
 
 
-def distinct_per_chrom(alleles: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct (pos, ref, alt) per chrom, by HyperLogLog with an exact recount for small chroms.
+def distinct_per_chrom(alleles: DataFrame) -> DataFrame:
+    """Distinct (pos, ref, alt) per chrom.
 
-    The sketch (relative standard deviation ``rsd``) merges map-side; contigs
-    whose estimate is under ``exact_below`` are recounted exactly, which makes
-    small counts exact while large ones stay within a few ``rsd``.
+    Alleles are first made distinct over all four columns, which spreads a large
+    chrom over many tasks; the count is then exact at every size.
     """
-    key = F.struct("pos", "ref", "alt")
-    est = alleles.groupBy("chrom").agg(F.approx_count_distinct(key, rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("chrom")
-    exact = (
-        alleles.join(small, "chrom", "left_semi")
-        .groupBy("chrom")
-        .agg(F.count_distinct("pos", "ref", "alt").alias("exact"))
-    )
-    return est.join(exact, "chrom", "left").select(
-        "chrom", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("distinct_alleles")
-    )
+    once = alleles.select("chrom", "pos", "ref", "alt").distinct()
+    return once.groupBy("chrom").agg(F.count(F.lit(1)).cast("double").alias("distinct_alleles"))

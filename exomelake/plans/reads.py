@@ -121,7 +121,7 @@ def export_lines(pairs: DataFrame) -> DataFrame:
     return rd.fastq_text(ranked.withColumnRenamed("rank", "seq"))
 
 
-def write_fastqs(lines: DataFrame, folders: DataFrame, store_root: str) -> list[str]:
+def write_fastqs(lines: DataFrame, folders: DataFrame, store_root: str) -> DataFrame:
     """Two gzip mate files per sample under its reads folder."""
     target = F.concat(
         F.lit(store_root), F.col("reads_folder"), F.lit("/"), F.col("sample_id"), F.lit("_R"),

@@ -3,24 +3,30 @@
 Reports are stored as Parquet partitioned by their keys with dynamic
 partition overwrite, so a rerun replaces only the partitions it writes and
 concurrent jobs for other samples are untouched. Text files (VCF, FASTQ,
-reports) are written one file per key by Spark over range partitions, then
-given their final names by renames (metadata only) or, for a key spread over
-several parts, by one executor task per file that concatenates its parts.
-No file content passes through the driver.
+reports) are written as ordered parts by Spark over range partitions; one
+executor task per file then puts its parts together. No file content and no
+list of files passes through the driver.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
-    """Store ``df`` under ``path`` partitioned by ``keys``, replacing only those partitions."""
+    """Store ``df`` under ``path`` partitioned by ``keys``, replacing only those partitions.
+
+    Rows are dealt out by key first, so that a key has few files; large keys are split.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .format(fmt)
@@ -46,45 +52,37 @@ def last_version(spark: SparkSession, path: str) -> int:
 LINES_PER_PARTITION = 2_000_000
 
 
-def _local_or_uri(path) -> str:
-    """A Hadoop path as a plain local path (``file`` scheme) or its full URI."""
-    uri = path.toUri()
-    return uri.getPath() if uri.getScheme() in (None, "file") else uri.toString()
+def _opened(path: str):
+    """The Arrow file system of a path or URI, and the path within it."""
+    import pyarrow.fs as pafs
 
+    path = re.sub("^file:/+", "/", path)
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
-def _concat_parts(batches):
-    import pyarrow.fs as pafs
-    import pandas as pd
 
-    def fs_of(p):
-        return pafs.FileSystem.from_uri(p) if "://" in p else (pafs.LocalFileSystem(), p)
+def _join_parts(batches):
+    """Put the part files of each folder, in order, into its target file."""
+    import pandas as pd
+    import pyarrow.fs as pafs
 
     for pdf in batches:
         out = []
-        for target, parts in zip(pdf["target"], pdf["parts"]):
-            fs, dest = fs_of(target)
+        for target, folder in zip(pdf["target"], pdf["folder"]):
+            source, inside = _opened(folder)
+            parts = [f.path for f in source.get_file_info(pafs.FileSelector(inside)) if f.base_name.startswith("part-")]
+            fs, dest = _opened(target)
             fs.create_dir(dest.rsplit("/", 1)[0], recursive=True)
-            total = 0
+            total, digest = 0, hashlib.md5()
             # compression=None: copy bytes as they are, never by file extension.
             with fs.open_output_stream(dest, compression=None) as w:
-                for part in parts:
-                    pfs, src = fs_of(part)
-                    with pfs.open_input_stream(src, compression=None) as r:
-                        while True:
-                            chunk = r.read(8 << 20)
-                            if not chunk:
-                                break
+                for part in sorted(parts, key=lambda p: (len(p), p)):
+                    with source.open_input_stream(part, compression=None) as r:
+                        while chunk := r.read(8 << 20):
                             w.write(chunk)
+                            digest.update(chunk)
                             total += len(chunk)
-            out.append((target, total))
-        yield pd.DataFrame(out, columns=["target", "bytes"])
-
-
-def _write_sorted(df: DataFrame, path: str, key: str, order: list[str], text_col: str, compression: str | None) -> None:
-    writer = df.sortWithinPartitions(key, *order).select(key, text_col).write.mode("overwrite").partitionBy(key)
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(path)
+            out.append((target, total, digest.hexdigest()))
+        yield pd.DataFrame(out, columns=["target", "bytes", "md5"])
 
 
 def write_text_files(
@@ -95,80 +93,46 @@ def write_text_files(
     target: str,
     text_col: str = "line",
     compression: str | None = None,
-    partitions: int | None = None,
     lines_per_partition: int = LINES_PER_PARTITION,
-) -> list[str]:
-    """Write one text file per ``key`` value, lines in ``order``.
-
-    ``target`` is a column holding each key's final file path. One
-    aggregation first gives each key's target and line count. Keys with at
-    most ``lines_per_partition`` lines are hash-partitioned by key (over
-    ``partitions``, default the shuffle partitions), so each is sorted and
-    written by one task as one part file that is then renamed to its target.
-    Larger keys are range-partitioned on (key, order) into about
-    ``lines_per_partition`` lines per task and written as consecutive part
-    files, whose numbers follow the range order; one executor task per such
-    key streams its parts, in order, into the target (gzip members
-    concatenate into valid gzip) and the parts, made by this call, are
-    removed. ``key`` values must be plain names (sample IDs). Returns the
-    written paths; only per-key counts, targets and file names reach the
-    driver, never file contents.
+) -> DataFrame:
+    """Write one text file per ``key`` value, lines in ``order``; returns each file's (target, bytes, md5).
+
+    ``target`` is a column holding each key's final file path. All lines are
+    range-partitioned on (key, order), at most about ``lines_per_partition`` to
+    a task, so a key's part files follow its order whether it has one or many.
+    One executor task per key streams its parts into the target (gzip members
+    concatenate into valid gzip). A task that runs again writes the same file.
+    The parts, made by this call, are removed at the end. ``key`` values must
+    be plain names (sample IDs).
     """
     from exomelake.session import ship_package
 
     spark = df.sparkSession
+    ship_package(spark)
+    base = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
     keyed = df.select(key, target, *order, text_col)
-    stats = keyed.groupBy(key).agg(F.first(target).alias("t"), F.count(F.lit(1)).alias("n")).collect()
-    key_target = {r[0]: r[1] for r in stats}
-    big = {r[0]: r[2] for r in stats if r[2] > lines_per_partition}
-    n_small = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    small = keyed.filter(~F.col(key).isin(list(big))) if big else keyed
-    base = staging.rstrip("/")
-    _write_sorted(small.repartition(n_small, F.col(key)), f"{base}/small", key, order, text_col, compression)
-    if big:
-        n_big = max(2, math.ceil(sum(big.values()) / lines_per_partition))
-        spread = keyed.filter(F.col(key).isin(list(big))).repartitionByRange(
-            n_big, F.col(key), *[F.col(c) for c in order]
-        )
-        _write_sorted(spread, f"{base}/large", key, order, text_col, compression)
-    fs, jvm = _fs(spark, staging)
-    written, to_concat, made = [], [], []
-    for k, tgt in key_target.items():
-        part_dir = jvm.org.apache.hadoop.fs.Path(f"{base}/{'large' if k in big else 'small'}/{key}={k}")
-        parts = sorted(
-            (s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")),
-            key=lambda p: p.getName(),
-        )
-        dest = jvm.org.apache.hadoop.fs.Path(tgt)
-        if len(parts) == 1:
-            fs.mkdirs(dest.getParent())
-            if fs.exists(dest):
-                fs.delete(dest, False)
-            fs.rename(parts[0], dest)
-        else:
-            to_concat.append((_local_or_uri(dest), [_local_or_uri(p) for p in parts]))
-            made.extend(parts)
-        written.append(tgt)
-    if to_concat:
-        ship_package(spark)
-        jobs = spark.createDataFrame(to_concat, "target string, parts array<string>")
-        jobs.repartition(len(to_concat)).mapInPandas(_concat_parts, "target string, bytes long").collect()
-        for p in made:
-            fs.delete(p, False)
-    return written
+    keyed.groupBy(key).agg(F.min(target).alias("target"), F.count(F.lit(1)).alias("n")).write.parquet(f"{base}/keys")
+    keys = spark.read.parquet(f"{base}/keys")
+    lines = keys.agg(F.sum("n")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(lines / lines_per_partition))
+    writer = keyed.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order).select(key, text_col).write.partitionBy(key)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(f"{base}/parts")
+    folders = keys.select("target", F.concat(F.lit(f"{base}/parts/{key}="), F.col(key)).alias("folder"))
+    folders.repartition(tasks, "folder").mapInPandas(_join_parts, "target string, bytes long, md5 string").write.parquet(f"{base}/files")
+    fs, jvm = _fs(spark, base)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{base}/parts"), True)
+    return spark.read.parquet(f"{base}/files")
 
 
 def _write_rows(batches):
-    import pyarrow.fs as pafs
     import pandas as pd
 
     for pdf in batches:
         out = []
         for target, text in zip(pdf["target"], pdf["text"]):
-            if "://" in target:
-                fs, path = pafs.FileSystem.from_uri(target)
-            else:
-                fs, path = pafs.LocalFileSystem(), target
+            fs, path = _opened(target)
             fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
             data = text.encode("utf-8")
             with fs.open_output_stream(path, compression=None) as f:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import hashlib
 import os
 import tempfile
 
@@ -76,16 +77,20 @@ def test_write_text_files_keeps_order_across_parts(spark, tmp_path):
     rows_ = [("S1", i, f"line {i:05d}") for i in range(4000)]
     rows_ += [("S2", i, f"other {i}") for i in (3, 1, 2)] + [("S3", 7, "single")]
     df = spark.createDataFrame(rows_, "sample_id string, n bigint, line string")
-    # Small keys only, then S1 spread over about four range partitions, plain and gzip.
-    sizings = ({"partitions": 8}, {"lines_per_partition": 1000})
+    # As many tasks as the session has shuffle partitions, then many more, plain and gzip.
+    sizings = ({"lines_per_partition": 1_000_000}, {"lines_per_partition": 100})
     for compression, sizing in [(c, z) for c in (None, "gzip") for z in sizings]:
-        out = tmp_path / f"{compression or 'plain'}_{'_'.join(sizing)}"
+        out = tmp_path / f"{compression or 'plain'}_{sizing['lines_per_partition']}"
         targets = F.concat(F.lit(f"{out}/final/"), F.col("sample_id"), F.lit(".txt"))
         written = write_text_files(
             df.withColumn("target", targets), f"{out}/staging", "sample_id", ["n"], "target",
             compression=compression, **sizing,
         )
-        assert sorted(written) == [f"{out}/final/{s}.txt" for s in ("S1", "S2", "S3")]
+        found = sorted(tuple(r) for r in written.collect())
+        assert [f[0] for f in found] == [f"{out}/final/{s}.txt" for s in ("S1", "S2", "S3")]
+        for path, size, md5 in found:
+            data = open(path, "rb").read()
+            assert (size, md5) == (len(data), hashlib.md5(data).hexdigest())
         opener = gzip.open if compression else open
         with opener(f"{out}/final/S1.txt", "rt") as fh:
             assert fh.read().splitlines() == [f"line {i:05d}" for i in range(4000)]
