@@ -41,7 +41,7 @@ def remove_passages(docs: DataFrame, window: int = 50, gram: int = 10) -> DataFr
             out.append(((edge >> np.uint64(1)).astype(np.int64), np.full(len(at), doc), at))
         edge, doc, at = map(np.concatenate, zip(*out, strict=True))
         columns = {"edge": edge, "doc": doc, "start": at.astype(np.int32)}
-        return pa.Table.from_batches([dealt("bucket", edge % parts, columns, parts)])
+        return pa.Table.from_batches([dealt("bucket", edge % parts, columns)])
 
     def first_seen(table: pa.Table) -> pa.Table:
         edge, doc, start = (flat(table, c) for c in ("edge", "doc", "start"))
@@ -50,7 +50,7 @@ def remove_passages(docs: DataFrame, window: int = 50, gram: int = 10) -> DataFr
         first = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(begins, append=len(order)))
         gone = order[doc[order] > first]
         made = {"doc": doc[gone], "start": start[gone], "stop": start[gone] + window, "node": np.full(len(gone), REPEATED)}
-        return pa.Table.from_batches([dealt("part", made["doc"] % parts, made, parts)])
+        return pa.Table.from_batches([dealt("part", made["doc"] % parts, made)])
 
     single = search.read(spans, edges, EDGES).groupBy("bucket").applyInArrow(first_seen, SPANS)
     return search.cut(spans.union(single))

@@ -89,7 +89,7 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
         kept = doc == first
         gone = {"gone_doc": doc[~kept], "gone_start": start[~kept], "gone_stop": (start + size + window - 1)[~kept]}
         sent = {"node": node[kept], "path": path[kept], "doc": doc[kept], "start": start[kept], "size": size[kept]}
-        one = dealt("bucket", sent["node"] % parts, sent, parts)
+        one = dealt("bucket", sent["node"] % parts, sent)
         share = one.num_rows * np.arange(len(gone["gone_doc"])) // max(1, len(gone["gone_doc"]))
         ends = np.searchsorted(share, np.arange(one.num_rows + 1)).astype(np.int32)
         more = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in gone.values()]
@@ -129,7 +129,7 @@ def meet(table: pa.Table, window: int, parts: int) -> pa.Table:
     }
     made["node"] = np.full(len(made["doc"]), REPEATED)
     made["node"][: taken.sum()] = np.where(gone, REPEATED, node)[taken]
-    return pa.Table.from_batches([dealt("part", made["doc"] % parts, made, parts)])
+    return pa.Table.from_batches([dealt("part", made["doc"] % parts, made)])
 
 
 def asked(texts: pa.Table, spans: pa.Table) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:

@@ -74,13 +74,12 @@ def lists(names: list[str], columns: list[np.ndarray], counts: np.ndarray) -> di
     return {n: pa.ListArray.from_arrays(ends, pa.array(c)) for n, c in zip(names, columns, strict=True)}
 
 
-def dealt(key: str, part: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
+def dealt(key: str, part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row for each value of ``part`` that occurs, with lists of its values."""
     order = np.argsort(part, kind="stable")
-    counts = np.bincount(part, minlength=parts)
-    there = np.flatnonzero(counts)
-    made = lists(list(columns), [c[order] for c in columns.values()], counts[there])
-    return pa.RecordBatch.from_arrays([pa.array(there, pa.int64()), *made.values()], [key, *made])
+    begins = np.flatnonzero(np.diff(part[order], prepend=-1))
+    made = lists(list(columns), [c[order] for c in columns.values()], np.diff(begins, append=len(order)))
+    return pa.RecordBatch.from_arrays([pa.array(part[order[begins]], pa.int64()), *made.values()], [key, *made])
 
 
 def flat(table: pa.Table, name: str) -> np.ndarray:

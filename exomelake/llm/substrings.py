@@ -72,7 +72,7 @@ def remove_substrings(docs: DataFrame, window: int = 50, gram: int = 16) -> Data
                 out.append((node[open_] % parts, np.full(len(open_), doc), start[open_], (stop - start)[open_]))
                 held += [text[a:b] for a, b in zip(start[open_].tolist(), stop[open_].tolist(), strict=True)]
         bucket, doc, start, size = map(np.concatenate, zip(*out, strict=True))
-        made = dealt("bucket", bucket, {"doc": doc, "start": start.astype(np.int32), "size": size.astype(np.int32)}, parts)
+        made = dealt("bucket", bucket, {"doc": doc, "start": start.astype(np.int32), "size": size.astype(np.int32)})
         order, ends = np.argsort(bucket, kind="stable").tolist(), np.cumsum([len(x) for x in made["doc"]]).tolist()
         joined = [b"".join([held[i] for i in order[a:b]]) for a, b in zip([0, *ends], ends, strict=False)]
         return pa.Table.from_batches([pa.RecordBatch.from_arrays([*made.columns, pa.array(joined, pa.binary())], [*made.schema.names, "text"])])
@@ -93,7 +93,7 @@ def remove_substrings(docs: DataFrame, window: int = 50, gram: int = 16) -> Data
         offset = start[stretch] + at - (ends - size)[stretch]
         made = {"doc": doc[stretch[new]], "start": offset[new].astype(np.int32), "stop": (offset[last] + window).astype(np.int32)}
         made["node"] = np.full(len(made["doc"]), REPEATED)
-        return pa.Table.from_batches([dealt("part", made["doc"] % parts, made, parts)])
+        return pa.Table.from_batches([dealt("part", made["doc"] % parts, made)])
 
     return search.cut(spans.union(search.read(spans, stretches, STRETCHES).groupBy("bucket").applyInArrow(search_stretches, SPANS)))
 
