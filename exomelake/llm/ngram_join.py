@@ -200,7 +200,8 @@ class SimilarityJoin:
 
         def meet(table: pa.Table) -> pa.Table:
             columns = {c: flat(table, c) for c in ("gram", "set_key", "size", "place")}
-            order = np.lexsort((columns["set_key"], columns["gram"]))
+            # An original has fewer n-grams of its own than its altered copies, so it comes first.
+            order = np.lexsort((columns["set_key"], columns["place"], columns["gram"]))
             gram, key = columns["gram"][order], columns["set_key"][order]
             once = (np.diff(gram, prepend=-1) != 0) | (np.diff(key, prepend=-1) != 0)
             order, gram = order[once], gram[once]
@@ -219,8 +220,9 @@ class SimilarityJoin:
                 gram, key, size, place = (batch[c].flatten().to_numpy() for c in ("gram", "set_key", "size", "place"))
                 begin = np.flatnonzero(np.diff(gram, prepend=-1))
                 lead = np.repeat(begin, np.diff(begin, append=len(gram)))
-                ok = (key[lead] < key) & fits(size[lead], place[lead], size, place, percent)
-                yield unique_pairs(key[lead[ok]], key[ok], (size + size[lead])[ok])
+                ok = (key[lead] != key) & fits(size[lead], place[lead], size, place, percent)
+                first, key = key[lead[ok]], key[ok]
+                yield unique_pairs(np.minimum(first, key), np.maximum(first, key), (size + size[lead])[ok])
 
         return groups.mapInArrow(pair, PAIRS).distinct()
 
