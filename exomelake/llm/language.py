@@ -36,27 +36,30 @@ class LanguageModel:
             for size in range(1, longest + 1):
                 for i in range(len(marked) - size + 1):
                     groups[size][marked[i : i + size]][at[lang]] += n
-        self.words = self._logs(words)
-        self.groups = [self._logs(g) for g in groups]
-
-    @staticmethod
-    def _logs(table: dict[str, list[float]]) -> dict[str, np.ndarray]:
+        self.scores = np.zeros((0, len(at)), np.float32)
+        self.words = self._rows(words)
+        self.groups = [self._rows(g) for g in groups]
+        for mark in "^$":
+            self.groups[1].pop(mark, None)
+
+    def _rows(self, table: dict[str, list[float]]) -> dict[str, int]:
+        """Adds the log frequencies of ``table`` to the scores, and tells the row of each key."""
         if not table:
             return {}
-        seen = np.array(list(table.values())) + 0.5
-        return dict(zip(table, np.log(seen / seen.sum(0)).astype(np.float32), strict=True))
+        seen, first = np.array(list(table.values())) + 0.5, len(self.scores)
+        self.scores = np.append(self.scores, np.log(seen / seen.sum(0)).astype(np.float32), 0)
+        return dict(zip(table, range(first, len(self.scores)), strict=True))
 
-    def word(self, word: str) -> np.ndarray:
-        """A known word's log frequencies, or the mean of its longest known letter groups."""
+    def rows(self, word: str) -> list[int]:
+        """Rows of scores whose mean is the word's: its own if it is known, or those of its longest known letter groups."""
         if (known := self.words.get(word)) is not None:
-            return known
+            return [known]
         marked = f"^{word}$"
         for size in range(min(self.longest, len(marked)), 0, -1):
-            table = self.groups[size]
-            found = [table[g] for i in range(len(marked) - size + 1) if (g := marked[i : i + size]) in table and g not in "^$"]
-            if found:
-                return np.mean(found, 0)
-        return np.zeros(len(self.languages), np.float32)
+            get = self.groups[size].get
+            if found := [row for i in range(len(marked) - size + 1) if (row := get(marked[i : i + size])) is not None]:
+                return found
+        return []
 
 
 def fit_language_model(labelled: DataFrame, documents: int = 4_000, words: int = 60_000) -> LanguageModel:
@@ -82,14 +85,24 @@ class _Scorer:
         self.at: dict[str, int] = {}
         self.table = np.zeros((REMEMBERED, len(model.languages) + 1), np.float32)
 
-    def __missing__(self, chunk: str) -> int:
-        found = LETTERS.findall(chunk.lower())
-        i = self.at[chunk] = len(self.at)
-        self.table[i] = 0
-        for word in found:
-            self.table[i, :-1] += self.model.word(word)
-        self.table[i, -1] = len(found)
-        return i
+    def add(self, chunks: list[str]) -> None:
+        """Scores new pieces, all at once."""
+        first = len(self.at)
+        owner, rows, counts = [], [], []
+        for i, chunk in enumerate(chunks, first):
+            self.at[chunk] = i
+            for word in LETTERS.findall(chunk.lower()):
+                found = self.model.rows(word)
+                owner.append(i)
+                rows += found
+                counts.append(len(found))
+        self.table[first : len(self.at)] = 0
+        owner, counts = np.array(owner, np.int64), np.array(counts, np.int64)
+        np.add.at(self.table[:, -1], owner, 1)
+        owner, counts = owner[counts > 0], counts[counts > 0]
+        if len(owner):
+            sums = np.add.reduceat(self.model.scores[rows], np.cumsum(counts) - counts)
+            np.add.at(self.table[:, :-1], owner, sums / counts[:, None].astype(np.float32))
 
     def score(self, text: str) -> np.ndarray:
         chunks = text.split()
@@ -98,9 +111,9 @@ class _Scorer:
             part = chunks[lo : lo + REMEMBERED // 4]
             if len(self.at) + len(part) > REMEMBERED:
                 self.at.clear()
-            get = self.at.get
-            rows = [i if (i := get(c)) is not None else self.__missing__(c) for c in part]
-            total += self.table[rows].sum(0, dtype=np.float64)
+            if new := [c for c in dict.fromkeys(part) if c not in self.at]:
+                self.add(new)
+            total += self.table[[self.at[c] for c in part]].sum(0, dtype=np.float64)
         return total
 
 
