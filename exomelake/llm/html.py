@@ -28,6 +28,8 @@ RAW = frozenset("script style textarea title noscript iframe xmp".split())
 UNSEEN = frozenset("script style noscript template".split())
 #: Elements that never hold main text.
 ASIDE = frozenset("nav footer aside form menu dialog button select template svg head object audio video canvas".split()) | RAW
+#: Elements of running text.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | INLINE
 #: Elements that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Words in a class, id or role that mark menus, adverts, notices and readers' comments.
@@ -42,16 +44,15 @@ LABELS = frozenset(
 class Page:
     """The elements of a page and its text, in order.
 
-    Each element has its parent, whether its tag or labels rule it out, whether
-    it is (in) an article, and a hash of its subtree. Unclosed and misplaced tags
-    are read as browsers do in the common cases.
+    Each element has its parent, its tag, whether its tag or labels rule it out,
+    whether it is (in) an article or main part, and a hash of its subtree. Unclosed
+    and misplaced tags are read as browsers do in the common cases.
     """
 
     def __init__(self, html: str):
-        self.parent, self.out, self.article, self.hash = [-1], [False], [False], [0]
+        self.parent, self.tag, self.out, self.article, self.hash = [-1], [""], [False], [False], [0]
         self.parts: list[tuple[int, str]] = []
         stack, content, tags = [0], [[]], [""]
-        self.has_article = False
 
         def close(depth: int) -> None:
             while len(stack) > depth:
@@ -95,16 +96,15 @@ class Page:
                     break
                 if tags[depth] not in INLINE and tags[depth] != "p":
                     break
-            here = len(self.parent)
-            up = stack[-1]
+            here, up = len(self.parent), stack[-1]
             labels = {w for m in NAMED.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(m).lower())} if "=" in found[3] else ()
             main = name in ("article", "main")
             outside = name in ASIDE or (name == "header" and not self.article[up]) or (name not in ("html", "body") and not LABELS.isdisjoint(labels))
             self.parent.append(up)
+            self.tag.append(name)
             self.out.append(self.out[up] or outside)
             self.article.append(self.article[up] or main)
             self.hash.append(0)
-            self.has_article |= main and not self.out[here]
             if name in RAW:
                 end = re.compile(f"</{name}", re.I).search(html, at)
                 at = end.start() if end else size
@@ -116,17 +116,52 @@ class Page:
         close(1)
 
     def repeated(self) -> set[int]:
-        """Hashes of all subtrees with text that aren't part of an article."""
-        return {h for h, inside in zip(self.hash, self.article, strict=True) if h and not inside}
+        """Hashes of all subtrees with text that aren't ruled out anyway."""
+        return {h for h, out in zip(self.hash, self.out, strict=True) if h and not out}
+
+    def _above(self, element: int) -> list[int]:
+        """The element and all that it stands in."""
+        found = []
+        while element >= 0:
+            found.append(element)
+            element = self.parent[element]
+        return found
+
+    def _without(self, templates: set[int]) -> list[bool]:
+        """Which elements go, since they are ruled out or among ``templates``.
+
+        The element with the most running text of its own holds the main text and
+        always stays. In an article, so do its paragraphs: writers quote and repeat
+        themselves, and a text can have near copies on its site.
+        """
+        out = list(self.out)
+        often = [h in templates for h in self.hash]
+        if not any(often):
+            return out
+        size = len(out)
+        again, within, copied, holder = [False] * size, [False] * size, [False] * size, [0] * size
+        for i in range(1, size):
+            up, article, prose = self.parent[i], self.tag[i] == "article", self.tag[i] in PROSE
+            within[i] = within[up] or article
+            # An article that recurs as a whole is a text with several addresses.
+            copied[i] = copied[up] or (article and often[i])
+            again[i] = not copied[i] and (again[up] or (often[i] and not (within[i] and prose)))
+            holder[i] = holder[up] if prose else i
+        own = [0] * size
+        for element, text in self.parts:
+            if not out[element] and not again[element]:
+                own[holder[element]] += len(text.strip())
+        main = max(range(size), key=own.__getitem__)
+        stays = set(self._above(main))
+        for i in range(1, size):
+            prose = within[i] and holder[i] == main and self.tag[i] in PROSE
+            out[i] = out[i] or out[self.parent[i]] or (often[i] and i not in stays and not prose)
+        return out
 
     def text(self, templates: set[int]) -> str:
-        """The article's text, or else all of the page, without what is ruled out or among ``templates``."""
-        out = list(self.out)
-        if not self.has_article:
-            for i in range(1, len(out)):
-                out[i] = out[i] or out[self.parent[i]] or self.hash[i] in templates
-        keep = [not o and (a or not self.has_article) for o, a in zip(out, self.article, strict=True)]
-        return " ".join(unescape("".join(text for element, text in self.parts if keep[element])).split())
+        """All of the page without what is ruled out or among ``templates``."""
+        out = self._without(templates)
+        return " ".join(unescape("".join(text for element, text in self.parts if not out[element])).split())
 
 
 def _subtrees(host: pa.Array, html: pa.Array) -> dict:
@@ -166,9 +201,8 @@ def site_templates(pages: DataFrame, least: int = 5, share: float = 0.1) -> Data
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of each row's ``html``: blocks in page order, joined by one space.
 
-    What a page marks as its article or main part is taken; elsewhere, subtrees
-    that recur on the site go. Menus, forms, adverts, notices, comments and the
-    like go everywhere. A null or empty page gives an empty text. The templates are stored first, so
+    Subtrees that recur on the site go, inside and outside of articles, and so do
+    menus, forms, adverts, notices, comments and the like. A null or empty page gives an empty text. The templates are stored first, so
     that Spark knows their size: it sends them to all tasks if they are small, and
     joins by host if not.
     """

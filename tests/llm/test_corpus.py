@@ -161,6 +161,26 @@ def test_page_text_without_site_templates(spark):
     assert found[90] == "" and found[91] == "Text"
 
 
+def page_text(spark, pages):
+    """The text of each page of one site."""
+    rows = [(i, f"http://h.x/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_site_blocks_go_from_articles_and_text_beside_them_stays(spark):
+    block = "<div><p>Follow us for all the news of the day</p></div>"
+    pages = [f"<body><main>{block}<p>Story {i}</p></main>" for i in range(6)]
+    pages += [f"<body><article><p>Tale {i}</p><p>Once more.</p>{block}</article>" for i in range(6)]
+    pages += [f"<body><div><p>Long report {i}</p></div><article><a href=x>Read on</a></article>" for i in range(6)]
+    # The same article with other surroundings.
+    pages += [f"<body><div>Seen {i}</div><article><div><p>A text in many places</p></div></article>" for i in range(6)]
+    found = page_text(spark, pages)
+    assert found[:6] == [f"Story {i}" for i in range(6)]
+    assert found[6:12] == [f"Tale {i} Once more." for i in range(6)]
+    assert found[12:18] == [f"Long report {i}" for i in range(6)]
+    assert all("A text in many places" in text for text in found[18:])
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(400, 8)).astype(np.float32)
