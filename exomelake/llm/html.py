@@ -27,12 +27,14 @@ RAW = frozenset("script style textarea title noscript iframe xmp".split())
 #: Elements that take no room, and so don't part the words around them.
 UNSEEN = frozenset("script style noscript template".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("nav footer aside form menu dialog button select template svg head object audio video canvas".split()) | RAW
+ASIDE = frozenset("nav footer aside menu button select template svg head object audio video canvas".split()) | RAW
 #: Elements of running text.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | INLINE
 #: Elements that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in a class, id or role that mark menus, adverts, notices and readers' comments.
+#: Elements that some sites put around the whole page.
+WRAPPERS = frozenset("form header dialog".split())
+#: Classes, ids and roles that mark menus, adverts, notices and readers' comments; also joined, as in ``cookie-notice``.
 LABELS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices overlay pagination "
@@ -41,17 +43,25 @@ LABELS = frozenset(
 )
 
 
+def _is_label(attributes: str) -> bool:
+    """Whether a class, id or role as a whole is a label, or labels joined by hyphens, underscores or numbers."""
+    names = (name for m in NAMED.findall(attributes) for name in "".join(m).lower().split())
+    return any(LABELS.issuperset(words) for name in names if (words := [w for w in re.split(r"[-_\d]+", name) if w]))
+
+
 class Page:
     """The elements of a page and its text, in order.
 
     Each element has its parent, its tag, whether its tag or labels rule it out,
-    whether it is (in) an article or main part, and a hash of its subtree. Unclosed
-    and misplaced tags are read as browsers do in the common cases.
+    whether it is (in) an article or main part, and a hash of its subtree. Labels
+    don't rule out what holds the article or, without one, most of the text.
+    Unclosed and misplaced tags are read as browsers do in the common cases.
     """
 
     def __init__(self, html: str):
         self.parent, self.tag, self.out, self.article, self.hash = [-1], [""], [False], [False], [0]
         self.parts: list[tuple[int, str]] = []
+        labelled = [False]
         stack, content, tags = [0], [[]], [""]
 
         def close(depth: int) -> None:
@@ -97,12 +107,11 @@ class Page:
                 if tags[depth] not in INLINE and tags[depth] != "p":
                     break
             here, up = len(self.parent), stack[-1]
-            labels = {w for m in NAMED.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(m).lower())} if "=" in found[3] else ()
             main = name in ("article", "main")
-            outside = name in ASIDE or (name == "header" and not self.article[up]) or (name not in ("html", "body") and not LABELS.isdisjoint(labels))
+            labelled.append((name in WRAPPERS and not (name == "header" and self.article[up])) or (name not in ("html", "body") and "=" in found[3] and _is_label(found[3])))
             self.parent.append(up)
             self.tag.append(name)
-            self.out.append(self.out[up] or outside)
+            self.out.append(self.out[up] or name in ASIDE)
             self.article.append(self.article[up] or main)
             self.hash.append(0)
             if name in RAW:
@@ -114,6 +123,26 @@ class Page:
             content.append([])
             tags.append(name)
         close(1)
+        if any(labelled):
+            self._rule_out(labelled)
+
+    def _rule_out(self, labelled: list[bool]) -> None:
+        """Rules out labelled elements, but for those that hold the article or, without one, most of the text."""
+        size = [0] * len(self.parent)
+        for element, text in self.parts:
+            if not self.out[element]:
+                size[element] += len(text.strip())
+        for i in range(len(size) - 1, 0, -1):
+            size[self.parent[i]] += size[i]
+        stays = set()
+        for kind in ("article", "main"):
+            found = [i for i, tag in enumerate(self.tag) if tag == kind and not self.out[i] and kind not in (self.tag[j] for j in self._above(self.parent[i]))]
+            # Of several, such as teasers, only one that outweighs the others is the page's own.
+            stays.update(j for i in found if 2 * size[i] > sum(size[k] for k in found) for j in self._above(i))
+        # An advert can be longer than a short article, so length only counts without one.
+        stays = stays or {i for i, n in enumerate(size) if 2 * n > size[0]}
+        for i in range(1, len(size)):
+            self.out[i] = self.out[i] or self.out[self.parent[i]] or (labelled[i] and i not in stays)
 
     def repeated(self) -> set[int]:
         """Hashes of all subtrees with text that aren't ruled out anyway."""

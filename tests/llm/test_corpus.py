@@ -181,6 +181,13 @@ def test_site_blocks_go_from_articles_and_text_beside_them_stays(spark):
     assert all("A text in many places" in text for text in found[18:])
 
 
+def test_labels_rule_out_parts_but_not_the_page(spark):
+    parts = "<div class='cookie-notice'>We use cookies</div><article><p>A story of some length</p></article><div id=comments>First!</div>"
+    wrappers = ["div class='site has-sidebar'", "div id=search-results", "div class=search", "form action=x"]
+    assert page_text(spark, [f"<body><{w}>{parts}</{w.split()[0]}>" for w in wrappers]) == ["A story of some length"] * 4
+    assert page_text(spark, ["<div class=widget><p>A report without an article</p></div><div class=share>Share</div>"]) == ["A report without an article"]
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(400, 8)).astype(np.float32)
