@@ -53,12 +53,13 @@ class Page:
     """The elements of a page and its text, in order.
 
     Each element has its parent, its tag, whether its tag or labels rule it out,
-    whether it is (in) an article or main part, and a hash of its subtree. Labels
+    whether it is (in) an article or main part, and a hash of its subtree on this host. Labels
     don't rule out what holds the article or, without one, most of the text.
     Unclosed and misplaced tags are read as browsers do in the common cases.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, host: str = ""):
+        site = xxhash.xxh3_64_intdigest(host)
         self.parent, self.tag, self.out, self.article, self.hash = [-1], [""], [False], [False], [0]
         self.parts: list[tuple[int, str]] = []
         labelled = [False]
@@ -68,7 +69,7 @@ class Page:
             while len(stack) > depth:
                 element, inner, tag = stack.pop(), content.pop(), tags.pop()
                 if inner:
-                    digest = xxhash.xxh3_64_intdigest(f"{tag}\x00{chr(1).join(inner)}") >> 1
+                    digest = xxhash.xxh3_64_intdigest(f"{tag}\x00{chr(1).join(inner)}", site) >> 1
                     # Words set in bold recur too; only blocks can be a template.
                     self.hash[element] = digest if tag not in INLINE else 0
                     content[-1].append(str(digest))
@@ -193,14 +194,13 @@ class Page:
         return " ".join(unescape("".join(text for element, text in self.parts if not out[element])).split())
 
 
-def _subtrees(host: pa.Array, html: pa.Array) -> dict:
-    pages = [Page(body or "").repeated() for body in html.to_pylist()]
-    whole = [xxhash.xxh3_64_intdigest((body or "").partition("<body")[2] or body or "") >> 1 for body in html.to_pylist()]
-    return {"host": host, "page": whole, "subtrees": [sorted(p) for p in pages]}
+def _subtrees(page: pa.Array, host: pa.Array, html: pa.Array) -> dict:
+    return {"page": page, "subtrees": [sorted(Page(body or "", site).repeated()) for site, body in zip(host.to_pylist(), html.to_pylist(), strict=True)]}
 
 
-def _extract(page_id: pa.Array, url: pa.Array, html: pa.Array, templates: pa.Array) -> dict:
-    texts = [Page(body or "").text(set(gone or ())) for body, gone in zip(html.to_pylist(), templates.to_pylist(), strict=True)]
+def _extract(page_id: pa.Array, url: pa.Array, host: pa.Array, html: pa.Array, templates: pa.Array) -> dict:
+    rows = zip(host.to_pylist(), html.to_pylist(), templates.to_pylist(), strict=True)
+    texts = [Page(body or "", site).text(set(gone or ())) for site, body, gone in rows]
     return {"page_id": page_id, "url": url, "text": texts, "n_chars": list(map(len, texts))}
 
 
@@ -209,37 +209,42 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, least: int = 5, share: float = 0.1) -> DataFrame:
-    """(host, templates): hashes of the subtrees that recur on a site.
+def with_page(pages: DataFrame) -> DataFrame:
+    """Adds each row's ``host`` and ``page``, a hash of host and body that copies of a page share."""
+    body = F.expr("substring(html, greatest(locate('<body', html), 1))")
+    return pages.withColumn("host", host_of(F.col("url"))).withColumn("page", F.xxhash64("host", body))
 
-    A subtree recurs if it stands on ``least`` different pages or more, and on
-    that ``share`` of the host's pages; so a host has at most 1 / ``share`` times
-    as many as one page. Copies of a page count once. The rows to count come from
-    every page, but each task sums up its own before anything moves.
+
+def site_templates(pages: DataFrame, least: int = 5) -> DataFrame:
+    """(page, templates): hashes of those subtrees of a page that recur on its site.
+
+    A subtree recurs if it stands on ``least`` different pages of the host or
+    more, however many pages the host has. Copies of a page count once. Each page
+    gets only its own templates, so a site can have any number of them. A
+    subtree's hash tells the host as well, so it is the only key to count and join by.
     """
-    found = map_columns(pages.withColumn("host", host_of(F.col("url"))), ["host", "html"], _subtrees, "host string, page long, subtrees array<long>")
-    once = found.groupBy("host", "page").agg(F.first("subtrees").alias("subtrees"))
-    # The hash 0 stands for the page itself.
-    seen = once.select("host", F.explode(F.concat("subtrees", F.array(F.lit(0).cast("long")))).alias("subtree"))
-    counts = seen.groupBy("host", "subtree").count().where(F.col("count") >= least)
-    sites = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
-    often = counts.where("subtree != 0").join(sites, "host").where(F.col("count") >= share * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    spark = pages.sparkSession
+    stored = f"{work_dir(spark, 'site_subtrees')}/{uuid.uuid4().hex}"
+    found = map_columns(with_page(pages), ["page", "host", "html"], _subtrees, "page long, subtrees array<long>")
+    found.groupBy("page").agg(F.first("subtrees").alias("subtrees")).write.parquet(stored)
+    seen = spark.read.parquet(stored).select("page", F.explode("subtrees").alias("subtree"))
+    often = seen.groupBy("subtree").count().where(F.col("count") >= least).select("subtree")
+    return seen.join(often, "subtree").groupBy("page").agg(F.collect_list("subtree").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of each row's ``html``: blocks in page order, joined by one space.
 
     Subtrees that recur on the site go, inside and outside of articles, and so do
-    menus, forms, adverts, notices, comments and the like. A null or empty page gives an empty text. The templates are stored first, so
-    that Spark knows their size: it sends them to all tasks if they are small, and
-    joins by host if not.
+    menus, forms, adverts, notices, comments and the like. A null or empty page
+    gives an empty text. The templates are stored first, so that Spark knows their
+    size: it sends them to all tasks if they are small, and joins by page if not.
     """
     spark = pages.sparkSession
     stored = f"{work_dir(spark, 'site_templates')}/{uuid.uuid4().hex}"
     site_templates(pages).write.parquet(stored)
-    joined = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(spark.read.parquet(stored), "host", "left")
-    return map_columns(joined, ["page_id", "url", "html", "templates"], _extract, TEXT)
+    joined = with_page(pages.select("page_id", "url", "html")).join(spark.read.parquet(stored), "page", "left")
+    return map_columns(joined, ["page_id", "url", "host", "html", "templates"], _extract, TEXT)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,6 +188,11 @@ def test_labels_rule_out_parts_but_not_the_page(spark):
     assert page_text(spark, ["<div class=widget><p>A report without an article</p></div><div class=share>Share</div>"]) == ["A report without an article"]
 
 
+def test_blocks_on_few_pages_of_a_large_site_go(spark):
+    pages = [f"<body>{'<div>Menu of a section</div>' if i < 5 else ''}<div><p>Story {i}</p></div>" for i in range(80)]
+    assert page_text(spark, pages) == [f"Story {i}" for i in range(80)]
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(400, 8)).astype(np.float32)
