@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from array import array
+from collections.abc import Iterable
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +25,48 @@ REMEMBERED = 1 << 18
 
 
 class LanguageModel:
-    """Log frequencies of words and letter groups in each language."""
+    """How much words and letter groups speak for each language.
+
+    A key's weight in a language is the log of its frequency there over that of an
+    unseen key. Counts are brought to the same total for every language, so
+    little text is no advantage. Only weights above 0 are stored: those of row ``i`` are
+    ``weight[start[i]:start[i + 1]]``, for the languages in ``lang``.
+    """
 
     def __init__(self, counts: list[tuple[str, str, int]], longest: int = 5):
         self.languages = sorted({lang for lang, _, _ in counts})
         self.longest = longest
         at = {lang: i for i, lang in enumerate(self.languages)}
-        words: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(at))
-        groups: list[dict[str, list[float]]] = [defaultdict(lambda: [0.0] * len(at)) for _ in range(longest + 1)]
-        for lang, word, n in counts:
-            words[word][at[lang]] += n
-            marked = f"^{word}$"
-            for size in range(1, longest + 1):
-                for i in range(len(marked) - size + 1):
-                    groups[size][marked[i : i + size]][at[lang]] += n
-        self.scores = np.zeros((0, len(at)), np.float32)
-        self.words = self._rows(words)
-        self.groups = [self._rows(g) for g in groups]
+        self.start, self.lang, self.weight = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32)
+        self.words = self._rows((word, at[lang], n) for lang, word, n in counts)
+        self.groups = [{}]
+        for size in range(1, longest + 1):
+            marked = ((f"^{word}$", at[lang], n) for lang, word, n in counts)
+            self.groups.append(self._rows((word[i : i + size], lang, n) for word, lang, n in marked for i in range(len(word) - size + 1)))
         for mark in "^$":
             self.groups[1].pop(mark, None)
 
-    def _rows(self, table: dict[str, list[float]]) -> dict[str, int]:
-        """Adds the log frequencies of ``table`` to the scores, and tells the row of each key."""
+    def _rows(self, counts: Iterable[tuple[str, int, int]]) -> dict[str, int]:
+        """Adds the weights of keys counted by language, and tells the row of each key."""
+        table: dict[str, int] = {}
+        places, seen, size = array("q"), array("d"), len(self.languages)
+        for key, lang, n in counts:
+            places.append(table.setdefault(key, len(table)) * size + lang)
+            seen.append(n)
         if not table:
             return {}
-        seen, first = np.array(list(table.values())) + 0.5, len(self.scores)
-        self.scores = np.append(self.scores, np.log(seen / seen.sum(0)).astype(np.float32), 0)
-        return dict(zip(table, range(first, len(self.scores)), strict=True))
+        place, inverse = np.unique(np.array(places), return_inverse=True)
+        total = np.bincount(inverse, np.array(seen))
+        lang = place % size
+        of_language = np.bincount(lang, total, size)
+        first = len(self.start) - 1
+        self.start = np.append(self.start, self.start[-1] + np.cumsum(np.bincount(place // size, minlength=len(table))))
+        self.lang = np.append(self.lang, lang.astype(np.int32))
+        self.weight = np.append(self.weight, np.log1p(2 * total * of_language.max() / of_language[lang]).astype(np.float32))
+        return {key: first + i for key, i in table.items()}
 
     def rows(self, word: str) -> list[int]:
-        """Rows of scores whose mean is the word's: its own if it is known, or those of its longest known letter groups."""
+        """Rows of weights whose mean is the word's: its own if it is known, or those of its longest known letter groups."""
         if (known := self.words.get(word)) is not None:
             return [known]
         marked = f"^{word}$"
@@ -62,19 +77,24 @@ class LanguageModel:
         return []
 
 
-def fit_language_model(labelled: DataFrame, documents: int = 4_000, words: int = 60_000) -> LanguageModel:
-    """Learns from ``text`` and ``lang`` of about ``documents`` rows, and their ``words`` most frequent words.
+def fit_language_model(labelled: DataFrame, documents: int = 1_000, words: int = 15_000) -> LanguageModel:
+    """Learns from ``text`` and ``lang`` of about ``documents`` rows of each language, and its ``words`` most frequent words.
 
-    Both bounds keep the model's size and the time to fit it the same for any
-    corpus; which rows are taken follows from a hash of the text.
+    A language with fewer rows is learned from all of them, however large the
+    corpus. Both bounds keep the time to fit the same for any corpus of the same
+    languages; which rows are taken follows from a hash of id and text.
     """
     rows = labelled.where("lang is not null and text is not null")
-    share = min(1.0, documents / max(1, rows.select("lang").count()))
-    taken = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else rows
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    taken = rows.join(F.broadcast(sizes), "lang").where(place * F.col("rows") < documents)
     seen = taken.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = seen.where(F.length("word") <= 40).groupBy("lang", "word").count()
-    top = counts.orderBy(F.desc("count"), "lang", "word").limit(words)
-    return LanguageModel([tuple(r) for r in top.collect()])
+    counts = seen.where(F.length("word") <= 40).groupBy("lang", "word").count().toArrow()
+    ordered = counts.sort_by([("lang", "ascending"), ("count", "descending"), ("word", "ascending")])
+    top = []
+    for _, group in groupby(zip(*(c.to_pylist() for c in ordered.columns), strict=True), key=itemgetter(0)):
+        top += islice(group, words)
+    return LanguageModel(top)
 
 
 class _Scorer:
@@ -101,8 +121,12 @@ class _Scorer:
         np.add.at(self.table[:, -1], owner, 1)
         owner, counts = owner[counts > 0], counts[counts > 0]
         if len(owner):
-            sums = np.add.reduceat(self.model.scores[rows], np.cumsum(counts) - counts)
-            np.add.at(self.table[:, :-1], owner, sums / counts[:, None].astype(np.float32))
+            start, rows = self.model.start, np.array(rows, np.int64)
+            n = start[rows + 1] - start[rows]
+            # The places of all weights of these rows, one row after the other.
+            places = np.arange(n.sum()) + np.repeat(start[rows] - (np.cumsum(n) - n), n)
+            to = np.repeat(np.repeat(owner, counts) * self.table.shape[1], n) + self.model.lang[places]
+            np.add.at(self.table.reshape(-1), to, self.model.weight[places] / np.repeat(np.repeat(counts, counts), n).astype(np.float32))
 
     def score(self, text: str) -> np.ndarray:
         chunks = text.split()
