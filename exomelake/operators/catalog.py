@@ -154,6 +154,37 @@ def locate(samples: DataFrame, store_entries: DataFrame) -> DataFrame:
     ).drop("_root")
 
 
+def sample_index(individuals: DataFrame, store_entries: DataFrame) -> DataFrame:
+    """Registered samples and those with a folder in any store, with the folders where their files belong.
+
+    The call folder's name is the one that holds ``called_by_pipeline`` for most
+    listed files. Samples without a single primary root have no folders.
+    """
+    registered = registry_samples(individuals, validate=True).withColumn("registered", F.lit(True))
+    named = folder_entries(store_entries).where(F.col("name").rlike(SAMPLE_ID_PATTERN)).select(F.col("name").alias("sample_id"))
+    samples = registered.unionByName(named.distinct().withColumn("registered", F.lit(False)))
+    samples = samples.groupBy("sample_id").agg(F.max("registered").alias("registered"))
+    holder = F.regexp_extract("path", r"([^/]+)/called_by_pipeline/", 1).alias("calls")
+    calls = file_entries(store_entries).select(holder).where("calls != ''").groupBy("calls").count()
+    calls = calls.orderBy(F.desc("count"), "calls").limit(1).select("calls")
+    year = F.concat(F.lit("20"), F.substring("sample_id", 3, 2))
+    case_no = F.substring("sample_id", 5, 3)
+    # A null root makes the whole path null.
+    folder = F.concat("root", F.lit("/"), year, F.lit("/"), case_no, F.lit("/"), "sample_id", F.lit("/wes/"))
+    return locate(samples, store_entries).join(F.broadcast(calls), F.lit(True), "left").select(
+        "sample_id",
+        "registered",
+        year.alias("year"),
+        case_no.alias("case_no"),
+        F.substring("sample_id", 8, 2).alias("individual"),
+        "status",
+        "root",
+        F.concat(folder, F.lit("reads")).alias("reads_dir"),
+        F.concat(folder, F.lit("alignments/by_pipeline")).alias("alignments_dir"),
+        F.concat(folder, "calls", F.lit("/called_by_pipeline")).alias("calls_dir"),
+    )
+
+
 def locate_cases(individuals: DataFrame, store_entries: DataFrame) -> DataFrame:
     """Status and root of each registered case folder ``<root>/<year>/<case>``."""
     cases = (

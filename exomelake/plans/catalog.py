@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from exomelake.functions.columns import PANELS, parent_dir, store_root
 from exomelake.operators import catalog as cat
 from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort
-from exomelake.sources.writers import last_version, write_small_files
+from exomelake.sources.writers import copy_files, last_version, write_small_files
 
 
 
@@ -201,10 +203,29 @@ def output_route(spark: SparkSession, root: str) -> DataFrame:
     return cat.route_outputs(c.individuals, c.store_entries)
 
 
-def publish_realignment(spark: SparkSession, root: str) -> DataFrame:
-    """Publication status of each routed result file, checked by digest."""
+def publish_realignment(spark: SparkSession, root: str, source: str = "", target: str | None = None) -> DataFrame:
+    """Copy result files to their sample's folders in the primary store, and report each one's digest and status.
+
+    Listed paths are read below ``source`` and written below ``target``, by
+    default the job's store mirror. Files that the listing shows at their destination
+    aren't copied again.
+    """
+    c = Cohort(spark, root)
+    out = job_dir(spark, "publish_realignment", root)
+    status = cat.publish_status(cat.route_outputs(c.individuals, c.store_entries), c.store_entries)
+    files = status.withColumn("source", F.concat(F.lit(source), "path")).withColumn(
+        "target", F.concat(F.lit(f"{out}/store" if target is None else target), "dest_path")
+    )
+    # Stored, so that reading the report again copies nothing.
+    report = f"{out}/reports/{uuid.uuid4().hex}"
+    copy_files(files).drop("source", "target").write.parquet(report)
+    return spark.read.parquet(report)
+
+
+def sample_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each sample's year, case and individual, and its folders for reads, alignments and calls."""
     c = Cohort(spark, root)
-    return cat.publish_status(cat.route_outputs(c.individuals, c.store_entries), c.store_entries)
+    return cat.sample_index(c.individuals, c.store_entries)
 
 
 def select_samples_by_year(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:

@@ -141,6 +141,79 @@ def _write_rows(batches):
         yield pd.DataFrame(out, columns=["target", "bytes"])
 
 
+CHUNK_BYTES = 8 << 20
+
+
+def _read_into(path: str, out=None) -> str | None:
+    """MD5 of a file, whose bytes also go to ``out``; None if it can't be read."""
+    digest = hashlib.md5()
+    try:
+        fs, p = _opened(path)
+        stream = fs.open_input_stream(p, compression=None)
+    except OSError:
+        return None
+    with stream:
+        while True:
+            try:
+                chunk = stream.read(CHUNK_BYTES)
+            except OSError:
+                return None
+            if not chunk:
+                return digest.hexdigest()
+            digest.update(chunk)
+            if out:
+                out.write(chunk)
+
+
+def _copy(source: str, target: str, expected: str | None) -> tuple[str | None, str]:
+    """Digest and status of one file after copying it, unless something else is at ``target``."""
+    from pyarrow.fs import FileType
+
+    fs, place = _opened(target)
+    if fs.get_file_info(place).type != FileType.NotFound:
+        md5 = _read_into(source)
+        return (md5, "published" if md5 == _read_into(target) else "conflict") if md5 else (expected, "unreadable")
+    folder, name = place.rsplit("/", 1)
+    part = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    fs.create_dir(f"{folder}/md5sums", recursive=True)
+    with fs.open_output_stream(part, compression=None) as out:
+        md5 = _read_into(source, out)
+    written = _read_into(target.rsplit("/", 1)[0] + "/" + part.rsplit("/", 1)[1])
+    if md5 is None or md5 != written or (expected and md5 != expected):
+        fs.delete_file(part)
+        return (md5 or expected, "mismatch" if md5 else "unreadable")
+    fs.move(part, place)
+    with fs.open_output_stream(f"{folder}/md5sums/{name}.md5", compression=None) as out:
+        out.write(f"{md5}  {name}\n".encode())
+    return md5, "published"
+
+
+def _copy_rows(batches):
+    for pdf in batches:
+        done = [
+            _copy(r.source, r.target, r.md5) if r.status == "pending" else (r.md5, r.status)
+            for r in pdf.itertuples(index=False)
+        ]
+        yield pdf.assign(md5=[md5 for md5, _ in done], status=[status for _, status in done])
+
+
+def copy_files(files: DataFrame) -> DataFrame:
+    """Copy each ``pending`` row's ``source`` to its ``target`` on the executors, and set ``md5`` and ``status``.
+
+    Bytes stream through in chunks. A copy gets its name, and an
+    ``md5sums/<name>.md5`` beside it, only once its digest read back equals the source's and
+    the known ``md5``: then it is ``published``, else a ``mismatch``. What is already at the
+    target stays: the same bytes are ``published``, others a ``conflict``. A
+    source that can't be read is ``unreadable``. Files for one target are handled in turn.
+    """
+    from exomelake.session import ship_package
+
+    ship_package(files.sparkSession)
+    tasks = min(1000, max(1, files.where("status = 'pending'").count()))
+    dealt = files.repartition(tasks, F.coalesce("target", "source")).sortWithinPartitions("target", "source")
+    return dealt.mapInPandas(_copy_rows, files.schema)
+
+
 def write_small_files(df: DataFrame, target: str = "target", text: str = "text") -> DataFrame:
     """Write each row's ``text`` to the file named by ``target``, from the executors.
 

@@ -5,9 +5,11 @@ Sample IDs, paths, reads, digests and records here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+
 from exomelake.operators import catalog as cat
 from exomelake.operators import reads as rd
-from exomelake.plans.catalog import merge_catalog
+from exomelake.plans.catalog import merge_catalog, publish_realignment
 from tests.helpers import rows
 
 ENTRY_SCHEMA = (
@@ -197,3 +199,38 @@ def test_routes_need_one_primary_root(spark):
     data = [entry(a, "BO1600701", True), entry(a, "BO1600701"), entry(a, "BO1600702", True), entry(b, "BO1600702", True), entry(a, "BO1600702")]
     found = {r.sample_id: (r.action, r.dest_path) for r in cat.route_outputs(None, spark.createDataFrame(data, ENTRY_SCHEMA)).collect()}
     assert found == {"BO1600701": ("in_place", data[1][1]), "BO1600702": ("ambiguous", None)}
+
+
+def test_results_are_copied_and_verified(spark, tmp_path):
+    source, target, table = (str(tmp_path / name) for name in ("source", "target", "table"))
+    folder = "2016/007/BO1600701/wes/calls/called_by_pipeline"
+    names = [f"BO1600701.{i}_bwamem.hc.vcf" for i in range(4)]
+    for name in names[:3]:
+        file = tmp_path / f"source/data/wes_b/{folder}/{name}"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(name)
+    there = tmp_path / f"target/data/wes_a/{folder}/{names[1]}"
+    there.parent.mkdir(parents=True)
+    there.write_text("other")
+    wrong = [None, None, "0" * 32, None]
+    items = [("primary", f"/data/wes_b/{folder}/{name}", False, 9, md5) for name, md5 in zip(names, wrong, strict=True)]
+    _entries(spark, [("primary", "/data/wes_a/2016/007/BO1600701", True), *items]).write.parquet(f"{table}/store_entries.parquet")
+    spark.createDataFrame([], "id long, boid string").write.parquet(f"{table}/individuals.parquet")
+    found = {r.path.rsplit("/", 1)[1]: r for r in publish_realignment(spark, table, source, target).collect()}
+    assert [found[name].status for name in names] == ["published", "conflict", "mismatch", "unreadable"]
+    assert there.with_name(names[0]).read_text() == names[0] and there.read_text() == "other"
+    digest = hashlib.md5(names[0].encode()).hexdigest()
+    assert found[names[0]].md5 == digest and (there.parent / f"md5sums/{names[0]}.md5").read_text().startswith(digest)
+    assert sorted(p.name for p in there.parent.iterdir()) == [*names[:2], "md5sums"]
+
+
+def test_sample_index_names_each_samples_folders(spark):
+    home = "/data/wes_a/2016/007/BO1600701"
+    entries = _entries(spark, [("primary", home, True), ("archive", "/x/BO1600702", True), ("primary", f"{home}/wes/variants/called_by_pipeline/a.vcf", False)])
+    people = spark.createDataFrame([(1, " bo1600701 "), (2, "BO16"), (3, None)], "id long, boid string")
+    found = {r.sample_id: tuple(r)[1:] for r in cat.sample_index(people, entries).collect()}
+    wes = f"{home}/wes"
+    assert found == {
+        "BO1600701": (True, "2016", "007", "01", "found", "/data/wes_a", f"{wes}/reads", f"{wes}/alignments/by_pipeline", f"{wes}/variants/called_by_pipeline"),
+        "BO1600702": (False, "2016", "007", "02", "missing", None, None, None, None),
+    }
