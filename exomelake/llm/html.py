@@ -149,6 +149,16 @@ class Page:
         """Hashes of all subtrees with text that aren't ruled out anyway."""
         return {h for h, out in zip(self.hash, self.out, strict=True) if h and not out}
 
+    def settled(self) -> bool:
+        """Whether all text stands in one article's own paragraphs, so that no template can change it."""
+        holders = set()
+        for element, text in self.parts:
+            if not self.out[element] and not text.isspace():
+                while self.tag[element] in PROSE:
+                    element = self.parent[element]
+                holders.add(element)
+        return len(holders) == 1 and self.tag[holders.pop()] == "article"
+
     def _above(self, element: int) -> list[int]:
         """The element and all that it stands in."""
         found = []
@@ -195,7 +205,8 @@ class Page:
 
 
 def _subtrees(page: pa.Array, host: pa.Array, html: pa.Array) -> dict:
-    return {"page": page, "subtrees": [sorted(Page(body or "", site).repeated()) for site, body in zip(host.to_pylist(), html.to_pylist(), strict=True)]}
+    pages = [Page(body or "", site) for site, body in zip(host.to_pylist(), html.to_pylist(), strict=True)]
+    return {"page": page, "subtrees": [sorted(p.repeated()) for p in pages], "settled": [p.settled() for p in pages]}
 
 
 def _extract(page_id: pa.Array, url: pa.Array, host: pa.Array, html: pa.Array, templates: pa.Array) -> dict:
@@ -220,16 +231,17 @@ def site_templates(pages: DataFrame, least: int = 5) -> DataFrame:
 
     A subtree recurs if it stands on ``least`` different pages of the host or
     more, however many pages the host has. Copies of a page count once. Each page
-    gets only its own templates, so a site can have any number of them. A
+    gets only its own templates, so a site can have any number of them; pages
+    whose text no template can change count, but get none. A
     subtree's hash tells the host as well, so it is the only key to count and join by.
     """
     spark = pages.sparkSession
     stored = f"{work_dir(spark, 'site_subtrees')}/{uuid.uuid4().hex}"
-    found = map_columns(with_page(pages), ["page", "host", "html"], _subtrees, "page long, subtrees array<long>")
-    found.groupBy("page").agg(F.first("subtrees").alias("subtrees")).write.parquet(stored)
-    seen = spark.read.parquet(stored).select("page", F.explode("subtrees").alias("subtree"))
+    found = map_columns(with_page(pages), ["page", "host", "html"], _subtrees, "page long, subtrees array<long>, settled boolean")
+    found.groupBy("page").agg(F.first("subtrees").alias("subtrees"), F.first("settled").alias("settled")).write.parquet(stored)
+    seen = spark.read.parquet(stored).select("page", "settled", F.explode("subtrees").alias("subtree"))
     often = seen.groupBy("subtree").count().where(F.col("count") >= least).select("subtree")
-    return seen.join(often, "subtree").groupBy("page").agg(F.collect_list("subtree").alias("templates"))
+    return seen.where("not settled").join(often, "subtree").groupBy("page").agg(F.collect_list("subtree").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
