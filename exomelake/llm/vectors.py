@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 HITS = "query_id long, vec_id long, score {}"
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows that hold one finite number for each dimension.
+def finite(vectors: DataFrame, below: float = float("inf")) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the rows that hold one number between ``-below`` and ``below`` for each dimension.
 
-    The number of dimensions is the most frequent length; rows repeated with the
-    same id and vector count once.
+    The number of dimensions is the most frequent length.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select("vec_id", "embedding").where("vec_id is not null and size(embedding) > 0").where(finite)
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < below))
+    rows = vectors.select("vec_id", "embedding").where("size(embedding) > 0").where(whole)
     sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    return rows.where(F.size("embedding") == (sizes["size"] if sizes else 0)).dropDuplicates()
+    return rows.where(F.size("embedding") == (sizes["size"] if sizes else 0))
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """The finite vectors that have an id; rows repeated with the same id and vector count once."""
+    return finite(vectors.where("vec_id is not null")).dropDuplicates()
 
 
 def blocks(rows: DataFrame, columns: list[str], size: int) -> DataFrame:
