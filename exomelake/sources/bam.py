@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exomelake.functions.columns import sample_in_path
+from exomelake.sources.files import file_system
 
 # SAM specification codes: CIGAR operations by their 4-bit code, and the
 # 4-bit base codes of packed sequences.
@@ -111,15 +112,11 @@ def _decode_files(batches):
     import gzip
 
     import pandas as pd
-    import pyarrow.fs as pafs
 
     cols = [c.split()[0] for c in BAM_SCHEMA.split(", ")]
     for pdf in batches:
         for path, source, sample in zip(pdf["path"], pdf["source"], pdf["sample_id"]):
-            if "://" in path:
-                fs, p = pafs.FileSystem.from_uri(path)
-            else:
-                fs, p = pafs.LocalFileSystem(), path
+            fs, p = file_system(path)
             with gzip.GzipFile(fileobj=fs.open_input_stream(p, compression=None)) as fh:
                 rows = []
                 for row in decode_records(fh, source, sample):

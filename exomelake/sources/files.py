@@ -7,6 +7,8 @@ text files become ``(source, line_no, line)`` rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ LINES_SCHEMA = "source string, line_no long, line string"
 BATCH_LINES = 50_000
 
 
+def file_system(path: str):
+    """The Arrow file system of a path or URI, and the path within it."""
+    import pyarrow.fs as pafs
+
+    path = re.sub("^file:/+", "/", path)
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+
+
 def scan_store(spark: SparkSession, store: str, roots: list[str]) -> DataFrame:
     """List every file under ``roots`` without reading bodies.
 
@@ -76,12 +86,7 @@ def _open_text(path: str):
     import gzip
     import io
 
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        fs, p = pafs.FileSystem.from_uri(path)
-    else:
-        fs, p = pafs.LocalFileSystem(), path
+    fs, p = file_system(path)
     raw = fs.open_input_stream(p, compression=None)
     if path.endswith(".gz"):
         raw = gzip.GzipFile(fileobj=raw)
@@ -133,15 +138,11 @@ def _digest(batches):
     import hashlib
 
     import pandas as pd
-    import pyarrow.fs as pafs
 
     for pdf in batches:
         out = []
         for path in pdf["path"]:
-            if "://" in path:
-                fs, p = pafs.FileSystem.from_uri(path)
-            else:
-                fs, p = pafs.LocalFileSystem(), path
+            fs, p = file_system(path)
             h = hashlib.md5()
             size = 0
             with fs.open_input_stream(p, compression=None) as fh:

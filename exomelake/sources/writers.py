@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import hashlib
 import math
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exomelake.sources.files import file_system
+
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
     """Store ``df`` under ``path`` partitioned by ``keys``, replacing only those partitions.
@@ -41,6 +42,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), jvm
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate results that the caller wrote in this run."""
+    fs, jvm = _fs(spark, path)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+
+
 def last_version(spark: SparkSession, path: str) -> int:
     """The highest number among the complete tables in the numbered folders below ``path``; 0 without any."""
     fs, jvm = _fs(spark, path)
@@ -52,14 +59,6 @@ def last_version(spark: SparkSession, path: str) -> int:
 LINES_PER_PARTITION = 2_000_000
 
 
-def _opened(path: str):
-    """The Arrow file system of a path or URI, and the path within it."""
-    import pyarrow.fs as pafs
-
-    path = re.sub("^file:/+", "/", path)
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-
-
 def _join_parts(batches):
     """Put the part files of each folder, in order, into its target file."""
     import pandas as pd
@@ -68,9 +67,9 @@ def _join_parts(batches):
     for pdf in batches:
         out = []
         for target, folder in zip(pdf["target"], pdf["folder"]):
-            source, inside = _opened(folder)
+            source, inside = file_system(folder)
             parts = [f.path for f in source.get_file_info(pafs.FileSelector(inside)) if f.base_name.startswith("part-")]
-            fs, dest = _opened(target)
+            fs, dest = file_system(target)
             fs.create_dir(dest.rsplit("/", 1)[0], recursive=True)
             total, digest = 0, hashlib.md5()
             # compression=None: copy bytes as they are, never by file extension.
@@ -121,8 +120,7 @@ def write_text_files(
     writer.text(f"{base}/parts")
     folders = keys.select("target", F.concat(F.lit(f"{base}/parts/{key}="), F.col(key)).alias("folder"))
     folders.repartition(tasks, "folder").mapInPandas(_join_parts, "target string, bytes long, md5 string").write.parquet(f"{base}/files")
-    fs, jvm = _fs(spark, base)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{base}/parts"), True)
+    remove_folder(spark, f"{base}/parts")
     return spark.read.parquet(f"{base}/files")
 
 
@@ -132,7 +130,7 @@ def _write_rows(batches):
     for pdf in batches:
         out = []
         for target, text in zip(pdf["target"], pdf["text"]):
-            fs, path = _opened(target)
+            fs, path = file_system(target)
             fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
             data = text.encode("utf-8")
             with fs.open_output_stream(path, compression=None) as f:
@@ -148,7 +146,7 @@ def _read_into(path: str, out=None) -> str | None:
     """MD5 of a file, whose bytes also go to ``out``; None if it can't be read."""
     digest = hashlib.md5()
     try:
-        fs, p = _opened(path)
+        fs, p = file_system(path)
         stream = fs.open_input_stream(p, compression=None)
     except OSError:
         return None
@@ -169,7 +167,7 @@ def _copy(source: str, target: str, expected: str | None) -> tuple[str | None, s
     """Digest and status of one file after copying it, unless something else is at ``target``."""
     from pyarrow.fs import FileType
 
-    fs, place = _opened(target)
+    fs, place = file_system(target)
     if fs.get_file_info(place).type != FileType.NotFound:
         md5 = _read_into(source)
         return (md5, "published" if md5 == _read_into(target) else "conflict") if md5 else (expected, "unreadable")

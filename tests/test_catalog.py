@@ -226,11 +226,11 @@ def test_results_are_copied_and_verified(spark, tmp_path):
 
 def test_sample_index_names_each_samples_folders(spark):
     home = "/data/wes_a/2016/007/BO1600701"
-    entries = _entries(spark, [("primary", home, True), ("archive", "/x/BO1600702", True), ("primary", f"{home}/wes/variants/called_by_pipeline/a.vcf", False)])
+    entries = _entries(spark, [("primary", home, True), ("archive", "/x/BO1600702", True), ("primary", f"{home}/wes/calls/called_by_pipeline/a.vcf", False)])
     people = spark.createDataFrame([(1, " bo1600701 "), (2, "BO16"), (3, None)], "id long, boid string")
     found = {r.sample_id: tuple(r)[1:] for r in cat.sample_index(people, entries).collect()}
     wes = f"{home}/wes"
     assert found == {
-        "BO1600701": (True, "2016", "007", "01", "found", "/data/wes_a", f"{wes}/reads", f"{wes}/alignments/by_pipeline", f"{wes}/variants/called_by_pipeline"),
+        "BO1600701": (True, "2016", "007", "01", "found", "/data/wes_a", f"{wes}/reads", f"{wes}/alignments/by_pipeline", f"{wes}/calls/called_by_pipeline"),
         "BO1600702": (False, "2016", "007", "02", "missing", None, None, None, None),
     }
