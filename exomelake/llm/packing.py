@@ -27,8 +27,9 @@ def _encoder(spec: str):
     """``text -> uint32 ids`` for a byte-level BPE given as tokenizer JSON.
 
     tiktoken encodes several times faster and gives the same ids, as these
-    vocabularies number their tokens in merge order. Texts that hold a special
-    token's own spelling go to the tokenizers library, which recognises it.
+    vocabularies number their tokens in merge order. Two kinds of texts go to the
+    tokenizers library: those that hold a special token's own spelling, which it
+    recognises, and those with more white space in a row than tiktoken's pattern can match.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -47,9 +48,12 @@ def _encoder(spec: str):
     whole.no_padding()
 
     def encode(text: str) -> np.ndarray:
-        if any(t in text for t in special):
-            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
-        return fast.encode_to_numpy(text, disallowed_special=())
+        if not any(t in text for t in special):
+            try:
+                return fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:
+                pass
+        return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
@@ -71,7 +75,8 @@ def token_pieces(docs: DataFrame, spec, capacity: int = 2048, end_id: int = 0) -
     """Each document's ids, closed by ``end_id``, as pieces of at most ``capacity`` tokens.
 
     Only longer documents are cut; their first piece takes the remainder, so
-    that all others are full. A null or empty text is one piece of one token.
+    that all others are full. A null or empty text is one piece of one token;
+    a text may be of any length.
     """
     return map_columns(docs, ["doc_id", "text"], partial(_cut, spec=spec, capacity=capacity, end_id=end_id), PIECES)
 

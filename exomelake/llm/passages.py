@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.llm.repeats import REPEATED, SPANS, RepeatSearch, asked, symbols
+from exomelake.llm.repeats import REPEATED, SPANS, RepeatSearch, asked, deal_spans, symbols
 from exomelake.llm.sequences import SpanHashes, dealt, flat
 from exomelake.sources.tables import read_table
 
-EDGES = "bucket long, edge array<long>, doc array<long>, start array<int>"
+EDGES = "bucket long, edge array<long>, doc array<long>, copy array<long>, start array<int>"
 
 
 def remove_passages(docs: DataFrame, window: int = 50, gram: int = 10) -> DataFrame:
@@ -23,34 +23,34 @@ def remove_passages(docs: DataFrame, window: int = 50, gram: int = 10) -> DataFr
     and are compared as such; where paths branch, their coordinates are joined
     with the texts, and the single edges decide. Instead of ``text``, the result has
     ``kept`` (the words left, joined by one space, as UTF-8), ``n_symbols``,
-    ``n_removed`` and ``n_runs``. Null and empty texts have no words. Rows that
-    repeat an id are one document, and should have the same text.
+    ``n_removed`` and ``n_runs``. Null and empty texts have no words. Rows with the
+    same id never repeat each other; rows without one come after all others.
     """
     search = RepeatSearch(docs, True, window, gram)
     spans, parts = search.spans(), search.parts
 
     def edges(texts: pa.Table, found: pa.Table) -> pa.Table:
-        out = [(np.empty(0, np.int64),) * 3]
-        for doc, text, start, stop, node in asked(texts, found):
+        out = [(np.empty(0, np.int64),) * 4]
+        for doc, copy, text, start, stop, node in asked(texts, found):
             open_ = node != REPEATED
             if not open_.any():
                 continue
             count = (stop - start)[open_] - window + 1
             at = np.repeat(start[open_] - np.cumsum(count) + count, count) + np.arange(count.sum())
             edge = SpanHashes(symbols([text], True)[0])(at, at + window)
-            out.append(((edge >> np.uint64(1)).astype(np.int64), np.full(len(at), doc), at))
-        edge, doc, at = map(np.concatenate, zip(*out, strict=True))
-        columns = {"edge": edge, "doc": doc, "start": at.astype(np.int32)}
+            out.append(((edge >> np.uint64(1)).astype(np.int64), np.full(len(at), doc), np.full(len(at), copy), at))
+        edge, doc, copy, at = map(np.concatenate, zip(*out, strict=True))
+        columns = {"edge": edge, "doc": doc, "copy": copy, "start": at.astype(np.int32)}
         return pa.Table.from_batches([dealt("bucket", edge % parts, columns)])
 
     def first_seen(table: pa.Table) -> pa.Table:
-        edge, doc, start = (flat(table, c) for c in ("edge", "doc", "start"))
+        edge, doc, copy, start = (flat(table, c) for c in ("edge", "doc", "copy", "start"))
         order = np.argsort(edge, kind="stable")
         begins = np.flatnonzero(np.diff(edge[order], prepend=-1))
         first = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(begins, append=len(order)))
         gone = order[doc[order] > first]
-        made = {"doc": doc[gone], "start": start[gone], "stop": start[gone] + window, "node": np.full(len(gone), REPEATED)}
-        return pa.Table.from_batches([dealt("part", made["doc"] % parts, made)])
+        made = {"doc": doc[gone], "copy": copy[gone], "start": start[gone], "stop": start[gone] + window}
+        return deal_spans(made | {"node": np.full(len(gone), REPEATED)}, parts)
 
     single = search.read(spans, edges, EDGES).groupBy("bucket").applyInArrow(first_seen, SPANS)
     return search.cut(spans.union(single))

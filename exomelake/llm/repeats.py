@@ -24,10 +24,12 @@ from exomelake.llm.sequences import SpanHashes, byte_codes, dealt, flat, slices,
 from exomelake.session import ship_package, work_dir
 
 PATHS = (
-    "bucket long, node array<long>, path array<long>, doc array<long>, start array<int>, size array<int>, "
-    "gone_doc array<long>, gone_start array<int>, gone_stop array<int>"
+    "bucket long, node array<long>, path array<long>, doc array<long>, copy array<long>, start array<int>, size array<int>, "
+    "gone_doc array<long>, gone_copy array<long>, gone_start array<int>, gone_stop array<int>"
 )
-SPANS = "part long, doc array<long>, start array<int>, stop array<int>, node array<long>"
+SPANS = "part long, doc array<long>, copy array<long>, start array<int>, stop array<int>, node array<long>"
+#: Columns that a result has instead of the text; columns of the same names go.
+MADE = ("kept", "n_symbols", "n_removed", "n_runs")
 #: Windows in a path at most, and paths that a task sums up before it sends them.
 LONGEST, HELD = 64, 1 << 20
 #: Stands for the node of a span that needs no further look.
@@ -80,15 +82,15 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
     held: list[tuple[np.ndarray, ...]] = []
 
     def send() -> pa.RecordBatch:
-        node, path, doc, start, size = map(np.concatenate, zip(*held, strict=True))
+        node, path, doc, copy, start, size = map(np.concatenate, zip(*held, strict=True))
         held.clear()
         order = np.argsort(path, kind="stable")
         begins = np.flatnonzero(np.diff(path[order], prepend=-1))
         first = np.empty_like(doc)
         first[order] = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(begins, append=len(order)))
         kept = doc == first
-        gone = {"gone_doc": doc[~kept], "gone_start": start[~kept], "gone_stop": (start + size + window - 1)[~kept]}
-        sent = {"node": node[kept], "path": path[kept], "doc": doc[kept], "start": start[kept], "size": size[kept]}
+        gone = {"gone_doc": doc[~kept], "gone_copy": copy[~kept], "gone_start": start[~kept], "gone_stop": (start + size + window - 1)[~kept]}
+        sent = {"node": node[kept], "path": path[kept], "doc": doc[kept], "copy": copy[kept], "start": start[kept], "size": size[kept]}
         one = dealt("bucket", sent["node"] % parts, sent)
         share = one.num_rows * np.arange(len(gone["gone_doc"])) // max(1, len(gone["gone_doc"]))
         ends = np.searchsorted(share, np.arange(one.num_rows + 1)).astype(np.int32)
@@ -96,12 +98,13 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
         return pa.RecordBatch.from_arrays([*one.columns, *more], [*one.schema.names, *gone])
 
     for batch in batches:
-        docs, texts = batch["doc"].to_numpy(), batch["text"].to_pylist()
+        docs, copies, texts = batch["doc"].to_numpy(), batch["copy"].to_numpy(), batch["text"].to_pylist()
         for first, some in slices(texts):
             codes, owner = symbols(some, words)
             node, path, start, size = paths(codes, owner, window, gram)
             own = owner[start] if len(start) else start
-            held.append((node, path, docs[first + own], (start - np.searchsorted(owner, own)).astype(np.int32), size.astype(np.int32)))
+            offset = (start - np.searchsorted(owner, own)).astype(np.int32)
+            held.append((node, path, docs[first + own], copies[first + own], offset, size.astype(np.int32)))
             if sum(len(h[0]) for h in held) >= HELD:
                 yield send()
     if any(len(h[0]) for h in held):
@@ -110,9 +113,9 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
 
 def meet(table: pa.Table, window: int, parts: int) -> pa.Table:
     """Spans that are repeated, and spans whose windows must be compared, of all paths at some nodes."""
-    node, path, doc, start, size = (flat(table, c) for c in ("node", "path", "doc", "start", "size"))
+    node, path, doc, copy, start, size = (flat(table, c) for c in ("node", "path", "doc", "copy", "start", "size"))
     order = np.lexsort((path, node))
-    node, path, doc, start, size = (c[order] for c in (node, path, doc, start, size))
+    node, path, doc, copy, start, size = (c[order] for c in (node, path, doc, copy, start, size))
     new_node = np.diff(node, prepend=-1) != 0
     new_path = new_node | (np.diff(path, prepend=-1) != 0)
     nodes, all_paths = np.flatnonzero(new_node), np.flatnonzero(new_path)
@@ -124,24 +127,31 @@ def meet(table: pa.Table, window: int, parts: int) -> pa.Table:
     stop = start + size + window - 1
     made = {
         "doc": np.append(doc[taken], flat(table, "gone_doc")),
+        "copy": np.append(copy[taken], flat(table, "gone_copy")),
         "start": np.append(start[taken], flat(table, "gone_start")),
         "stop": np.append(stop[taken], flat(table, "gone_stop")),
     }
     made["node"] = np.full(len(made["doc"]), REPEATED)
     made["node"][: taken.sum()] = np.where(gone, REPEATED, node)[taken]
-    return pa.Table.from_batches([dealt("part", made["doc"] % parts, made)])
+    return deal_spans(made, parts)
 
 
-def asked(texts: pa.Table, spans: pa.Table) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
-    """(document, text, starts, stops, nodes) for each document that has spans."""
-    doc, start, stop, node = (flat(spans, c) for c in ("doc", "start", "stop", "node"))
+def deal_spans(spans: dict[str, np.ndarray], parts: int) -> pa.Table:
+    """Spans, dealt to the parts in which their texts are."""
+    return pa.Table.from_batches([dealt("part", (spans["doc"] ^ spans["copy"]) % parts, spans)])
+
+
+def asked(texts: pa.Table, spans: pa.Table) -> Iterator[tuple[int, int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """(document, copy, text, starts, stops, nodes) for each row of ``texts``; the text is empty where nothing is asked."""
+    doc, copy, start, stop, node = (flat(spans, c) for c in ("doc", "copy", "start", "stop", "node"))
     order = np.argsort(doc, kind="stable")
-    doc, start, stop, node = doc[order], start[order], stop[order], node[order]
-    ids = texts["doc"].to_numpy()
+    doc, copy, start, stop, node = doc[order], copy[order], start[order], stop[order], node[order]
+    ids, copies = texts["doc"].to_numpy(), texts["copy"].to_numpy()
     lo, hi = np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right")
     column = texts["text"]
     for i, (a, b) in enumerate(zip(lo.tolist(), hi.tolist(), strict=True)):
-        yield int(ids[i]), column[i].as_py() if b > a else b"", start[a:b], stop[a:b], node[a:b]
+        own = np.flatnonzero(copy[a:b] == copies[i]) + a
+        yield int(ids[i]), int(copies[i]), column[i].as_py() if len(own) else b"", start[own], stop[own], node[own]
 
 
 class RepeatSearch:
@@ -150,13 +160,17 @@ class RepeatSearch:
     def __init__(self, docs: DataFrame, words: bool, window: int, gram: int):
         ship_package(docs.sparkSession)
         self.words, self.window, self.gram = words, window, gram
-        size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+        size, rows, ids = docs.select(F.sum(F.octet_length("text")), F.count("*"), F.count_distinct("doc_id")).first()
+        size = size or 0
         # Odd and without small factors, so that regular ids spread evenly.
         self.parts = next(n for n in range(max(61, size // GROUP_BYTES), 1 << 40) if all(n % f for f in (2, 3, 5, 7, 11, 13)))
         doc, text = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)), F.coalesce(F.col("text"), F.lit("")).cast("binary")
-        # Rows without an id come after all others, and so never repeat each other.
-        self.rest = [c for c in docs.columns if c != "text"]
-        self.docs = docs.select(doc.alias("doc"), text.alias("text"), F.struct(*self.rest).alias("row"), F.pmod(doc, F.lit(self.parts)).alias("part"))
+        # Rows without an id come after all others, and so never repeat each other. Where rows share an
+        # id, their texts tell them apart; else nothing needs to, and the same number everywhere takes no room.
+        copy = F.lit(0).cast("long") if ids == rows else F.xxhash64("text")
+        rest = [c for c in docs.columns if c not in ("text", *MADE)]
+        part = F.pmod(doc.bitwiseXOR(copy), F.lit(self.parts))
+        self.docs = docs.select(doc.alias("doc"), copy.alias("copy"), text.alias("text"), F.struct(*rest).alias("row"), part.alias("part"))
 
     def spans(self) -> DataFrame:
         """What the nodes show: stored, since both of the next steps read it."""
@@ -168,12 +182,12 @@ class RepeatSearch:
         def at_nodes(table: pa.Table) -> pa.Table:
             return meet(table, window, parts)
 
-        found = self.docs.select("doc", "text").mapInArrow(find, PATHS).groupBy("bucket").applyInArrow(at_nodes, SPANS)
+        found = self.docs.select("doc", "copy", "text").mapInArrow(find, PATHS).groupBy("bucket").applyInArrow(at_nodes, SPANS)
         stored = f"{work_dir(self.docs.sparkSession, 'repeats')}/{uuid.uuid4().hex}"
         found.write.parquet(stored)
         return self.docs.sparkSession.read.parquet(stored)
 
-    def read(self, spans: DataFrame, function, schema: str, columns: tuple[str, ...] = ("doc", "text")) -> DataFrame:
+    def read(self, spans: DataFrame, function, schema: str, columns: tuple[str, ...] = ("doc", "copy", "text")) -> DataFrame:
         """``function(texts, spans)`` for each part: source coordinates meet the texts they point into."""
         return self.docs.select(*columns, "part").groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(function, schema)
 
@@ -185,7 +199,7 @@ class RepeatSearch:
 
         def keep(texts: pa.Table, found: pa.Table) -> pa.Table:
             rows = []
-            for i, (_, _, start, stop, node) in enumerate(asked(texts, found)):
+            for i, (*_, start, stop, node) in enumerate(asked(texts, found)):
                 start, stop = start[node == REPEATED], stop[node == REPEATED]
                 text = texts["text"][i].as_py()
                 at = np.stack(word_spans(np.frombuffer(text, np.uint8)), 1) if words else None
@@ -202,6 +216,6 @@ class RepeatSearch:
                 rows.append((kept, size, int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
             made = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [[]] * 4, kinds, strict=True)]
-            return pa.Table.from_arrays([texts["row"], *made], ["row", "kept", "n_symbols", "n_removed", "n_runs"])
+            return pa.Table.from_arrays([texts["row"], *made], ["row", *MADE])
 
-        return self.read(spans, keep, schema, ("doc", "text", "row")).select("row.*", "kept", "n_symbols", "n_removed", "n_runs")
+        return self.read(spans, keep, schema, ("doc", "copy", "text", "row")).select("row.*", *MADE)

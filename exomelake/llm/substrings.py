@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.llm.repeats import REPEATED, SPANS, RepeatSearch, asked
+from exomelake.llm.repeats import REPEATED, SPANS, RepeatSearch, asked, deal_spans
 from exomelake.llm.sequences import dealt, flat
 from exomelake.sources.tables import read_table
 
-STRETCHES = "bucket long, doc array<long>, start array<int>, size array<int>, text binary"
+STRETCHES = "bucket long, doc array<long>, copy array<long>, start array<int>, size array<int>, text binary"
 
 
 def repeated_windows(text: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,27 +58,27 @@ def remove_substrings(docs: DataFrame, window: int = 50, gram: int = 16) -> Data
     brought together by a gram of it, each from its first document only, and are
     searched there. Instead of ``text``, the result has ``kept`` (bytes, which
     may end within a character), ``n_symbols``, ``n_removed`` and ``n_runs``. A
-    null text counts as empty. Rows that repeat an id are one document, and
-    should have the same text.
+    null text counts as empty. Rows with the same id never repeat each other;
+    rows without one come after all others.
     """
     search = RepeatSearch(docs, False, window, gram)
     spans, parts = search.spans(), search.parts
 
     def stretches(texts: pa.Table, found: pa.Table) -> pa.Table:
-        out, held = [(np.empty(0, np.int64),) * 4], []
-        for doc, text, start, stop, node in asked(texts, found):
+        out, held = [(np.empty(0, np.int64),) * 5], []
+        for doc, copy, text, start, stop, node in asked(texts, found):
             open_ = np.flatnonzero(node != REPEATED)
             if len(open_):
-                out.append((node[open_] % parts, np.full(len(open_), doc), start[open_], (stop - start)[open_]))
+                out.append((node[open_] % parts, np.full(len(open_), doc), np.full(len(open_), copy), start[open_], (stop - start)[open_]))
                 held += [text[a:b] for a, b in zip(start[open_].tolist(), stop[open_].tolist(), strict=True)]
-        bucket, doc, start, size = map(np.concatenate, zip(*out, strict=True))
-        made = dealt("bucket", bucket, {"doc": doc, "start": start.astype(np.int32), "size": size.astype(np.int32)})
+        bucket, doc, copy, start, size = map(np.concatenate, zip(*out, strict=True))
+        made = dealt("bucket", bucket, {"doc": doc, "copy": copy, "start": start.astype(np.int32), "size": size.astype(np.int32)})
         order, ends = np.argsort(bucket, kind="stable").tolist(), np.cumsum([len(x) for x in made["doc"]]).tolist()
         joined = [b"".join([held[i] for i in order[a:b]]) for a, b in zip([0, *ends], ends, strict=False)]
         return pa.Table.from_batches([pa.RecordBatch.from_arrays([*made.columns, pa.array(joined, pa.binary())], [*made.schema.names, "text"])])
 
     def search_stretches(table: pa.Table) -> pa.Table:
-        doc, start, size = (flat(table, c) for c in ("doc", "start", "size"))
+        doc, copy, start, size = (flat(table, c) for c in ("doc", "copy", "start", "size"))
         at, interval = repeated_windows(np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8), size, window)
         ends = np.cumsum(size)
         stretch = np.searchsorted(ends, at, side="right")
@@ -91,9 +91,9 @@ def remove_substrings(docs: DataFrame, window: int = 50, gram: int = 16) -> Data
         new = (np.diff(at, prepend=-2) != 1) | (np.diff(stretch, prepend=-1) != 0)
         last = np.append(new[1:], True)[: len(at)]
         offset = start[stretch] + at - (ends - size)[stretch]
-        made = {"doc": doc[stretch[new]], "start": offset[new].astype(np.int32), "stop": (offset[last] + window).astype(np.int32)}
-        made["node"] = np.full(len(made["doc"]), REPEATED)
-        return pa.Table.from_batches([dealt("part", made["doc"] % parts, made)])
+        own = stretch[new]
+        made = {"doc": doc[own], "copy": copy[own], "start": offset[new].astype(np.int32), "stop": (offset[last] + window).astype(np.int32)}
+        return deal_spans(made | {"node": np.full(len(own), REPEATED)}, parts)
 
     return search.cut(spans.union(search.read(spans, stretches, STRETCHES).groupBy("bucket").applyInArrow(search_stretches, SPANS)))
 

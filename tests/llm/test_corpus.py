@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from exomelake.llm import ann, bpe, html, language, licenses, ngram_join, packing, passages, substrings, topk, vectors
 from exomelake.llm.common import tokenizer_spec
@@ -32,12 +33,13 @@ def texts():
     return [*made, None, "", " \n\t", "one", made[0], made[0], "z" * 40_000]
 
 
-def without_repeats(sequences, window=50):
+def without_repeats(sequences, ids=None, window=50):
+    ids = ids or range(len(sequences))
     first = {}
-    for doc, s in enumerate(sequences):
+    for doc, s in zip(ids, sequences, strict=True):
         for i in range(len(s) - window + 1):
-            first.setdefault(s[i : i + window], doc)
-    for doc, s in enumerate(sequences):
+            first[s[i : i + window]] = min(doc, first.get(s[i : i + window], doc))
+    for doc, s in zip(ids, sequences, strict=True):
         gone = np.zeros(len(s), bool)
         for i in range(len(s) - window + 1):
             if first[s[i : i + window]] < doc:
@@ -59,6 +61,21 @@ def test_substrings_match_brute_force(spark, texts):
         assert found[doc].doc == "x"
 
 
+@pytest.mark.parametrize(("remove", "split"), [(passages.remove_passages, str.split), (substrings.remove_substrings, str.encode)])
+def test_rows_that_share_an_id_or_have_none_keep_their_own_text(spark, remove, split):
+    rng = random.Random(8)
+    story = [" ".join(rng.choices("abcdefgh", k=60)) for _ in range(6)]
+    rows = [(5, story[0]), (5, story[1]), (None, story[2]), (None, story[3]), (None, f"{story[2]} {story[0]}"), (2, story[4]), (7, f"{story[1]} {story[5]}"), (5, story[4]), (5, story[0])]
+    # Columns with the names of the result's own ones give way to them.
+    table = spark.createDataFrame([(d, t, i, "x") for i, (d, t) in enumerate(rows)], "doc_id long, text string, row int, kept string")
+    found = {r.row: r for r in remove(table).collect()}
+    expected = without_repeats([tuple(split(t)) for _, t in rows], [10**9 if d is None else d for d, _ in rows])
+    assert len(found) == len(rows)
+    for i, (size, gone, kept) in enumerate(expected):
+        text = bytes(kept) if split is str.encode else " ".join(kept).encode()
+        assert (found[i].n_symbols, found[i].n_removed, bytes(found[i].kept)) == (size, gone, text)
+
+
 def test_similar_groups_match_brute_force(spark):
     rng, texts = random.Random(5), []
     for i in range(150):
@@ -89,8 +106,6 @@ def test_similar_groups_match_brute_force(spark):
 
 
 def test_encoding_equals_the_tokenizers_library(spark, texts):
-    from tokenizers import Tokenizer
-
     spec = tokenizer_spec(spark, "word_bpe_49k.json")
     known = Tokenizer.from_str(spec.value)
     odd = [*texts, "Σας ΣΑΣ İé\x1c a　b", "x<|endoftext|>y", "don't 12,5", "supercalifragilistic" * 60]
@@ -115,11 +130,12 @@ def test_long_words_stream_and_decode_to_the_same_text():
 
 def test_packing_is_whole_and_tight(spark, texts):
     spec = tokenizer_spec(spark, "byte_bpe_50k.json")
-    long = [*texts, " ".join(map(str, range(3000)))]
+    long = [*texts, " ".join(map(str, range(3000))), " " * 1_000_000, "a\n" + "\n" * 1_000_000, "x<|endoftext|>y"]
     rows = packing.pack_pieces(packing.token_pieces(frame(spark, long), spec)).collect()
-    encode, places = packing._encoder(spec.value), defaultdict(list)
+    known, places = Tokenizer.from_str(spec.value), defaultdict(list)
+    tokens = [np.array([*known.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in long]
     for r in rows:
-        ids = np.append(encode(long[r.doc_id] or ""), np.uint32(0)).astype("<u4")
+        ids = tokens[r.doc_id]
         assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
         places[r.sequence_id].append((r.offset, r.length))
     for place in places.values():
