@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -13,6 +14,24 @@ from pyspark.sql.types import StructType
 
 from exomelake.session import ship_package
 
+_KEPT: dict = {}
+
+
+def keep_one(key: tuple, make: Callable[[], object]):
+    """``make()``, which this Python worker keeps until something else is asked for.
+
+    Workers serve one stage after the other. Without this, models, vocabularies and
+    tables of all stages would add up in their memory.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def tokenizer_spec(spark: SparkSession, name: str, folder: str | None = None):
     """The text of a tokenizer's JSON file, as a broadcast: a vocabulary has a fixed size.
 

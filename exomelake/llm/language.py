@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import re
+import uuid
 from array import array
 from collections.abc import Iterable
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.llm.common import map_columns
+from exomelake.llm.common import keep_one, map_columns
 from exomelake.sources.tables import read_table
 
 PREDICTED = "doc_id long, lang_pred string, score double"
@@ -77,24 +76,20 @@ class LanguageModel:
         return []
 
 
-def fit_language_model(labelled: DataFrame, documents: int = 1_000, words: int = 15_000) -> LanguageModel:
-    """Learns from ``text`` and ``lang`` of about ``documents`` rows of each language, and its ``words`` most frequent words.
+def fit_language_model(labelled: DataFrame, documents: int = 300) -> LanguageModel:
+    """Learns all words in ``text`` of about ``documents`` rows of each ``lang``.
 
     A language with fewer rows is learned from all of them, however large the
-    corpus. Both bounds keep the time to fit the same for any corpus of the same
+    corpus. The bound keeps the model's size the same for any corpus of the same
     languages; which rows are taken follows from a hash of id and text.
     """
     rows = labelled.where("lang is not null and text is not null")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    taken = rows.join(F.broadcast(sizes), "lang").where(place * F.col("rows") < documents)
+    taken = rows.join(sizes, "lang").where(place * F.col("rows") < documents)
     seen = taken.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = seen.where(F.length("word") <= 40).groupBy("lang", "word").count().toArrow()
-    ordered = counts.sort_by([("lang", "ascending"), ("count", "descending"), ("word", "ascending")])
-    top = []
-    for _, group in groupby(zip(*(c.to_pylist() for c in ordered.columns), strict=True), key=itemgetter(0)):
-        top += islice(group, words)
-    return LanguageModel(top)
+    counts = seen.groupBy("lang", "word").count().toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
+    return LanguageModel(list(zip(*(c.to_pylist() for c in counts.columns), strict=True)))
 
 
 class _Scorer:
@@ -141,14 +136,8 @@ class _Scorer:
         return total
 
 
-_SCORERS: dict[int, _Scorer] = {}
-
-
-def _predict(doc_id: pa.Array, text: pa.Array, model, key: int) -> dict:
-    scorer = _SCORERS.get(key)
-    if scorer is None:
-        _SCORERS.clear()
-        scorer = _SCORERS[key] = _Scorer(model.value)
+def _predict(doc_id: pa.Array, text: pa.Array, model, key: str) -> dict:
+    scorer = keep_one(("language", key), lambda: _Scorer(model.value))
     names, langs, scores = scorer.model.languages, [], []
     for body in text.to_pylist():
         total = scorer.score(body or "")
@@ -172,7 +161,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: bool = False)
     language whose name sorts first.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    return map_columns(docs, ["doc_id", "text"], partial(_predict, model=sent, key=id(sent)), PREDICTED, keep)
+    return map_columns(docs, ["doc_id", "text"], partial(_predict, model=sent, key=uuid.uuid4().hex), PREDICTED, keep)
 
 
 def held_out(doc_id: Column) -> Column:

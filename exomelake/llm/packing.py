@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import zlib
 from bisect import bisect_left, insort
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.llm.common import map_columns, tokenizer_spec
+from exomelake.llm.common import keep_one, map_columns, tokenizer_spec
 from exomelake.session import work_dir
 from exomelake.sources.tables import read_table
 
@@ -22,7 +22,6 @@ PACKED = f"{PIECES}, sequence_id long, offset long"
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
 def _encoder(spec: str):
     """``text -> uint32 ids`` for a byte-level BPE given as tokenizer JSON.
 
@@ -59,7 +58,7 @@ def _encoder(spec: str):
 
 
 def _cut(doc_id: pa.Array, text: pa.Array, spec, capacity: int, end_id: int) -> dict:
-    encode = _encoder(spec.value)
+    encode = keep_one(("encoder", spec.value), lambda: _encoder(spec.value))
     rows: list[tuple] = []
     for doc, body in zip(doc_id.to_pylist(), text.to_pylist(), strict=True):
         ids = np.append(encode(body or ""), np.uint32(end_id)).astype("<u4", copy=False)

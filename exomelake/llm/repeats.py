@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from exomelake.llm.sequences import SpanHashes, byte_codes, dealt, flat, slices, word_spans
 from exomelake.session import ship_package, work_dir
@@ -187,15 +188,14 @@ class RepeatSearch:
         found.write.parquet(stored)
         return self.docs.sparkSession.read.parquet(stored)
 
-    def read(self, spans: DataFrame, function, schema: str, columns: tuple[str, ...] = ("doc", "copy", "text")) -> DataFrame:
+    def read(self, spans: DataFrame, function, schema: str | StructType, columns: tuple[str, ...] = ("doc", "copy", "text")) -> DataFrame:
         """``function(texts, spans)`` for each part: source coordinates meet the texts they point into."""
         return self.docs.select(*columns, "part").groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(function, schema)
 
     def cut(self, spans: DataFrame) -> DataFrame:
         """All rows, with ``kept``: the text's bytes or words outside ``spans``, and counts of symbols and removed runs."""
         words = self.words
-        fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in self.docs.schema["row"].dataType)
-        schema = f"row struct<{fields}>, kept binary, n_symbols long, n_removed long, n_runs long"
+        schema = StructType([self.docs.schema["row"], *StructType.fromDDL("kept binary, n_symbols long, n_removed long, n_runs long")])
 
         def keep(texts: pa.Table, found: pa.Table) -> pa.Table:
             rows = []

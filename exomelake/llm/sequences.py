@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 
+from exomelake.llm.common import keep_one
+
 STEP = 0x9E3779B97F4A7C15
 #: Bytes of text hashed at once; only a longer text takes more memory.
 SLICE = 1 << 19
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
     powers = np.ones((2, size), np.uint64)
@@ -35,7 +36,8 @@ class SpanHashes:
     """Hashes of any span of an array of codes, each from two sums."""
 
     def __init__(self, codes: np.ndarray):
-        up, self.down = _powers(max(2 * SLICE, 1 << len(codes).bit_length()))
+        # Tables for longer texts aren't kept: they cost no more than the hashes.
+        up, self.down = _powers(len(codes) + 1) if len(codes) >= 2 * SLICE else keep_one(("powers",), partial(_powers, 2 * SLICE))
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * up[: len(codes)], out=self.sums[1:])
 

@@ -165,7 +165,7 @@ def test_rare_languages_are_learned_from_all_their_rows(spark):
     common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
     rows = [(i, " ".join(rng.choices(common, k=20)), "en") for i in range(2000)] + [(5000 + i, "вода дом и на", "ru") for i in range(2)]
     schema = "doc_id long, text string, lang string"
-    model = language.fit_language_model(spark.createDataFrame(rows, schema), documents=40, words=50)
+    model = language.fit_language_model(spark.createDataFrame(rows, schema), documents=40)
     tested = spark.createDataFrame([(1, "дом на вода", None), (2, " ".join(common), None)], schema)
     found = {r.doc_id: r for r in language.predict_language(tested, model).collect()}
     assert (found[1].lang_pred, found[2].lang_pred) == ("ru", "en") and found[1].score > 0.9
