@@ -20,28 +20,43 @@ from exomelake.llm.substrings import remove_substrings
 from exomelake.session import work_dir
 
 
+def with_others(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all columns but the text in one, so that none can clash with what a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def as_before(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, from rows made by ``with_others``."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus' languages; those without a letter or a clear language go."""
     model = fit_language_model(docs.where(~held_out(F.col("doc_id"))))
-    marked = predict_language(docs, model, keep=True)
-    return marked.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    marked = predict_language(with_others(docs), model, keep=True)
+    return as_before(marked.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and one row for each id."""
+    """The document with the smallest id of each group of near copies, and one row for each id: the first in text order.
+
+    Rows without an id can't be told apart as documents and stay.
+    """
     copies = similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
     kept = docs.join(copies, "doc_id", "left_anti")
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    row = F.struct(*docs.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the strings of 50 bytes that an earlier document has; documents with nothing left go."""
-    cut = remove_substrings(docs).where("n_removed < n_symbols or n_symbols = 0")
+    cut = remove_substrings(with_others(docs)).where("n_removed < n_symbols or n_symbols = 0")
     # A cut can split a character; what is left of it goes.
     text = F.translate(F.expr("make_valid_utf8(cast(kept as string))"), "�", "")
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = as_before(cut.withColumn("text", text), docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
