@@ -105,6 +105,14 @@ def flag_depth(records: DataFrame) -> DataFrame:
     )
 
 
+def depth_key_shares(records: DataFrame, files: DataFrame) -> DataFrame:
+    """(source, records, pct_ad, pct_ao, pct_dp) for each of ``files``: how many of its records carry each depth key."""
+    usable = (F.col("format") != "") & (F.col("sample_value") != "")
+    carried = [F.count(F.when(usable & has_key("format", (k,)), 1)).alias(k) for k in ("AD", "AO", "DP")]
+    out = files.join(records.groupBy("source").agg(F.count(F.lit(1)).alias("records"), *carried), "source", "left")
+    return out.select("source", F.coalesce("records", F.lit(0)).alias("records"), *[(100 * F.col(k) / F.col("records")).alias(f"pct_{k.lower()}") for k in ("AD", "AO", "DP")])
+
+
 def depth_donors(caller_recs: DataFrame) -> DataFrame:
     """First donor record per (folder, chrom, pos) carrying an AD key.
 
@@ -279,14 +287,18 @@ def allele_copies(alleles_with_gt: DataFrame) -> DataFrame:
     )
 
 
+def copies_by_sample(alleles: DataFrame) -> DataFrame:
+    """Each sample's largest number of copies of each normalised allele that it names; it can be 0."""
+    return alleles.groupBy("chrom", "pos", "ref", "alt", "sample_id").agg(F.max("copies").alias("copies"))
+
+
 def cohort_frequencies(alleles: DataFrame, cohort_samples: DataFrame) -> DataFrame:
     """Allele count, carriers and frequency per normalised allele across samples.
 
     Each sample counts once per allele with its largest copy number; samples
     without the allele count as reference through ``an = 2 * cohort size``.
     """
-    per_sample = alleles.groupBy("chrom", "pos", "ref", "alt", "sample_id").agg(F.max("copies").alias("copies"))
-    agg = per_sample.groupBy("chrom", "pos", "ref", "alt").agg(
+    agg = copies_by_sample(alleles).groupBy("chrom", "pos", "ref", "alt").agg(
         F.sum("copies").cast("bigint").alias("ac"),
         F.count(F.when(F.col("copies") > 0, 1)).cast("bigint").alias("carriers"),
     )

@@ -138,27 +138,65 @@ def runs_over_intervals(runs: DataFrame, intervals: DataFrame, keys: list[str])
     )
 
 
-def region_sums(runs: DataFrame, regions: DataFrame, samples: DataFrame) -> DataFrame:
-    """Depth sum and mean per sample and region; uncovered regions give 0.
+GRID_PARTS = 64
+
+
+def each_sample(regions: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every region once for each sample.
 
-    The dense (sample, region) grid expands each region by the cohort's
-    sample list, evaluated once as a scalar subquery; the list holds one short
-    ID per sample, so it stays small however many reads there are.
+    Samples are dealt into ``GRID_PARTS`` parts, and regions go to all of them, so that
+    the grid comes from a join on the part and no row holds the whole sample list.
     """
+    part = F.pmod(F.xxhash64("sample_id"), F.lit(GRID_PARTS))
+    dealt = samples.select("sample_id").distinct().withColumn("_part", part)
+    return regions.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(GRID_PARTS - 1).cast("long")))).join(dealt, "_part").drop("_part")
+
+
+def depth_at(block_df: DataFrame, positions: DataFrame) -> DataFrame:
+    """(sample_id, chrom, pos, depth) at single 1-based positions that some read covers.
+
+    ``positions`` has distinct (sample_id, chrom, pos). The aligned blocks over a
+    position are counted directly; depth elsewhere is never worked out.
+    """
+    b = block_df.select(F.col("sample_id").alias("b_sample"), F.col("chrom").alias("b_chrom"), F.col("start").alias("b_start"), F.col("stop").alias("b_stop"))
+    at = positions.select("sample_id", "chrom", "pos").withColumn("start", F.col("pos") - 1).withColumn("stop", F.col("pos"))
+    pairs = overlap_pairs(b, at, ("b_chrom", "b_start", "b_stop"), ("chrom", "start", "stop"), extra_keys=[("b_sample", "sample_id")])
+    return pairs.groupBy("sample_id", "chrom", "pos").agg(F.count(F.lit(1)).cast("int").alias("depth"))
+
+
+def region_sums(runs: DataFrame, regions: DataFrame, samples: DataFrame) -> DataFrame:
+    """Depth sum and mean per sample and region; uncovered regions give 0."""
     sums = (
         runs_over_intervals(runs, regions, ["panel", "region_id"])
         .groupBy("sample_id", "panel", "region_id")
         .agg(F.sum(F.col("overlap") * F.col("depth")).alias("depth_sum"))
     )
-    ids = samples.select(F.array_sort(F.collect_set("sample_id"))).scalar()
-    grid = regions.withColumn("sample_id", F.explode(ids))
-    out = grid.join(sums, ["sample_id", "panel", "region_id"], "left").withColumn(
+    out = each_sample(regions, samples).join(sums, ["sample_id", "panel", "region_id"], "left").withColumn(
         "depth_sum", F.coalesce(F.col("depth_sum"), F.lit(0)).cast("bigint")
     )
     length = F.col("stop") - F.col("start")
     return out.withColumn("mean_depth", F.when(length > 0, F.col("depth_sum") / length))
 
 
+def gene_depths(runs: DataFrame, regions: DataFrame, samples: DataFrame, threshold: int = 20) -> DataFrame:
+    """(sample_id, gene, coding_bases, mean_depth, pct_ge_<threshold>) over each gene's merged regions.
+
+    Regions are named by gene. Repeated and overlapping exons of a gene count once;
+    a base that two genes share counts for both.
+    """
+    named = regions.where("name is not null").withColumn("panel", F.col("name"))
+    merged = merge_regions(named).withColumnRenamed("panel", "gene")
+    size = merged.groupBy("gene").agg(F.sum(F.col("stop") - F.col("start")).alias("coding_bases"))
+    seen = runs_over_intervals(runs, merged, ["gene"]).groupBy("sample_id", "gene").agg(
+        F.sum(F.col("overlap") * F.col("depth")).alias("depth_sum"), F.sum(F.when(F.col("depth") >= threshold, F.col("overlap"))).alias("deep")
+    )
+    out = each_sample(size, samples).join(seen, ["sample_id", "gene"], "left")
+    depth, deep = (F.coalesce(c, F.lit(0)) for c in ("depth_sum", "deep"))
+    return out.select(
+        "sample_id", "gene", "coding_bases", (depth / F.col("coding_bases")).alias("mean_depth"), (100 * deep / F.col("coding_bases")).alias(f"pct_ge_{threshold}")
+    )
+
+
 def sample_panels(samples: DataFrame, panels=PANELS) -> DataFrame:
     return samples.select("sample_id", F.explode(F.array(*[F.lit(p) for p in panels])).alias("panel"))
 

@@ -158,6 +158,17 @@ def vcf_export(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
+def caller_specific_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each caller file's records that carry AD, AO or DP, to see what depth repair can draw on."""
+    lines = Cohort(spark, root).vcf_lines
+    name = F.substring_index("source", "/", -1)
+    files = lines.select("source").where(vcf.is_donor_file()).distinct()
+    parts = F.split(name, r"\.")
+    caller = F.when(F.size(parts) > 2, F.get(parts, F.size(parts) - 2))
+    shares = ops.depth_key_shares(vcf.donor_records(lines), files)
+    return shares.select("source", F.get(parts, F.lit(0)).alias("sample_id"), caller.alias("caller"), "records", "pct_ad", "pct_ao", "pct_dp")
+
+
 def genotype_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-sample counts of genotype classes over consensus records."""
     lines = Cohort(spark, root).vcf_lines
@@ -166,23 +177,12 @@ def genotype_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         *[F.count(F.when(F.col("gt_class") == c, 1)).alias(c) for c in ("het", "hom_alt", "multi", "hom_ref", "missing")],
     )
-    samples = _consensus_samples(lines)
+    samples = vcf.consensus_samples(lines)
     out = samples.join(counts, "sample_id", "left")
     cols = ["records", "het", "hom_alt", "multi", "hom_ref", "missing"]
     return out.select("sample_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-def _consensus_samples(lines: DataFrame) -> DataFrame:
-    """Samples with a consensus file, whether or not it holds records."""
-    from exomelake.functions.columns import sample_of_file
-
-    return (
-        lines.filter(F.col("source").endswith(vcf.CONSENSUS_SUFFIX))
-        .select(sample_of_file("source").alias("sample_id"))
-        .distinct()
-    )
-
-
 def _alleles_with_copies(lines: DataFrame) -> DataFrame:
     recs = ops.expand_genotypes(vcf.consensus_records(lines))
     return ops.allele_copies(ops.split_alleles(recs))
@@ -191,7 +191,7 @@ def _alleles_with_copies(lines: DataFrame) -> DataFrame:
 def cohort_allele_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Allele count, number and frequency of each normalised allele in the cohort."""
     lines = Cohort(spark, root).vcf_lines
-    return ops.cohort_frequencies(_alleles_with_copies(lines), _consensus_samples(lines)).select(
+    return ops.cohort_frequencies(_alleles_with_copies(lines), vcf.consensus_samples(lines)).select(
         "chrom", "pos", "ref", "alt", "ac", "an", "carriers", "af"
     )
 

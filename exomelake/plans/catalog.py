@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from exomelake.functions.columns import PANELS, parent_dir, store_root
 from exomelake.operators import catalog as cat
+from exomelake.operators.store_tree import complete_tree
 from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort
 from exomelake.sources.writers import copy_files, last_version, write_small_files
@@ -190,6 +191,11 @@ def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def store_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Both stores' complete folder trees with each folder's number of files and bytes."""
+    return complete_tree(Cohort(spark, root).store_entries)
+
+
 def output_route(spark: SparkSession, root: str) -> DataFrame:
     """Where each pipeline result file belongs in the primary store.
 

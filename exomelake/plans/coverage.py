@@ -60,6 +60,17 @@ def exon_low_coverage(spark: SparkSession, root: str, threshold: float = 20.0) -
     )
 
 
+def gene_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Mean depth and share of coding bases at 20x per sample and gene, for clinical reports."""
+    c = Cohort(spark, root)
+    return cov.gene_depths(_runs(c), _panel_regions(c, "ccds"), _samples(c))
+
+
+def insert_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each sample's histogram of insert sizes with its quartiles."""
+    return aln.insert_sizes(Cohort(spark, root).alignments)
+
+
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Target size, mean depth and shares at 1/10/20/30x per sample and panel."""
     c = Cohort(spark, root)

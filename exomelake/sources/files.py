@@ -8,12 +8,11 @@ text files become ``(source, line_no, line)`` rows.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.functions.columns import file_name
-
 LINES_SCHEMA = "source string, line_no long, line string"
 BATCH_LINES = 50_000
 
@@ -26,27 +25,43 @@ def file_system(path: str):
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
+ENTRIES = "path string, name string, is_dir boolean, size long, modified timestamp"
+
+
+def _list_folders(batches):
+    import os
+
+    import pandas as pd
+    from pyarrow.fs import FileSelector, FileType
+
+    for pdf in batches:
+        for folder in pdf["path"]:
+            fs, place = file_system(folder)
+            rows = []
+            for found in fs.get_file_info(FileSelector(place)):
+                # Links aren't followed: they can lead back up.
+                is_dir = found.type == FileType.Directory and not os.path.islink(found.path)
+                rows.append((f"{folder}/{found.base_name}", found.base_name, is_dir, None if is_dir else found.size, found.mtime))
+            out = pd.DataFrame(rows, columns=["path", "name", "is_dir", "size", "modified"])
+            yield out.astype({"size": "Int64", "modified": "datetime64[us, UTC]"})
+
+
 def scan_store(spark: SparkSession, store: str, roots: list[str]) -> DataFrame:
-    """List every file under ``roots`` without reading bodies.
+    """(store, path, name, is_dir, size, modified) of everything below ``roots``, empty folders included.
 
-    Uses the ``binaryFile`` source with recursive lookup; only path, length
-    and modification time are selected, so Spark never reads file contents.
+    All folders of one depth are listed at once, spread over the cluster, and their
+    subfolders come next. No file is opened.
     """
-    listing = None
-    for root in roots:
-        df = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select(
-                F.lit(store).alias("store"),
-                F.regexp_replace("path", r"^file:", "").alias("path"),
-                F.col("length").alias("size"),
-                F.col("modificationTime").alias("modified"),
-            )
-        )
-        listing = df if listing is None else listing.unionByName(df)
-    return listing.withColumn("name", file_name("path")).withColumn("is_dir", F.lit(False))
+    from exomelake.session import ship_package, work_dir
+
+    ship_package(spark)
+    out = f"{work_dir(spark, 'scans')}/{uuid.uuid4().hex}"
+    level, left, depth = spark.createDataFrame([(root.rstrip("/"),) for root in roots], "path string"), len(roots), 0
+    while left:
+        level.repartition(min(left, 1000), "path").mapInPandas(_list_folders, ENTRIES).write.parquet(f"{out}/depth={depth}")
+        level = spark.read.schema(ENTRIES).parquet(f"{out}/depth={depth}").where("is_dir").select("path")
+        left, depth = level.count(), depth + 1
+    return spark.read.schema(ENTRIES).parquet(*[f"{out}/depth={n}" for n in range(depth)]).select(F.lit(store).alias("store"), "*")
 
 
 def read_sample_list(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:

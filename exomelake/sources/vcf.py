@@ -71,6 +71,11 @@ def consensus_records(vcf_lines: DataFrame) -> DataFrame:
     return _typed_fixed_columns(recs).withColumn("sample_id", sample_of_file("source"))
 
 
+def consensus_samples(vcf_lines: DataFrame) -> DataFrame:
+    """Samples with a consensus file, whether or not it holds records."""
+    return vcf_lines.filter(F.col("source").endswith(CONSENSUS_SUFFIX)).select(sample_of_file("source").alias("sample_id")).distinct()
+
+
 def caller_records(vcf_lines: DataFrame) -> DataFrame:
     """Records (ten fields or more) of the per-caller files, with ``caller``."""
     name = file_name("source")
@@ -159,14 +164,19 @@ def parse_vcf(vcf_lines: DataFrame) -> DataFrame:
     return out
 
 
+def is_donor_file():
+    """Whether ``source`` is a caller's VCF, which may donate allele depths."""
+    name = file_name("source")
+    return name.endswith(".vcf") & ~name.contains("extract")
+
+
 def donor_records(vcf_lines: DataFrame) -> DataFrame:
     """Records of the per-caller VCFs that may donate allele depths.
 
     Donor files are ``*.vcf`` files whose name lacks ``extract``; they donate
     only to consensus files in the same folder.
     """
-    name = file_name("source")
-    lines = vcf_lines.filter(name.endswith(".vcf") & ~name.contains("extract"))
+    lines = vcf_lines.filter(is_donor_file())
     recs = record_lines(lines).filter(F.col("n_fields") >= 10)
     return _typed_fixed_columns(recs)
 

@@ -96,7 +96,8 @@ def write_text_files(
 ) -> DataFrame:
     """Write one text file per ``key`` value, lines in ``order``; returns each file's (target, bytes, md5).
 
-    ``target`` is a column holding each key's final file path. All lines are
+    ``target`` is a column holding each key's final file path. Lines are stored first, so
+    that the work behind them is done once, and then
     range-partitioned on (key, order), at most about ``lines_per_partition`` to
     a task, so a key's part files follow its order whether it has one or many.
     One executor task per key streams its parts into the target (gzip members
@@ -109,7 +110,8 @@ def write_text_files(
     spark = df.sparkSession
     ship_package(spark)
     base = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    keyed = df.select(key, target, *order, text_col)
+    df.select(key, target, *order, text_col).write.parquet(f"{base}/lines")
+    keyed = spark.read.parquet(f"{base}/lines")
     keyed.groupBy(key).agg(F.min(target).alias("target"), F.count(F.lit(1)).alias("n")).write.parquet(f"{base}/keys")
     keys = spark.read.parquet(f"{base}/keys")
     lines = keys.agg(F.sum("n")).first()[0] or 0
@@ -120,10 +122,48 @@ def write_text_files(
     writer.text(f"{base}/parts")
     folders = keys.select("target", F.concat(F.lit(f"{base}/parts/{key}="), F.col(key)).alias("folder"))
     folders.repartition(tasks, "folder").mapInPandas(_join_parts, "target string, bytes long, md5 string").write.parquet(f"{base}/files")
-    remove_folder(spark, f"{base}/parts")
+    for name in ("lines", "keys", "parts"):
+        remove_folder(spark, f"{base}/{name}")
     return spark.read.parquet(f"{base}/files")
 
 
+GENOTYPES = (b"0/0", b"0/1", b"1/1")
+
+
+def write_cohort_vcf(alleles: DataFrame, samples: DataFrame, target: str) -> DataFrame:
+    """Write one VCF with a column for each of ``samples``; returns its (target, bytes, md5).
+
+    ``alleles`` has the carriers of each allele as ``samples`` and ``copies``, and the order of
+    its ``contig``. Samples that don't carry it count as reference. The list of all samples
+    goes to every task, as it is in every line: one short ID for each.
+    """
+    import pyarrow as pa
+
+    spark = alleles.sparkSession
+    names = [r.sample_id for r in samples.orderBy("sample_id").collect()]
+    place = spark.sparkContext.broadcast({name: i for i, name in enumerate(names)})
+
+    def fill(batches):
+        for batch in batches:
+            out = []
+            for line, carriers, copies in zip(*(batch[c].to_pylist() for c in ("line", "samples", "copies")), strict=True):
+                cells = [GENOTYPES[0]] * len(place.value)
+                for name, n in zip(carriers, copies, strict=True):
+                    cells[place.value[name]] = GENOTYPES[min(n, 2)]
+                out.append(line + "\t" + b"\t".join(cells).decode())
+            columns = [*(batch[c] for c in ("contig", "chrom", "pos", "ref", "alt")), pa.array(out, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["contig", "chrom", "pos", "ref", "alt", "line"])
+
+    fixed = F.concat_ws("\t", "chrom", F.col("pos").cast("string"), F.lit("."), "ref", "alt", F.lit("."), F.lit("."), F.lit("."), F.lit("GT"))
+    schema = "contig int, chrom string, pos long, ref string, alt string, line string"
+    body = alleles.select("contig", "chrom", "pos", "ref", "alt", fixed.alias("line"), "samples", "copies").mapInArrow(fill, schema)
+    columns = ["#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", *names]
+    head = '##fileformat=VCFv4.2\n##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">\n' + "\t".join(columns)
+    lines = spark.createDataFrame([(0, "", 0, "", "", head)], schema).union(body)
+    keyed = lines.withColumn("file", F.lit("cohort")).withColumn("path", F.lit(target))
+    return write_text_files(keyed, f"{target}.parts", "file", ["contig", "chrom", "pos", "ref", "alt"], "path")
+
+
 def _write_rows(batches):
     import pandas as pd
 

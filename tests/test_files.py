@@ -34,15 +34,23 @@ def test_read_text_lines_plain_gzip_bzip2(spark):
         assert got == lines
 
 
-def test_scan_store_lists_without_bodies(spark):
-    d = tempfile.mkdtemp(prefix="exomelake-scan-")
-    os.makedirs(os.path.join(d, "2016", "007", "BO1600701", "wes", "reads"))
-    target = os.path.join(d, "2016", "007", "BO1600701", "wes", "reads", "x_R1_001.fq")
-    with open(target, "w") as f:
-        f.write("@r\nA\n+\nI\n")
-    rows = files.scan_store(spark, "primary", [d]).collect()
-    assert len(rows) == 1
-    assert rows[0]["name"] == "x_R1_001.fq" and rows[0]["size"] == 9 and rows[0]["path"].endswith(target)
+def test_scan_store_lists_whole_trees_under_several_roots(spark):
+    one, two = (tempfile.mkdtemp(prefix="exomelake-scan-") for _ in range(2))
+    os.makedirs(f"{one}/2016/007/BO1600701/wes/reads")
+    os.makedirs(f"{two}/empty")
+    os.symlink(one, f"{two}/back")
+    reads, nothing = f"{one}/2016/007/BO1600701/wes/reads/x_R1_001.fq", f"{two}/a b.txt"
+    for path, text in ((reads, "@r\nA\n+\nI\n"), (nothing, "")):
+        with open(path, "w") as f:
+            f.write(text)
+    rows = files.scan_store(spark, "primary", [one, f"{two}/"]).collect()
+    folders = [f"{one}/2016", f"{one}/2016/007", f"{one}/2016/007/BO1600701", f"{one}/2016/007/BO1600701/wes", f"{one}/2016/007/BO1600701/wes/reads", f"{two}/empty"]
+    found = {r.path: (r.store, r.name, r.is_dir, r.size) for r in rows if r.name != "back"}
+    expected = {p: ("primary", p.rsplit("/", 1)[1], True, None) for p in folders}
+    expected |= {reads: ("primary", "x_R1_001.fq", False, 9), nothing: ("primary", "a b.txt", False, 0)}
+    # The link is listed, but what it leads to isn't.
+    assert found == expected and len(rows) == len(expected) + 1
+    assert all(abs(r.modified.timestamp() - os.lstat(r.path).st_mtime) < 2 for r in rows if r.name != "back")
 
 
 def test_sample_list_year_filter(spark):
