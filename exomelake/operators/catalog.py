@@ -100,18 +100,20 @@ def import_registry(individuals: DataFrame, call_sets: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("call_set_count"))
     )
     people = individuals.select("id", "boid", normalise_sample_id("boid").alias("sample_id"))
-    w = Window.partitionBy("sample_id")
-    dup = F.when(F.col("sample_id").isNotNull(), F.count(F.lit(1)).over(w) > 1).otherwise(F.lit(False))
+    # Counted apart: invalid IDs are null, and a window would bring them all into one task.
+    repeated = people.where("sample_id is not null").groupBy(F.col("sample_id").alias("repeated")).count().where("count > 1")
+    dup = F.col("repeated").isNotNull()
     return (
-        people.join(counts, people["id"] == counts["individual_id"], "left")
+        people.join(repeated, F.col("sample_id") == F.col("repeated"), "left")
+        .join(counts, people["id"] == counts["individual_id"], "left")
         .select(
             "id",
             "boid",
             "sample_id",
             F.col("sample_id").isNotNull().alias("valid"),
             F.coalesce(F.col("call_set_count"), F.lit(0)).cast("bigint").alias("call_set_count"),
+            dup.alias("duplicate"),
         )
-        .withColumn("duplicate", dup)
     )
 
 

@@ -20,7 +20,7 @@ FASTQ_EXTENSIONS = ["fastq", "fastq.bz2", "fastq.gz", "fq", "fq.bz2", "fq.gz"]
 
 def fastq_records(fastq_lines: DataFrame) -> DataFrame:
     """One row per FASTQ record (incomplete last records included), with validity."""
-    lines = fastq_lines.dropDuplicates(["source", "line_no"]).select(
+    lines = fastq_lines.select(
         "source",
         (F.floor((F.col("line_no") - 1) / 4) + 1).cast("bigint").alias("ordinal"),
         ((F.col("line_no") - 1) % 4).cast("int").alias("slot"),
@@ -28,11 +28,12 @@ def fastq_records(fastq_lines: DataFrame) -> DataFrame:
     )
     rec = lines.groupBy("source", "ordinal").agg(
         *[F.max(F.when(F.col("slot") == i, F.col("line"))).alias(f"l{i}") for i in range(4)],
-        F.count(F.lit(1)).alias("n_lines"),
+        # Which of the four lines are there: a line listed twice counts once.
+        F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"),
     )
     name = F.regexp_replace(F.regexp_extract(F.col("l0"), r"^@?(\S*)", 1), r"/[12]$", "")
     valid = (
-        (F.col("n_lines") == 4)
+        (F.col("slots") == 15)
         & F.coalesce(F.col("l0").startswith("@"), F.lit(False))
         & F.coalesce(F.col("l2").startswith("+"), F.lit(False))
         & F.coalesce(F.length("l1") == F.length("l3"), F.lit(False))

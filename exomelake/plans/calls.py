@@ -129,14 +129,12 @@ def vcf_parse(spark: SparkSession, root: str) -> DataFrame:
     their own tables beside the job's output.
     """
     from exomelake.session import job_dir
-    from exomelake.sources.writers import write_partitioned
+    from exomelake.sources.writers import write_version
 
     lines = Cohort(spark, root).vcf_lines
     out = job_dir(spark, "vcf_parse", root)
-    headers = vcf.header_lines(lines).withColumn("file", F.substring_index("source", "/", -1))
-    write_partitioned(headers, f"{out}/headers", ["file"])
-    rejects = vcf.parse_rejects(lines).withColumn("file", F.substring_index("source", "/", -1))
-    write_partitioned(rejects, f"{out}/quarantine", ["file"])
+    write_version(vcf.header_lines(lines), f"{out}/headers")
+    write_version(vcf.parse_rejects(lines), f"{out}/quarantine")
     return vcf.parse_vcf(lines)
 
 

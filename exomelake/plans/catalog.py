@@ -12,7 +12,7 @@ from exomelake.operators import catalog as cat
 from exomelake.operators.store_tree import complete_tree
 from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort
-from exomelake.sources.writers import copy_files, last_version, write_small_files
+from exomelake.sources.writers import copy_files, last_version, write_small_files, write_version
 
 
 
@@ -122,16 +122,14 @@ def checksum_manifest(spark: SparkSession, root: str) -> DataFrame:
     sidecar, written from the executors into the job's store mirror.
     """
     out = job_dir(spark, "checksum_manifest", root)
-    manifest = cat.checksum_manifest(Cohort(spark, root).store_entries)
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
-    stored = spark.read.parquet(f"{out}/manifest")
+    stored = write_version(cat.checksum_manifest(Cohort(spark, root).store_entries), f"{out}/manifest")
     sidecars = stored.filter(F.col("origin") == "computed").select(
         F.concat(F.lit(f"{out}/store"), parent_dir("path"), F.lit("/md5sums/"), F.col("name"), F.lit(".md5")).alias(
             "target"
         ),
         F.concat(F.col("md5"), F.lit("  "), F.col("name"), F.lit("\n")).alias("text"),
     )
-    write_small_files(sidecars).write.mode("overwrite").parquet(f"{out}/sidecars_written")
+    write_version(write_small_files(sidecars), f"{out}/sidecars_written")
     return stored.select("store", "path", "md5", "origin")
 
 
@@ -150,9 +148,8 @@ def registry_import(spark: SparkSession, root: str) -> DataFrame:
     snap = cat.import_registry(c.individuals, c.call_sets).select(
         "id", "boid", "sample_id", "valid", "call_set_count", "duplicate"
     )
-    snap.write.mode("overwrite").parquet(f"{out}/snapshot")
-    stored = spark.read.parquet(f"{out}/snapshot")
-    stored.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    stored = write_version(snap, f"{out}/snapshot")
+    write_version(stored.filter(~F.col("valid")), f"{out}/quarantine")
     return stored
 
 
@@ -179,8 +176,7 @@ def merge_catalog(listing: DataFrame, catalog_path: str) -> DataFrame:
     if number:
         before = spark.read.parquet(f"{catalog_path}/{number:08d}")
         rows = rows.unionByName(before.join(listing.select("store").distinct(), "store", "left_anti"))
-    rows.write.mode("overwrite").parquet(f"{catalog_path}/{number + 1:08d}")
-    return spark.read.parquet(f"{catalog_path}/{number + 1:08d}")
+    return write_version(rows, catalog_path)
 
 
 def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:

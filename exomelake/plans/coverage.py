@@ -222,7 +222,7 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """
     from exomelake.operators.catalog import pending_reports
     from exomelake.session import job_dir
-    from exomelake.sources.writers import write_partitioned
+    from exomelake.sources.writers import write_partitioned, write_version
 
     c = Cohort(spark, root)
     out = job_dir(spark, "coverage_report", root)
@@ -230,8 +230,7 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     samples = _samples(c)
     regions = cov.parse_panels(c.bed_lines)
     targets = cov.merge_regions(regions)
-    summary = cov.target_summary(runs, targets, samples)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary = write_version(cov.target_summary(runs, targets, samples), f"{out}/summary")
 
     pending = pending_reports(c.store_entries).select("sample_id", "report").distinct()
     curve = cov.coverage_curve(cov.depth_histogram(runs, targets, samples)).withColumnRenamed("panel", "report")
@@ -242,4 +241,4 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     )
     write_partitioned(ens, f"{out}/reports/ensembl_bedcov", ["sample_id"])
     runs.unpersist()
-    return spark.read.parquet(f"{out}/summary")
+    return summary

@@ -11,7 +11,7 @@ from exomelake.operators import reads as rd
 from exomelake.operators.ordering import rank_within
 from exomelake.session import job_dir
 from exomelake.sources.tables import Cohort
-from exomelake.sources.writers import write_partitioned, write_text_files
+from exomelake.sources.writers import write_text_files, write_version
 
 PAIR_COLUMNS = ["sample_id", "read_name", "bases1", "quals1", "bases2", "quals2", "status"]
 
@@ -20,10 +20,7 @@ def fastq_load(spark: SparkSession, root: str) -> DataFrame:
     """FASTQ lines as records; invalid records are also stored in a quarantine table."""
     recs = rd.fastq_records(Cohort(spark, root).fastq_lines)
     out = job_dir(spark, "fastq_load", root)
-    bad = recs.filter(~F.col("valid")).select("source", "ordinal").withColumn(
-        "file", F.substring_index("source", "/", -1)
-    )
-    write_partitioned(bad, f"{out}/quarantine", ["file"])
+    write_version(recs.filter(~F.col("valid")).select("source", "ordinal"), f"{out}/quarantine")
     return recs
 
 
@@ -142,10 +139,9 @@ def prepare_reads(spark: SparkSession, root: str) -> DataFrame:
     c = Cohort(spark, root)
     out = job_dir(spark, "prepare_reads", root)
     pairs, reasons, cached = _pairs_and_reasons(c)
-    pairs.write.mode("overwrite").parquet(f"{out}/pairs")
-    reasons.write.mode("overwrite").parquet(f"{out}/unpaired_samples")
+    stored = write_version(pairs, f"{out}/pairs")
+    write_version(reasons, f"{out}/unpaired_samples")
     _release(cached)
-    stored = spark.read.parquet(f"{out}/pairs")
     write_fastqs(export_lines(stored), _sample_reads_folder(_chosen(c)), f"{out}/store")
     return stored.select(*PAIR_COLUMNS)
 
@@ -155,10 +151,8 @@ def fastq_export(spark: SparkSession, root: str) -> DataFrame:
     c = Cohort(spark, root)
     out = job_dir(spark, "fastq_export", root)
     pairs, _, cached = _pairs_and_reasons(c)
-    pairs.write.mode("overwrite").parquet(f"{out}/pairs")
+    lines = export_lines(write_version(pairs, f"{out}/pairs"))
     _release(cached)
-    lines = export_lines(spark.read.parquet(f"{out}/pairs"))
-    lines.write.mode("overwrite").parquet(f"{out}/lines")
-    stored = spark.read.parquet(f"{out}/lines")
+    stored = write_version(lines, f"{out}/lines")
     write_fastqs(stored, _sample_reads_folder(_chosen(c)), f"{out}/store")
     return stored

@@ -10,11 +10,12 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "source string, line_no long, line string"
 BATCH_LINES = 50_000
+MOST_TASKS = 10_000
 
 
 def file_system(path: str):
@@ -96,54 +97,90 @@ def read_registry(
     )
 
 
-def _open_text(path: str):
+def _text_splits(split_bytes: int):
+    def split(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = []
+            for path, source in zip(pdf["path"], pdf["source"], strict=True):
+                fs, p = file_system(path)
+                size = fs.get_file_info(p).size
+                # Compressed text can only be read from its start.
+                step = max(size, 1) if path.endswith((".gz", ".bz2")) else split_bytes
+                rows += [(path, source, at, min(at + step, size), 0) for at in range(0, size, step)]
+            yield pd.DataFrame(rows, columns=["path", "source", "start", "stop", "lines"])
+
+    return split
+
+
+def _count_lines(batches):
+    for pdf in batches:
+        counts = []
+        for r in pdf.itertuples(index=False):
+            fs, p = file_system(r.path)
+            with fs.open_input_file(p) as fh:
+                fh.seek(r.start)
+                counts.append(sum(fh.read(min(CHUNK_BYTES, r.stop - at)).count(b"\n") for at in range(r.start, r.stop, CHUNK_BYTES)))
+        yield pdf.assign(lines=counts)
+
+
+def _numbered_lines(path: str, start: int, stop: int, before: int):
+    """(number, line) of the lines that start within a range of bytes, with ``before`` line feeds before it."""
     import bz2
     import gzip
     import io
 
     fs, p = file_system(path)
-    raw = fs.open_input_stream(p, compression=None)
-    if path.endswith(".gz"):
-        raw = gzip.GzipFile(fileobj=raw)
-    elif path.endswith(".bz2"):
-        raw = bz2.BZ2File(raw)
-    return io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+    with fs.open_input_file(p) as raw:
+        packed = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else bz2.BZ2File(raw) if path.endswith(".bz2") else None
+        text, at = io.BufferedReader(packed or raw, 1 << 20), start
+        if start:
+            text.seek(start - 1)
+            at += len(text.readline()) - 1
+            before += at > start
+        while (packed or at < stop) and (line := text.readline()):
+            before, at = before + 1, at + len(line)
+            yield before, line.removesuffix(b"\n").decode("utf-8", "replace")
 
 
 def _lines_of(batches):
+    from itertools import islice
+
     import pandas as pd
 
     for pdf in batches:
-        for path, source in zip(pdf["path"], pdf["source"]):
-            rows, n = [], 0
-            with _open_text(path) as fh:
-                for line in fh:
-                    n += 1
-                    rows.append((source, n, line.rstrip("\n")))
-                    if len(rows) >= BATCH_LINES:
-                        yield pd.DataFrame(rows, columns=["source", "line_no", "line"])
-                        rows = []
-            if rows:
+        for r in pdf.itertuples(index=False):
+            lines = _numbered_lines(r.path, r.start, r.stop, r.before)
+            while rows := [(r.source, n, line) for n, line in islice(lines, BATCH_LINES)]:
                 yield pd.DataFrame(rows, columns=["source", "line_no", "line"])
 
 
-def read_text_lines(spark: SparkSession, paths: list[str] | DataFrame, source_col: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: list[str] | DataFrame, source_col: str | None = None, split_bytes: int = 128 << 20) -> DataFrame:
     """Text files (plain, gzip or bzip2) as ``(source, line_no, line)`` rows.
 
-    Each file is streamed by one task in batches of lines, so memory stays
-    bounded whatever the file size, and files are spread over the cluster.
-    ``source`` is the path unless ``paths`` is a DataFrame with a
-    ``source_col`` naming each file differently.
+    Tasks share plain files of more than ``split_bytes``: each first counts the line feeds
+    in its range of bytes, and the sums number the lines of all ranges. A compressed
+    file is streamed by one task. Only a line feed ends a line. ``source`` is the path
+    unless ``paths`` is a DataFrame with a ``source_col`` naming each file differently.
     """
-    from exomelake.session import ship_package
+    from exomelake.session import ship_package, work_dir
 
+    ship_package(spark)
+    work_dir(spark, "text")
     if isinstance(paths, DataFrame):
         files = paths.select("path", F.col(source_col or "path").alias("source"))
     else:
         files = spark.createDataFrame([(p, p) for p in paths], "path string, source string")
-    n = max(1, files.count())
-    ship_package(spark)
-    return files.repartition(n, "path").mapInPandas(_lines_of, LINES_SCHEMA)
+    schema = "path string, source string, start long, stop long, lines long"
+    spread = lambda df, *keys: df.repartition(max(1, min(df.count(), MOST_TASKS)), *keys)
+    splits = spread(files, "path").mapInPandas(_text_splits(split_bytes), schema).checkpoint()
+    shared = splits.groupBy("path").count().where("count > 1").select("path")
+    counted = spread(splits.join(shared, "path", "left_semi").select(*splits.columns), "path", "start").mapInPandas(_count_lines, schema).checkpoint()
+    splits = splits.join(shared, "path", "left_anti").select(*splits.columns).union(counted)
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("before", F.coalesce(before, F.lit(0)))
+    return spread(splits, "path", "start").mapInPandas(_lines_of, LINES_SCHEMA)
 
 
 CHUNK_BYTES = 8 << 20

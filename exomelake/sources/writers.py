@@ -55,6 +55,17 @@ def last_version(spark: SparkSession, path: str) -> int:
     return max((int(s.getPath().getParent().getName()) for s in done), default=0)
 
 
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next numbered table below ``path``, and return it as stored.
+
+    Tables of earlier runs stay as they are, so that what was read from them still reads.
+    """
+    spark = df.sparkSession
+    table = f"{path}/{last_version(spark, path) + 1:08d}"
+    df.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 # About 2M text lines (a few hundred MB of FASTQ or VCF) per write task.
 LINES_PER_PARTITION = 2_000_000
 
@@ -226,10 +237,17 @@ def _copy(source: str, target: str, expected: str | None) -> tuple[str | None, s
     return md5, "published"
 
 
+def _compare(source: str, target: str, expected: str | None) -> tuple[str | None, str]:
+    """Digest and status of a file that is at its target already; ``unverified`` if one of them can't be read."""
+    md5, there = _read_into(source), _read_into(target)
+    return (md5, "published" if md5 == there else "conflict") if md5 and there else (md5 or expected, "unverified")
+
+
 def _copy_rows(batches):
+    known = {"pending": _copy, "unverified": _compare}
     for pdf in batches:
         done = [
-            _copy(r.source, r.target, r.md5) if r.status == "pending" else (r.md5, r.status)
+            known[r.status](r.source, r.target, r.md5) if r.status in known else (r.md5, r.status)
             for r in pdf.itertuples(index=False)
         ]
         yield pdf.assign(md5=[md5 for md5, _ in done], status=[status for _, status in done])
@@ -242,12 +260,14 @@ def copy_files(files: DataFrame) -> DataFrame:
     ``md5sums/<name>.md5`` beside it, only once its digest read back equals the source's and
     the known ``md5``: then it is ``published``, else a ``mismatch``. What is already at the
     target stays: the same bytes are ``published``, others a ``conflict``. A
-    source that can't be read is ``unreadable``. Files for one target are handled in turn.
+    source that can't be read is ``unreadable``. Rows that come as ``unverified`` have a file
+    at their target without a known digest: both are read and compared. Files for one
+    target are handled in turn.
     """
     from exomelake.session import ship_package
 
     ship_package(files.sparkSession)
-    tasks = min(1000, max(1, files.where("status = 'pending'").count()))
+    tasks = min(1000, max(1, files.where("status in ('pending', 'unverified')").count()))
     dealt = files.repartition(tasks, F.coalesce("target", "source")).sortWithinPartitions("target", "source")
     return dealt.mapInPandas(_copy_rows, files.schema)
 

@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import struct
 import tempfile
+import zlib
+
+import pytest
 
 from exomelake.sources import bam
 
@@ -63,3 +67,48 @@ def test_bam_round_trip(spark):
     assert (r2["rname"], r2["pos"], r2["cigar"], r2["qual"], r2["read_group"], r2["rnext"]) == (None, None, None, None, None, None)
     assert (r3["rname"], r3["rnext"], r3["seq"], r3["qual"], r3["mapq"]) == ("chrM", "chr1", "GATTACA", "ABCDEFG", 20)
     assert {r["sample_id"] for r in rows} == {"BO1600701"} and all(r["source"] == path for r in rows)
+
+
+def _write_blocks(path, data, rng):
+    """A BGZF file whose blocks end anywhere, also within records."""
+    with open(path, "wb") as f:
+        while True:
+            size = min(len(data), rng.randint(1, 3000))
+            pack = zlib.compressobj(6, zlib.DEFLATED, -15)
+            body = pack.compress(data[:size]) + pack.flush()
+            head = b"\x1f\x8b\x08\x04" + bytes(5) + b"\xff\x06\0BC\x02\0" + struct.pack("<H", len(body) + 25)
+            f.write(head + body + struct.pack("<II", zlib.crc32(data[:size]), size))
+            if not data:  # the empty last block
+                return
+            data = data[size:]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_tasks_share_a_file_without_losing_records(spark, seed):
+    rng = random.Random(seed)
+    made = [
+        (f"r{i}", rng.choice([99, 147, 4]), rng.choice([0, 1]), rng.randint(1, 9999), rng.randint(0, 60), [(n, "M")], 0, rng.randint(1, 9999), 0, "".join(rng.choices("ACGT", k=n)), "".join(chr(33 + rng.randint(0, 40)) for _ in range(n)), "rg")
+        for i in range(1500) for n in [rng.choice([0, 5, 80, 4000 if i % 300 == 0 else 100])]
+    ]
+    header = b"BAM\1" + struct.pack("<i", 0) + struct.pack("<i", len(REFS)) + b"".join(struct.pack("<i", len(n) + 1) + n.encode() + b"\0" + struct.pack("<i", size) for n, size in REFS)
+    path = os.path.join(tempfile.mkdtemp(prefix="exomelake-bam-"), "BO1600701.x.bam")
+    _write_blocks(path, header + b"".join(_encode(r) for r in made), rng)
+    whole = sorted(map(tuple, bam.read_bam(spark, [path]).collect()), key=repr)
+    assert [r[2] for r in sorted(whole, key=lambda r: int(r[2][1:]))] == [r[0] for r in made]
+    for split in (997, 20_000):
+        assert sorted(map(tuple, bam.read_bam(spark, [path], split).collect()), key=repr) == whole
+
+
+def test_a_wrong_guess_is_put_right(spark):
+    rng = random.Random(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="exomelake-bam-"), "BO1600701.x.bam")
+    header = b"BAM\1" + struct.pack("<i", 0) + struct.pack("<i", 1) + struct.pack("<i", 2) + b"1\0" + struct.pack("<i", 9)
+    # A record whose qualities hold the bytes of other records.
+    inner = b"".join(_encode((f"x{i}", 0, 0, 5, 9, [(4, "M")], -1, 0, 0, "ACGT", "IIII", None)) for i in range(40))
+    hidden = "".join(chr(b % 94 + 33) for b in inner)
+    body = _encode(("outer", 0, 0, 5, 9, [(len(inner), "M")], -1, 0, 0, "A" * len(inner), hidden, None))
+    at = body.index(bytes(ord(c) - 33 for c in hidden))
+    body = body[:at] + inner + body[at + len(inner) :]
+    _write_blocks(path, header + body * 3 + _encode(("last", 0, 0, 5, 9, [(1, "M")], -1, 0, 0, "A", "I", None)), rng)
+    for split in (300, 1 << 20):
+        assert sorted(r.qname for r in bam.read_bam(spark, [path], split).select("qname").collect()) == ["last", "outer", "outer", "outer"]

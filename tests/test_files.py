@@ -34,6 +34,17 @@ def test_read_text_lines_plain_gzip_bzip2(spark):
         assert got == lines
 
 
+def test_line_numbers_hold_wherever_a_file_is_cut(spark):
+    d = tempfile.mkdtemp(prefix="exomelake-files-")
+    texts = {"a": "one\n\ntwo\r\n  three\u2028x é\n", "b": "\n\n\n", "c": "no end", "d": "", "e": "x" * 40 + "\n" + "y"}
+    for name, text in texts.items():
+        with open(f"{d}/{name}", "wb") as f:
+            f.write(text.encode())
+    expected = sorted((f"{d}/{name}", n, line) for name, text in texts.items() for n, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1))
+    for split in (1, 3, 7, 1 << 20):
+        assert sorted(map(tuple, files.read_text_lines(spark, [f"{d}/{n}" for n in texts], split_bytes=split).collect())) == expected
+
+
 def test_scan_store_lists_whole_trees_under_several_roots(spark):
     one, two = (tempfile.mkdtemp(prefix="exomelake-scan-") for _ in range(2))
     os.makedirs(f"{one}/2016/007/BO1600701/wes/reads")
