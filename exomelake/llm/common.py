@@ -25,13 +25,18 @@ def keep_one(key: tuple, make: Callable[[], object]):
     """
     if key not in _KEPT:
         _KEPT.clear()
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        release_memory()
         _KEPT[key] = make()
     return _KEPT[key]
 
 
+def release_memory() -> None:
+    """Return what this process has freed to the system: a Python worker stays idle between its tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def tokenizer_spec(spark: SparkSession, name: str, folder: str | None = None):
     """The text of a tokenizer's JSON file, as a broadcast: a vocabulary has a fixed size.
 
@@ -59,6 +64,7 @@ def map_columns(df: DataFrame, columns: list[str], function: Callable[..., dict]
             found = function(*batch.columns[: len(columns)])
             new = [pa.array(found[f.name], f.type) for f in arrow]
             yield pa.RecordBatch.from_arrays([*batch.columns[len(columns) :], *new], [*batch.schema.names[len(columns) :], *arrow.names])
+        release_memory()
 
     if not kept:
         return read.mapInArrow(run, made)

@@ -20,7 +20,7 @@ PREDICTED = "doc_id long, lang_pred string, score double"
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Scores of so many words are kept by a task; beyond it, it starts anew.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 
 class LanguageModel:
@@ -86,7 +86,8 @@ def fit_language_model(labelled: DataFrame, documents: int = 300) -> LanguageMod
     rows = labelled.where("lang is not null and text is not null")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    taken = rows.join(sizes, "lang").where(place * F.col("rows") < documents)
+    # One row per language, as the model itself has one column per language.
+    taken = rows.join(F.broadcast(sizes), "lang").where(place * F.col("rows") < documents)
     seen = taken.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     counts = seen.groupBy("lang", "word").count().toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
     return LanguageModel(list(zip(*(c.to_pylist() for c in counts.columns), strict=True)))

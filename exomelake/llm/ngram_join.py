@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exomelake.llm.common import release_memory
 from exomelake.llm.repeats import GROUP_BYTES, symbols
 from exomelake.llm.sequences import SpanHashes, dealt, flat, lists, mix, slices
 from exomelake.session import ship_package, work_dir
@@ -93,9 +94,14 @@ def common_grams(docs: DataFrame, words: int, most: int = 200_000) -> tuple[np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [ngram_sets(some, words)[0] for _, some in slices(batch["text"].to_pylist())]
-            gram, n = np.unique(np.concatenate([np.empty(0, np.int64), *grams]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram[n > 3]), pa.array(n[n > 3])], ["gram", "n"])
+            gram = np.concatenate([np.empty(0, np.int64), *(ngram_sets(some, words)[0] for _, some in slices(batch["text"]))])
+            gram.sort()
+            # The first of each run of more than three.
+            start = np.flatnonzero(gram[3:] == gram[:-3])
+            start = start[np.diff(gram[start], prepend=-1) != 0]
+            n = np.searchsorted(gram, gram[start], side="right") - start
+            yield pa.RecordBatch.from_arrays([pa.array(gram[start]), pa.array(n)], ["gram", "n"])
+        release_memory()
 
     counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "gram").limit(most).toArrow()
@@ -169,7 +175,7 @@ class SimilarityJoin:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 docs, met = batch["doc"].to_numpy(), set()
-                for first, some in slices(batch["text"].to_pylist()):
+                for first, some in slices(batch["text"]):
                     gram, size = ngram_sets(some, words)
                     doc, key = docs[first : first + len(some)], set_keys(gram, size)
                     new = np.array([not (k in met or met.add(k)) for k in key.tolist()], bool) & (size > 0)
@@ -178,6 +184,7 @@ class SimilarityJoin:
                     made = lists(["rare"], [rare], taken)
                     columns = [pa.array(doc), pa.array(size), pa.array(key), made["rare"], pa.array(parities(gram, own), pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "set_key", "rare", "parity"])
+            release_memory()
 
         return self.stored(self.docs.mapInArrow(measure, SETS), "sets")
 
@@ -307,7 +314,7 @@ class SimilarityJoin:
                 keys, blocks = batch["set_key"].to_numpy(), batch["blocks"]
                 copies, blocks = np.diff(blocks.offsets.to_numpy()), blocks.flatten().to_numpy()
                 ends = np.cumsum(copies)
-                for first, some in slices(batch["text"].to_pylist()):
+                for first, some in slices(batch["text"]):
                     gram, size = ngram_sets(some, words)
                     own = slice(first, first + len(some))
                     # Rows can repeat an id with another text.
@@ -318,6 +325,7 @@ class SimilarityJoin:
                     at = np.arange(n.sum()) + np.repeat((np.cumsum(size) - size)[text] - np.cumsum(n) + n, n)
                     group = np.repeat(block, n) * FRAGMENTS + (gram[at] >> 32) * FRAGMENTS // (1 << 31)
                     yield dealt("group", group, {"gram": gram[at], "set_key": np.repeat(keys[own][text], n)})
+            release_memory()
 
         texts = self.docs.mapInArrow(pick, "doc long, text binary").join(wanted, "doc")
         fragments = texts.select("set_key", "blocks", "text").mapInArrow(cut, "group long, gram array<long>, set_key array<long>")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from exomelake.llm.common import release_memory
 from exomelake.llm.sequences import SpanHashes, byte_codes, dealt, flat, slices, word_spans
 from exomelake.session import ship_package, work_dir
 
@@ -82,7 +83,7 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
     """
     held: list[tuple[np.ndarray, ...]] = []
 
-    def send() -> pa.RecordBatch:
+    def send() -> Iterator[pa.RecordBatch]:
         node, path, doc, copy, start, size = map(np.concatenate, zip(*held, strict=True))
         held.clear()
         order = np.argsort(path, kind="stable")
@@ -96,20 +97,25 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
         share = one.num_rows * np.arange(len(gone["gone_doc"])) // max(1, len(gone["gone_doc"]))
         ends = np.searchsorted(share, np.arange(one.num_rows + 1)).astype(np.int32)
         more = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in gone.values()]
-        return pa.RecordBatch.from_arrays([*one.columns, *more], [*one.schema.names, *gone])
+        whole = pa.RecordBatch.from_arrays([*one.columns, *more], [*one.schema.names, *gone])
+        # In pieces, so that no more than one of them is on its way.
+        step = whole.num_rows // 16 + 1
+        yield from (whole.slice(lo, step) for lo in range(0, whole.num_rows, step))
 
     for batch in batches:
-        docs, copies, texts = batch["doc"].to_numpy(), batch["copy"].to_numpy(), batch["text"].to_pylist()
-        for first, some in slices(texts):
+        docs, copies = batch["doc"].to_numpy(), batch["copy"].to_numpy()
+        for first, some in slices(batch["text"]):
             codes, owner = symbols(some, words)
             node, path, start, size = paths(codes, owner, window, gram)
             own = owner[start] if len(start) else start
             offset = (start - np.searchsorted(owner, own)).astype(np.int32)
             held.append((node, path, docs[first + own], copies[first + own], offset, size.astype(np.int32)))
             if sum(len(h[0]) for h in held) >= HELD:
-                yield send()
+                yield from send()
     if any(len(h[0]) for h in held):
-        yield send()
+        yield from send()
+    held.clear()
+    release_memory()
 
 
 def meet(table: pa.Table, window: int, parts: int) -> pa.Table:

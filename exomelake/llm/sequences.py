@@ -7,6 +7,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from exomelake.llm.common import keep_one
 
@@ -58,16 +59,14 @@ def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def slices(texts: list[bytes], size: int = SLICE) -> Iterator[tuple[int, list[bytes]]]:
+def slices(texts: pa.Array, size: int = SLICE) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of up to ``size`` bytes together, or one longer text, with the number of the first."""
-    first, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > size:
-            yield first, texts[first:i]
-            first, held = i, 0
-        held += len(text)
-    if first < len(texts):
-        yield first, texts[first:]
+    ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64))
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, side="right")) - 1)
+        yield first, texts.slice(first, last - first).to_pylist()
+        first = last
 
 
 def lists(names: list[str], columns: list[np.ndarray], counts: np.ndarray) -> dict[str, pa.Array]:
