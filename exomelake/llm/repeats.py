@@ -37,7 +37,7 @@ LONGEST, HELD = 64, 1 << 20
 #: Stands for the node of a span that needs no further look.
 REPEATED = -1
 #: About how much text is put together in one group.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 21
 
 
 def symbols(texts: list[bytes], words: bool) -> tuple[np.ndarray, np.ndarray]:

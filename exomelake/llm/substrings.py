@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exomelake.llm.common import release_memory
 from exomelake.llm.repeats import REPEATED, SPANS, RepeatSearch, asked, deal_spans
 from exomelake.llm.sequences import dealt, flat
 from exomelake.sources.tables import read_table
@@ -24,16 +25,21 @@ def repeated_windows(text: np.ndarray, sizes: np.ndarray, window: int) -> tuple[
     longer. Intervals of one suffix can't grow into a repeat and end; the others
     end at ``window`` bytes.
     """
-    begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+    release_memory()
+    ends = np.cumsum(sizes).astype(np.int32)
+    begin = np.repeat(ends - sizes.astype(np.int32), sizes)
+    room = np.repeat(ends, sizes)
+    room -= np.arange(len(text), dtype=np.int32)
     length = min(8, window)
     at = np.flatnonzero(room >= length).astype(np.int32)
     key = np.zeros(len(at), np.uint64)
     for i in range(length):
-        key = (key << np.uint64(8)) | text[at + i]
+        key <<= np.uint64(8)
+        key |= text[at + i]
     order = np.argsort(key, kind="stable")
-    at, new = at[order], np.ones(len(at), bool)
-    new[1:] = np.diff(key[order]) != 0
+    at, key, new = at[order], key[order], np.ones(len(at), bool)
+    new[1:] = key[1:] != key[:-1]
+    del room, key, order
     while True:
         alone = new & np.append(new[1:], True)
         interval = np.cumsum(new, dtype=np.int32)[~alone]
