@@ -120,8 +120,8 @@ def _panel_regions(c: Cohort, panel: str) -> DataFrame:
 def reads_on_target(spark: SparkSession, root: str, panel: str = ON_TARGET_PANEL) -> DataFrame:
     """Mapped records overlapping a capture panel's regions."""
     c = Cohort(spark, root)
-    kept = aln.on_target(distinct_records(c.alignments), _panel_regions(c, panel))
-    return kept.select("source", "sample_id", "qname", "flag", "chrom", "pos")
+    records = distinct_records(c.alignments, ["source", "sample_id", "qname", "flag", "rname", "pos", "cigar"])
+    return aln.on_target(records, _panel_regions(c, panel)).select("source", "sample_id", "qname", "flag", "chrom", "pos")
 
 
 def remove_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +133,7 @@ def alignment_qc(spark: SparkSession, root: str, panel: str = ON_TARGET_PANEL) -
     """Per-sample records, mapped share, duplicate share, on-target share, median insert."""
     c = Cohort(spark, root)
     primary = c.alignments.filter(F.col("flag").bitwiseAND(0x100 | 0x800) == 0)
-    recs = distinct_records(primary)
+    recs = distinct_records(primary, ["sample_id", "flag", "rname", "pos", "cigar", "tlen"])
     mapped = F.col("flag").bitwiseAND(0x4) == 0
     counts = recs.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(mapped, 1)).alias("mapped")

@@ -33,9 +33,13 @@ ALIGNMENT_COLUMNS = [
 
 
 def row_fingerprint():
-    """A 128-bit fingerprint of a whole alignment record (two independent 64-bit hashes)."""
+    """A 128-bit fingerprint of a whole alignment record (two independent 64-bit hashes).
+
+    Hashes pass over nulls, so the second one also says which columns are null.
+    """
     cols = [F.col(c) for c in ALIGNMENT_COLUMNS]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(*reversed(cols)).alias("h2"))
+    nulls = [c.isNull() for c in cols]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(*reversed(cols), *nulls).alias("h2"))
 
 
 def distinct_records(alignments: DataFrame, columns: list[str] | None = None) -> DataFrame:
