@@ -64,10 +64,20 @@ class Page:
         self.parts: list[tuple[int, str]] = []
         labelled = [False]
         stack, content, tags = [0], [[]], [""]
+        # Depths of the open elements: by tag, and of those that a start tag and an inline end tag can't close past.
+        opened: dict[str, list[int]] = {}
+        start_walls, end_walls = [0], [0]
+
+        def innermost(names: set[str]) -> int:
+            return max((opened[n][-1] for n in names if opened.get(n)), default=0)
 
         def close(depth: int) -> None:
             while len(stack) > depth:
                 element, inner, tag = stack.pop(), content.pop(), tags.pop()
+                opened[tag].pop()
+                for walls in (start_walls, end_walls):
+                    if walls[-1] == len(stack):
+                        walls.pop()
                 if inner:
                     digest = xxhash.xxh3_64_intdigest(f"{tag}\x00{chr(1).join(inner)}", site) >> 1
                     # Words set in bold recur too; only blocks can be a template.
@@ -91,22 +101,15 @@ class Page:
             if block:
                 self.parts.append((stack[-1], " "))
             if found[1]:
-                for depth in range(len(tags) - 1, 0, -1):
-                    if tags[depth] == name:
-                        close(depth)
-                        break
-                    if not (tags[depth] in INLINE or tags[depth] in ("p", "li")) and not block:
-                        break
+                depth = innermost({name})
+                if depth and (block or depth >= end_walls[-1]):
+                    close(depth)
                 continue
             if name in EMPTY:
                 continue
-            ends = CLOSES.get(name, {"p"} if block else set())
-            for depth in range(len(tags) - 1, 0, -1):
-                if tags[depth] in ends:
-                    close(depth)
-                    break
-                if tags[depth] not in INLINE and tags[depth] != "p":
-                    break
+            depth = innermost(CLOSES.get(name, {"p"} if block else set()))
+            if depth and depth >= start_walls[-1]:
+                close(depth)
             here, up = len(self.parent), stack[-1]
             main = name in ("article", "main")
             labelled.append((name in WRAPPERS and not (name == "header" and self.article[up])) or (name not in ("html", "body") and "=" in found[3] and _is_label(found[3])))
@@ -120,6 +123,11 @@ class Page:
                 at = end.start() if end else size
             if found[3].endswith("/") and name in ("svg", "path"):
                 continue
+            opened.setdefault(name, []).append(len(stack))
+            if name not in INLINE and name != "p":
+                start_walls.append(len(stack))
+                if name != "li":
+                    end_walls.append(len(stack))
             stack.append(here)
             content.append([])
             tags.append(name)
@@ -137,9 +145,13 @@ class Page:
             size[self.parent[i]] += size[i]
         stays = set()
         for kind in ("article", "main"):
-            found = [i for i, tag in enumerate(self.tag) if tag == kind and not self.out[i] and kind not in (self.tag[j] for j in self._above(self.parent[i]))]
+            within = [False] * len(size)
+            for i in range(1, len(size)):
+                within[i] = within[self.parent[i]] or self.tag[self.parent[i]] == kind
+            found = [i for i, tag in enumerate(self.tag) if tag == kind and not self.out[i] and not within[i]]
+            total = sum(size[i] for i in found)
             # Of several, such as teasers, only one that outweighs the others is the page's own.
-            stays.update(j for i in found if 2 * size[i] > sum(size[k] for k in found) for j in self._above(i))
+            stays.update(j for i in found if 2 * size[i] > total for j in self._above(i))
         # An advert can be longer than a short article, so length only counts without one.
         stays = stays or {i for i, n in enumerate(size) if 2 * n > size[0]}
         for i in range(1, len(size)):
@@ -151,12 +163,10 @@ class Page:
 
     def settled(self) -> bool:
         """Whether all text stands in one article's own paragraphs, so that no template can change it."""
-        holders = set()
-        for element, text in self.parts:
-            if not self.out[element] and not text.isspace():
-                while self.tag[element] in PROSE:
-                    element = self.parent[element]
-                holders.add(element)
+        holder = list(range(len(self.tag)))
+        for i in range(1, len(holder)):
+            holder[i] = holder[self.parent[i]] if self.tag[i] in PROSE else i
+        holders = {holder[element] for element, text in self.parts if not self.out[element] and not text.isspace()}
         return len(holders) == 1 and self.tag[holders.pop()] == "article"
 
     def _above(self, element: int) -> list[int]:

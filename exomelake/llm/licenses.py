@@ -26,6 +26,9 @@ PHRASES = {
 }
 #: Opening notices of common licences, as their authors publish them.
 NOTICES = {
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
     "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
@@ -35,13 +38,25 @@ NOTICES = {
         this list of conditions and the following disclaimer.""",
     "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License. To view a copy of
         this license, visit http://creativecommons.org/licenses/by/4.0/""",
+    "cc-by-sa": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To
+        view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/""",
     "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
         option) any later version.""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "lgpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so""",
+    "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+        modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+        binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
 
 
@@ -138,6 +153,22 @@ def chain(matches: list[tuple[int, int, int, int]], slack: int = 50) -> dict[int
     return best
 
 
+def closest(chains: dict[int, tuple[int, int, int]], sizes: list[int], least: float) -> dict[int, tuple[float, int, int]]:
+    """The notices that a text quotes: (share covered, first word, last word) of each.
+
+    Notices of related licences have most words in common. Where the places of
+    several overlap by more than half, only the one with the most words stands.
+    """
+    found: dict[int, tuple[float, int, int]] = {}
+    shares = {n: min(1.0, covered / sizes[n]) for n, (covered, _, _) in chains.items()}
+    for n in sorted(chains, key=lambda n: (-chains[n][0], -shares[n])):
+        _, first, last = chains[n]
+        apart = all(2 * (min(last, b) - max(first, a) + 1) <= last - first + 1 for _, a, b in found.values())
+        if shares[n] >= least and apart:
+            found[n] = shares[n], first, last
+    return found
+
+
 def _scan(doc_id: pa.Array, text: pa.Array, notices: tuple, phrases: tuple, shortest: int, least: float) -> dict:
     automaton = _automaton(notices, phrases)
     known = automaton.codes
@@ -160,11 +191,9 @@ def _scan(doc_id: pa.Array, text: pa.Array, notices: tuple, phrases: tuple, shor
         matches = []
         for lo, hi in edges[edges[:, 1] - edges[:, 0] >= shortest].tolist():
             matches += [(n, p, lo + s, size) for n, p, s, size in automaton.matches(codes[lo:hi].tolist(), shortest)]
-        for notice, (covered, first, last) in chain(matches).items():
-            share = min(1.0, covered / automaton.sizes[notice])
-            if share >= least:
-                label = automaton.labels[notice]
-                covers[label], spans[label] = share, f"{label}:{first}-{last}"
+        for notice, (share, first, last) in closest(chain(matches), automaton.sizes, least).items():
+            label = automaton.labels[notice]
+            covers[label], spans[label] = share, f"{label}:{first}-{last}"
         places = np.concatenate(starts) if starts else np.empty(0, np.int64)
         row = (
             len(words),
@@ -192,7 +221,7 @@ def scan_licenses(
 
     ``base_labels`` come from ``phrases``, whose places are counted; ``labels``
     adds each notice of which chained matches of ``shortest`` words or more
-    cover the share ``least``. ``spans`` says where those stand, in words.
+    cover the share ``least``, the closest one where related notices compete. ``spans`` says where those stand, in words.
     ``score`` is 1 where a phrase stands, else the largest share covered. A
     null or empty text has no word, label or place.
     """

@@ -245,3 +245,21 @@ def test_vector_searches(spark):
 @pytest.mark.parametrize("call", [passages.remove_passages, substrings.remove_substrings, ngram_join.similar_groups, licenses.scan_licenses])
 def test_empty_tables(spark, call):
     assert call(frame(spark, ["x"]).where(F.lit(False))).count() == 0
+
+
+def test_each_notice_gets_its_own_label_and_not_that_of_a_related_licence(spark):
+    notices = licenses.NOTICES
+    older = notices["lgpl"].replace("This program", "This library").replace("version 3", "version 2.1")
+    second = notices["gpl"].replace("version 3", "version 2")
+    both = f"{notices['isc']} {'other words ' * 40} {notices['agpl']}"
+    cases = [(text, {label}) for label, text in notices.items()] + [(older, {"lgpl"}), (second, {"gpl"}), (both, {"isc", "agpl"}), ("free software", set())]
+    found = {r.doc_id: r for r in licenses.scan_licenses(frame(spark, [text for text, _ in cases])).collect()}
+    for doc, (_, labels) in enumerate(cases):
+        assert set(filter(None, found[doc].labels.split(","))) == labels
+
+
+@pytest.mark.parametrize("tag", ["<font>", "<li><b>", "<article>", "</i><div>"])
+def test_pages_with_very_many_unclosed_tags(tag):
+    page = html.Page(f"{tag}x" * 100_000)
+    page.settled()
+    assert page.text(set()).replace(" ", "") == "x" * 100_000
