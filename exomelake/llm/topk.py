@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exomelake.llm.vectors import HITS, best, blocks, matrix, usable
+from exomelake.llm.vectors import HITS, best, usable
 from exomelake.session import ship_package
 from exomelake.sources.tables import read_table
 
@@ -29,8 +30,9 @@ def threshold_search(rows: np.ndarray, order: np.ndarray, query: np.ndarray, ids
     while done < size:
         depth = min(size, depth * 2)
         level = np.arange(done, depth)[:, None]
-        new = np.unique(order[np.where(query > 0, size - 1 - level, level), across])
-        new = new[~seen[new]]
+        reached = np.zeros(size, bool)
+        reached[order[np.where(query > 0, size - 1 - level, level), across]] = True
+        new = np.flatnonzero(reached & ~seen)
         seen[new] = True
         kept, scores = np.append(kept, new), np.append(scores, rows[new] @ query)
         if len(kept) > k:
@@ -44,37 +46,64 @@ def threshold_search(rows: np.ndarray, order: np.ndarray, query: np.ndarray, ids
     return ids[kept], scores
 
 
-def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, size: int = 4096) -> DataFrame:
+class Part:
+    """Some of the vectors, with each dimension's order."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray):
+        self.ids, self.order = ids, np.argsort(rows, axis=0, kind="stable").astype(np.int32)
+        self.rows, self.doubles, self.largest = rows, rows.astype(np.float64), np.abs(rows.astype(np.float64)).max()
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
+        """The ``k`` best hits of each query."""
+        rows = self.rows
+        if self.largest * np.abs(queries.astype(np.float64)).max() * rows.shape[1] < 2.0**53:  # else doubles wouldn't be exact
+            rows, queries = self.doubles, queries.astype(np.float64)
+        out = [
+            (np.full(len(hit), own), hit, score.astype(np.int64))
+            for own, query in zip(ids, queries, strict=True)
+            for hit, score in [threshold_search(rows, self.order, query, self.ids, own, k)]
+        ]
+        return pa.RecordBatch.from_arrays([np.concatenate(c) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
+
+
+def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, size: int = 16384) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest integer inner products with other vectors.
 
-    Components become floor(``scale`` * x). Every block of queries meets every
-    block of vectors; each pair of blocks gives ``k`` rows a query at most, of
-    which the best are ranked. Queries never find their own id; those with
+    Components become floor(``scale`` * x). Vectors are dealt to parts of about
+    ``size``, and a copy of each query is sent to every part. Both travel as rows of one
+    shuffle, so neither side is ever whole in one place. A part gives ``k`` rows a query at
+    most, of which the best are ranked. Queries never find their own id; those with
     nothing else to find have no row.
     """
     ship_package(vectors.sparkSession)
-    whole = lambda rows: rows.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)))
-    found = blocks(whole(vectors), ["vec_id", "embedding"], size)
     parts = max(1, -(-vectors.count() // size))
-    asked = blocks(whole(queries), ["vec_id", "embedding"], 256).select(
-        F.col("vec_id").alias("query_ids"), F.col("embedding").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")
-    )
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("embedding")
+    found = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"), F.lit(False).alias("asked"), "vec_id", whole)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")
+    asked = queries.select(every, F.lit(True).alias("asked"), "vec_id", whole)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held, table = None, [], None
         for batch in batches:
-            for i in range(batch.num_rows):
-                rows, queries = matrix(batch["embedding"], i), matrix(batch["queries"], i)
-                if np.abs(rows).max() * np.abs(queries).max() * rows.shape[1] >= 2.0**53:  # doubles wouldn't be exact
-                    rows, queries = rows.astype(np.int64), queries.astype(np.int64)
-                order, ids = np.argsort(rows, axis=0, kind="stable"), batch["vec_id"][i].values.to_numpy()
-                out = [
-                    (np.full(len(hit), own), hit, score.astype(np.int64))
-                    for own, query in zip(batch["query_ids"][i].values.to_numpy(), queries, strict=True)
-                    for hit, score in [threshold_search(rows, order, query, ids, own, k)]
-                ]
-                yield pa.RecordBatch.from_arrays([np.concatenate(c) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
-
-    return best(asked.join(found, "part").drop("part").mapInArrow(search, HITS.format("long")), k)
+            marks = np.stack([batch["part"].to_numpy(), batch["asked"].to_numpy(zero_copy_only=False)])
+            edges = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(0)) + 1), batch.num_rows]
+            for start, stop in itertools.pairwise(edges):
+                if start == stop:
+                    continue
+                ids = batch["vec_id"].slice(start, stop - start).to_numpy()
+                rows = batch["embedding"].slice(start, stop - start).flatten().to_numpy().reshape(len(ids), -1)
+                if marks[0, start] != part:
+                    part, held, table = marks[0, start], [], None
+                if not marks[1, start]:
+                    held.append((ids, rows))
+                    continue
+                if held:
+                    table, held = Part(*map(np.concatenate, zip(*held, strict=True))), []
+                if table:
+                    yield table.search(ids, rows, k)
+
+    dealt = found.unionByName(asked).repartition(parts, "part").sortWithinPartitions("part", "asked")
+    return best(dealt.mapInArrow(search, HITS.format("long")), k)
 
 
 def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:

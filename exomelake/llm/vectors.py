@@ -1,4 +1,4 @@
-"""Blocks of vectors: the rows in which the two vector searches exchange their data."""
+"""Usable vectors, and the hits of the two vector searches."""
 
 from __future__ import annotations
 
@@ -26,13 +26,6 @@ def usable(vectors: DataFrame) -> DataFrame:
     return finite(vectors.where("vec_id is not null")).dropDuplicates()
 
 
-def blocks(rows: DataFrame, columns: list[str], size: int) -> DataFrame:
-    """One row per block of about ``size`` rows, numbered from 0, with a list for each of ``columns``."""
-    count = max(1, -(-rows.count() // size))
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    return rows.groupBy(part.alias("part")).agg(*[F.collect_list(c).alias(c) for c in columns])
-
-
 def matrix(column: pa.Array, row: int) -> np.ndarray:
     """The vectors of one block, as doubles."""
     inner = column[row].values

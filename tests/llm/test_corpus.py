@@ -242,6 +242,20 @@ def test_vector_searches(spark):
     assert np.mean([len(near[q] & top(q)) / 20 for q in range(0, 400, 20)]) >= 0.9
 
 
+def test_exact_search_sends_no_copied_queries_to_every_executor(spark):
+    points = np.random.default_rng(5).integers(-9, 9, (300, 4))
+    table = spark.createDataFrame([(i, [x / 1024 for x in p.tolist()]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = topk.exact_top_k(table, table.where("vec_id % 3 = 0"), k=2, size=50)
+        rows = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    best = {q: [i for i in np.lexsort((np.arange(300), -(points @ points[q]))) if i != q][:2] for q in range(0, 300, 3)}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in rows} == {(q, n + 1, i) for q, hits in best.items() for n, i in enumerate(hits)}
+
+
 @pytest.mark.parametrize("call", [passages.remove_passages, substrings.remove_substrings, ngram_join.similar_groups, licenses.scan_licenses])
 def test_empty_tables(spark, call):
     assert call(frame(spark, ["x"]).where(F.lit(False))).count() == 0
