@@ -97,7 +97,7 @@ def sample_swap_check(
         (F.col("copies") > 0) & (F.length("ref") == 1) & (F.length("alt") == 1)
     )
     sites = alleles.groupBy("sample_id", "chrom", "pos", "ref", "alt").agg(F.max("copies").alias("copies"))
-    piles = cl.pileup(aln.filter_reads(c.alignments, READ_MIN_MAPQ))
+    piles = cl.pileup_at(aln.filter_reads(c.alignments, READ_MIN_MAPQ, distinct=False), sites)
     compared = cl.read_genotypes_at(sites, piles, c.genome_tiles, min_depth)
     per = compared.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("sites"),
