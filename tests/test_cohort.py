@@ -15,6 +15,7 @@ from exomelake.operators import copy_number as cn
 from exomelake.operators import inheritance as inh
 from exomelake.operators.kinship import related_pairs
 from exomelake.plans import cohort
+from exomelake.sources import writers
 from helpers import vcf_lines
 
 ALLELE = "chrom string, pos long, ref string, alt string"
@@ -171,6 +172,16 @@ def test_cohort_vcf_has_a_column_for_each_sample(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_genotype_text_is_made_a_few_alleles_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "GENOTYPE_BYTES", 24)
+    carriers = [(1, "1", p, "A", "G", [f"S{p % 3}", "S3"], [1, p]) for p in range(1, 8)]
+    alleles = spark.createDataFrame(carriers, "contig int, chrom string, pos long, ref string, alt string, samples array<string>, copies array<int>")
+    samples = spark.createDataFrame([(f"S{i}",) for i in range(4)], "sample_id string")
+    writers.write_cohort_vcf(alleles.coalesce(1), samples, f"{tmp_path}/cohort.vcf")
+    cells = [line.split("\t")[9:] for line in (tmp_path / "cohort.vcf").read_text().splitlines()[3:]]
+    assert cells == [["0/1" if i == p % 3 else "0/0" for i in range(3)] + ["0/1" if p == 1 else "1/1"] for p in range(1, 8)]
+
+
 def test_insert_size_quartiles(spark):
     columns = "source string, sample_id string, qname string, flag int, rname string, pos long, mapq int, cigar string, rnext string, pnext long, tlen int, seq string, qual string, read_group string"
     rows = [("b", "s", f"r{t}", 0x43, "1", 1, 60, "4M", "=", 1, t, "ACGT", "IIII", None) for t in (100, -200, 300, 400)]
