@@ -45,6 +45,14 @@ def test_line_numbers_hold_wherever_a_file_is_cut(spark):
         assert sorted(map(tuple, files.read_text_lines(spark, [f"{d}/{n}" for n in texts], split_bytes=split).collect())) == expected
 
 
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"{i}.vcf").write_text(f"{i}\n\nend")
+    lines = files.read_text_lines(spark, [f"{tmp_path}/{i}.vcf" for i in range(60)])
+    assert lines.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == sorted((n, x) for i in range(60) for n, x in ((1, str(i)), (2, ""), (3, "end")))
+
+
 def test_scan_store_lists_whole_trees_under_several_roots(spark):
     one, two = (tempfile.mkdtemp(prefix="exomelake-scan-") for _ in range(2))
     os.makedirs(f"{one}/2016/007/BO1600701/wes/reads")
