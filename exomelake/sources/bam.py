@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exomelake.functions.columns import sample_in_path
-from exomelake.sources.files import file_system
+from exomelake.sources.files import TASK_FOLDERS, file_system, spread_ranges, task_count
 
 # SAM specification codes: CIGAR operations by their 4-bit code, and the
 # 4-bit base codes of packed sequences.
 CIGAR_OPS = "MIDNSHP=X"
 SEQ_CODES = "=ACMGRSVTWYHKDBN"
+# Letters of packed bases by hexadecimal digit, and of qualities.
+HEX_BASES = bytes.maketrans(b"0123456789abcdef", SEQ_CODES.encode())
+QUAL_LETTERS = "".join(chr(q + 33) for q in range(256))
 BATCH_RECORDS = 20_000
 
 BAM_SCHEMA = (
@@ -39,7 +42,6 @@ SPLITS = (
     " block long, offset long, next_block long, next_offset long"
 )
 SPLIT_COLUMNS = [c.split()[0] for c in SPLITS.split(",")]
-MOST_TASKS = 10_000
 
 
 def _read_exact(fh, n: int) -> bytes:
@@ -99,10 +101,10 @@ def decode_record(rec: bytes, refs: list[str], source: str, sample_id: str | Non
     cigar = "".join(f"{v >> 4}{CIGAR_OPS[v & 0xF]}" for v in ops) or None
     packed = rec[o : o + (l_seq + 1) // 2]
     o += (l_seq + 1) // 2
-    seq = "".join(SEQ_CODES[b >> 4] + SEQ_CODES[b & 0xF] for b in packed)[:l_seq] or None
+    seq = packed.hex().encode().translate(HEX_BASES).decode()[:l_seq] or None
     quals = rec[o : o + l_seq]
     o += l_seq
-    qual = None if l_seq == 0 or quals[:1] == b"\xff" else "".join(chr(q + 33) for q in quals)
+    qual = None if l_seq == 0 or quals[:1] == b"\xff" else quals.decode("latin-1").translate(QUAL_LETTERS)
     rname = refs[ref_id] if 0 <= ref_id < len(refs) else None
     if next_id < 0:
         rnext = None
@@ -304,9 +306,9 @@ def read_bam(spark: SparkSession, paths: list[str] | DataFrame, split_bytes: int
         name_sample = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
         files = files.withColumn("sample_id", F.coalesce(sample_in_path("path"), name_sample))
     files = files.select("path", "source", "sample_id")
-    spread = lambda df: df.repartition(max(1, min(df.count(), MOST_TASKS)), "path", "start")
-    splits = files.repartition(max(1, min(files.count(), MOST_TASKS)), "path").mapInPandas(_plan(split_bytes), SPLITS).checkpoint()
-    splits = spread(splits).mapInPandas(_walk, SPLITS).checkpoint()
+    count = files.count()
+    splits = files.repartition(task_count(spark, count, count // TASK_FOLDERS), "path").mapInPandas(_plan(split_bytes), SPLITS).checkpoint()
+    splits = spread_ranges(splits).mapInPandas(_walk, SPLITS).checkpoint()
     before = Window.partitionBy("path").orderBy("start")
     while True:
         # A range has to begin where the one before ended. If a guess was wrong, it begins there anew;
@@ -314,7 +316,7 @@ def read_bam(spark: SparkSession, paths: list[str] | DataFrame, split_bytes: int
         known = splits.select("*", F.lag("next_block").over(before).alias("b"), F.lag("next_offset").over(before).alias("o"))
         known = known.withColumn("wrong", F.col("b").isNotNull() & ((F.col("b") != F.col("block")) | (F.col("o") != F.col("offset"))))
         if known.where("wrong").isEmpty():
-            return spread(splits).mapInPandas(_decode, BAM_SCHEMA)
+            return spread_ranges(splits).mapInPandas(_decode, BAM_SCHEMA)
         anew = F.col("wrong") & ~F.lag("wrong", 1, False).over(before)
         fixed = known.withColumn("anew", anew).withColumns({c: F.when(F.col("anew"), F.col(k)).otherwise(F.col(c)) for c, k in (("block", "b"), ("offset", "o"))})
-        splits = spread(fixed.select(*SPLIT_COLUMNS)).mapInPandas(_walk, SPLITS).checkpoint()
+        splits = spread_ranges(fixed.select(*SPLIT_COLUMNS)).mapInPandas(_walk, SPLITS).checkpoint()

@@ -112,3 +112,13 @@ def test_a_wrong_guess_is_put_right(spark):
     _write_blocks(path, header + body * 3 + _encode(("last", 0, 0, 5, 9, [(1, "M")], -1, 0, 0, "A", "I", None)), rng)
     for split in (300, 1 << 20):
         assert sorted(r.qname for r in bam.read_bam(spark, [path], split).select("qname").collect()) == ["last", "outer", "outer", "outer"]
+
+
+def test_small_bam_files_share_tasks(spark, tmp_path):
+    header = b"BAM\1" + struct.pack("<i", 0) + struct.pack("<i", 1) + struct.pack("<i", 2) + b"1\0" + struct.pack("<i", 9)
+    record = _encode(("r", 0, 0, 5, 9, [(3, "M")], -1, 0, 0, "GNT", "!5~", None))
+    for i in range(40):
+        _write_blocks(tmp_path / f"S{i}.bam", header + record, random.Random(i))
+    found = bam.read_bam(spark, [f"{tmp_path}/S{i}.bam" for i in range(40)])
+    assert found.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted((r.sample_id, r.seq, r.qual) for r in found.collect()) == sorted((f"S{i}", "GNT", "!5~") for i in range(40))
