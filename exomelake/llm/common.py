@@ -55,17 +55,21 @@ def map_columns(df: DataFrame, columns: list[str], function: Callable[..., dict]
     """
     ship_package(df.sparkSession)
     made = StructType.fromDDL(schema)
-    kept = [f for f in df.schema if keep and f.name not in made.names]
+    kept = [f.name for f in df.schema if keep and f.name not in made.names]
+    # Kept columns that the function reads come back as they are, so that no text is sent twice.
+    read = [c for c in columns if c in kept]
+    rest = [c for c in kept if c not in read]
+    sent = df.select(*columns, *([F.struct(*rest).alias("_row")] if rest else []))
     arrow = to_arrow_schema(made)
-    read = df.select(*columns, F.struct(*[f.name for f in kept]).alias("_row")) if kept else df.select(*columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = function(*batch.columns[: len(columns)])
             new = [pa.array(found[f.name], f.type) for f in arrow]
-            yield pa.RecordBatch.from_arrays([*batch.columns[len(columns) :], *new], [*batch.schema.names[len(columns) :], *arrow.names])
+            back = [*read, *batch.schema.names[len(columns) :]]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in back], *new], [*back, *arrow.names])
         release_memory()
 
-    if not kept:
-        return read.mapInArrow(run, made)
-    return read.mapInArrow(run, StructType([read.schema["_row"], *made])).select("_row.*", *made.names)
+    types = StructType([sent.schema[c] for c in (*read, *(["_row"] if rest else []))] + made.fields)
+    order = [F.col(c) if c in read else F.col("_row").getField(c).alias(c) for c in kept]
+    return sent.mapInArrow(run, types).select(*order, *made.names)

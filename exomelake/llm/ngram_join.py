@@ -327,7 +327,8 @@ class SimilarityJoin:
                     yield dealt("group", group, {"gram": gram[at], "set_key": np.repeat(keys[own][text], n)})
             release_memory()
 
-        texts = self.docs.mapInArrow(pick, "doc long, text binary").join(wanted, "doc")
+        # A shuffle between both Python steps: in one stage, each task would hold two workers.
+        texts = self.docs.mapInArrow(pick, "doc long, text binary").join(wanted.hint("merge"), "doc")
         fragments = texts.select("set_key", "blocks", "text").mapInArrow(cut, "group long, gram array<long>, set_key array<long>")
 
         def differ(some: pa.Table, asked: pa.Table) -> pa.Table:

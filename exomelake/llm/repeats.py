@@ -34,6 +34,8 @@ SPANS = "part long, doc array<long>, copy array<long>, start array<int>, stop ar
 MADE = ("kept", "n_symbols", "n_removed", "n_runs")
 #: Windows in a path at most, and paths that a task sums up before it sends them.
 LONGEST, HELD = 64, 1 << 20
+#: In how many turns it sends them.
+TURNS = 16
 #: Stands for the node of a span that needs no further look.
 REPEATED = -1
 #: About how much text is put together in one group.
@@ -84,23 +86,24 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
     held: list[tuple[np.ndarray, ...]] = []
 
     def send() -> Iterator[pa.RecordBatch]:
-        node, path, doc, copy, start, size = map(np.concatenate, zip(*held, strict=True))
+        # One range of parts after the other, so that only a small share of the paths is sorted and copied at once.
+        for turn in range(TURNS):
+            node, path, doc, copy, start, size = map(np.concatenate, zip(*([c[h[0] == turn] for c in h[1:]] for h in held), strict=True))
+            if not len(node):
+                continue
+            order = np.argsort(path, kind="stable")
+            begins = np.flatnonzero(np.diff(path[order], prepend=-1))
+            first = np.empty_like(doc)
+            first[order] = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(begins, append=len(order)))
+            kept = doc == first
+            gone = {"gone_doc": doc[~kept], "gone_copy": copy[~kept], "gone_start": start[~kept], "gone_stop": (start + size + window - 1)[~kept]}
+            sent = {"node": node[kept], "path": path[kept], "doc": doc[kept], "copy": copy[kept], "start": start[kept], "size": size[kept]}
+            one = dealt("bucket", sent["node"] % parts, sent)
+            share = one.num_rows * np.arange(len(gone["gone_doc"])) // max(1, len(gone["gone_doc"]))
+            ends = np.searchsorted(share, np.arange(one.num_rows + 1)).astype(np.int32)
+            more = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in gone.values()]
+            yield pa.RecordBatch.from_arrays([*one.columns, *more], [*one.schema.names, *gone])
         held.clear()
-        order = np.argsort(path, kind="stable")
-        begins = np.flatnonzero(np.diff(path[order], prepend=-1))
-        first = np.empty_like(doc)
-        first[order] = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(begins, append=len(order)))
-        kept = doc == first
-        gone = {"gone_doc": doc[~kept], "gone_copy": copy[~kept], "gone_start": start[~kept], "gone_stop": (start + size + window - 1)[~kept]}
-        sent = {"node": node[kept], "path": path[kept], "doc": doc[kept], "copy": copy[kept], "start": start[kept], "size": size[kept]}
-        one = dealt("bucket", sent["node"] % parts, sent)
-        share = one.num_rows * np.arange(len(gone["gone_doc"])) // max(1, len(gone["gone_doc"]))
-        ends = np.searchsorted(share, np.arange(one.num_rows + 1)).astype(np.int32)
-        more = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in gone.values()]
-        whole = pa.RecordBatch.from_arrays([*one.columns, *more], [*one.schema.names, *gone])
-        # In pieces, so that no more than one of them is on its way.
-        step = whole.num_rows // 16 + 1
-        yield from (whole.slice(lo, step) for lo in range(0, whole.num_rows, step))
 
     for batch in batches:
         docs, copies = batch["doc"].to_numpy(), batch["copy"].to_numpy()
@@ -109,7 +112,8 @@ def find_paths(batches: Iterator[pa.RecordBatch], words: bool, window: int, gram
             node, path, start, size = paths(codes, owner, window, gram)
             own = owner[start] if len(start) else start
             offset = (start - np.searchsorted(owner, own)).astype(np.int32)
-            held.append((node, path, docs[first + own], copies[first + own], offset, size.astype(np.int32)))
+            turn = (node % parts * TURNS // parts).astype(np.int8)
+            held.append((turn, node, path, docs[first + own], copies[first + own], offset, size.astype(np.int32)))
             if sum(len(h[0]) for h in held) >= HELD:
                 yield from send()
     if any(len(h[0]) for h in held):

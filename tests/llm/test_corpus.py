@@ -6,16 +6,19 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from exomelake.llm import ann, bpe, html, language, licenses, ngram_join, packing, passages, substrings, topk, vectors
+from exomelake.llm import ann, bpe, html, language, licenses, ngram_join, packing, passages, repeats, substrings, topk, vectors
 from exomelake.llm.common import tokenizer_spec
+from exomelake.llm.sequences import flat
 
 SCHEMA = "doc_id long, text string, lang string, doc string, part int"
 
@@ -61,6 +64,17 @@ def test_substrings_match_brute_force(spark, texts):
         assert found[doc].doc == "x"
 
 
+def test_search_for_repeats_holds_little_more_than_its_paths():
+    rng = np.random.default_rng(1)
+    made_up = pa.array([rng.integers(97, 123, 1 << 18, np.uint8).tobytes() for _ in range(64)], pa.binary())
+    batch = pa.record_batch({"doc": np.arange(64), "copy": np.zeros(64, np.int64), "text": made_up})
+    tracemalloc.start()
+    found = sum(len(flat(pa.Table.from_batches([b]), "node")) for b in repeats.find_paths(iter([batch]), False, 50, 16, 61))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 900_000 and peak < 90e6
+
+
 @pytest.mark.parametrize(("remove", "split"), [(passages.remove_passages, str.split), (substrings.remove_substrings, str.encode)])
 def test_rows_that_share_an_id_or_have_none_keep_their_own_text(spark, remove, split):
     rng = random.Random(8)
