@@ -52,6 +52,19 @@ def test_duplicates_keep_best_pair(spark):
     assert got == {"a_low": True, "b_best": False, "c_clip": True, "z_other": False}
 
 
+def test_duplicates_go_and_pairs_are_worked_out_once(spark):
+    def read(name, flag, pos, qual):
+        return ("b", "S", name, flag, "1", pos, 60, "4M", "=", 0, 0, "ACGT", qual, "rg")
+
+    recs = [read(name, flag, pos, qual) for name, qual in (("best", "IIII"), ("low", "0000"), ("none", None)) for flag, pos in ((0x41, 10), (0x91, 50))]
+    recs += [recs[0], read("both", 0xC1, 10, "IIII"), read("both_low", 0xC1, 10, "/III"), read("three", 0x41, 10, "IIII"), read("three", 0x41, 11, "IIII"), read("three", 0x91, 50, "IIII")]
+    df = spark.createDataFrame(recs, ALN_SCHEMA)
+    left = aln.without_duplicates(df, df)
+    assert sorted(r.qname for r in left.collect()) == ["best", "best", "both", "three", "three", "three"]
+    final = left._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Scan ExistingRDD") == 2  # the reads, and their pairs
+
+
 def test_merge_lanes_ranks_across_lanes(spark):
     mates = spark.createDataFrame(
         [("S", "/l2", 1, 2, "ok"), ("S", "/l1", 1, 1, "ok")], "sample_id string, path string, mate int, lane int, status string"
