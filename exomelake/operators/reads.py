prepare_reads: shared steps are stored once, and reads pair in one pass

Symptom: prepare_reads worked out the read pairs a second time to find samples without any, chose the input files twice, and kept all merged reads on the executors. On 0.01 GB it was stopped for using more than 1500 MB of the driver's memory.
Evidence: its cached tables were nested in each other, so the plan held 58 cached scans and 245 shuffles. Pairing joined the reads with themselves, which is why they were cached.
Fix: chosen files, mismatches and mates are stored below the job's folder, and the reasons look at the stored pairs. Mates are put together by one grouping on sample and rank instead of a join, so merged reads are used once and needn't be cached. fastq_export shares this.
Effect: at 1 GB of input CPU 1093 -> 693 s, shuffle 1.60 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 1.25 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 135 -> 134 MB; at 6 GB of input CPU 2381 -> 1458 s, shuffle 21.22 -> 10.03 GB, spill 0.00 -> 0.00 GB, read 21.93 -> 7.88 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 991 -> 568 s, shuffle 1.60 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 1.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 135 -> 134 MB.

@@ -180,26 +180,28 @@ def pair_fastq_reads(merged: DataFrame) -> DataFrame:
     """Record k of mate 1 with record k of mate 2, per sample.
 
     ``order`` keeps mate 1's rank (mate 2's when mate 1 is absent) for
-    writing the files in read order.
+    writing the files in read order. Both mates come from one pass over the reads.
     """
-    m1 = merged.filter(F.col("mate") == 1).select(
-        "sample_id", "rank", F.col("read_name").alias("n1"), F.col("bases").alias("bases1"),
-        F.col("quals").alias("quals1"), F.col("valid").alias("v1"),
-    )
-    m2 = merged.filter(F.col("mate") == 2).select(
-        "sample_id", "rank", F.col("read_name").alias("n2"), F.col("bases").alias("bases2"),
-        F.col("quals").alias("quals2"), F.col("valid").alias("v2"),
-    )
-    j = m1.join(m2, ["sample_id", "rank"], "full_outer")
+    read = F.struct("read_name", "bases", "quals", "valid")
+    # Reads without a rank have no partner.
+    alone = F.when(F.col("rank").isNull(), F.struct("mate", "lane")).alias("alone")
+    # Dealt out first, as grouping before the shuffle would sort reads for nothing.
+    both = merged.repartition("sample_id", "rank").groupBy("sample_id", "rank", alone).agg(
+        *(F.first(F.when(F.col("mate") == n, read), ignorenulls=True).alias(f"r{n}") for n in (1, 2))
+    )
+    v1, v2 = F.col("r1.valid"), F.col("r2.valid")
     status = (
-        F.when(~F.coalesce(F.col("v1"), F.lit(True)) | ~F.coalesce(F.col("v2"), F.lit(True)), "malformed")
-        .when(F.col("v1").isNull() | F.col("v2").isNull(), "orphan")
+        F.when(~F.coalesce(v1, F.lit(True)) | ~F.coalesce(v2, F.lit(True)), "malformed")
+        .when(v1.isNull() | v2.isNull(), "orphan")
         .otherwise("paired")
     )
-    return j.select(
+    return both.select(
         "sample_id",
-        F.coalesce(F.col("n1"), F.col("n2")).alias("read_name"),
-        "bases1", "quals1", "bases2", "quals2",
+        F.coalesce("r1.read_name", "r2.read_name").alias("read_name"),
+        F.col("r1.bases").alias("bases1"),
+        F.col("r1.quals").alias("quals1"),
+        F.col("r2.bases").alias("bases2"),
+        F.col("r2.quals").alias("quals2"),
         status.alias("status"),
         F.col("rank").alias("order"),
     )

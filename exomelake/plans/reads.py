@@ -53,24 +53,20 @@ def mate_file_check(spark: SparkSession, root: str) -> DataFrame:
     return rd.check_mates(rd.assign_mates(_chosen(c)), rd.fastq_records(c.fastq_lines))
 
 
-def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """Read pairs of the pending samples and the reason for each sample left without.
+def _pairs_and_reasons(c: Cohort, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read pairs of the pending samples, the reason for each sample left without, and the chosen files.
 
-    The work list (chosen files, mates, merged reads) feeds several branches,
-    so each step is persisted once instead of being re-derived per branch.
+    The work list (chosen files, mismatches, mates) feeds several branches, and the
+    reasons look at the pairs. Each is stored below ``out`` and read from there, so that
+    none is worked out again and plans stay short.
     """
-    entries = c.store_entries
-    pending = cat.pending_alignment(entries).persist()
-    arts = cat.select_artifacts(cat.classify_files(cat.file_entries(entries)))
-    chosen = rd.choose_sources(pending, arts).persist()
-    checks = cat.verify_checksums(entries).select("store", "path", "status")
-    bad = (
-        chosen.join(checks, ["store", "path"]).filter(F.col("status") == "mismatch").select("sample_id").distinct()
-    ).persist()
+    chosen = write_version(_chosen(c), f"{out}/chosen")
+    checks = cat.verify_checksums(c.store_entries).select("store", "path", "status")
+    bad = chosen.join(checks, ["store", "path"]).filter(F.col("status") == "mismatch").select("sample_id").distinct()
+    bad = write_version(bad, f"{out}/mismatched_samples")
     usable = chosen.join(bad, "sample_id", "left_anti")
-    mates = rd.assign_mates(usable).persist()
-    merged = rd.merge_lanes(mates, rd.fastq_records(c.fastq_lines)).persist()
-    fq_pairs = rd.pair_fastq_reads(merged)
+    mates = write_version(rd.assign_mates(usable), f"{out}/mates")
+    fq_pairs = rd.pair_fastq_reads(rd.merge_lanes(mates, rd.fastq_records(c.fastq_lines)))
     bam_paths = usable.filter(F.col("source_kind").isin("primary_bam", "archive_center_bam")).select(
         "sample_id", F.col("path").alias("source")
     )
@@ -78,13 +74,12 @@ def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame, list[DataFrame]
     bam_pairs = aln.to_pairs(c.alignments.join(bam_samples, "sample_id", "left_semi")).withColumn(
         "order", F.lit(None).cast("bigint")
     )
-    pairs = fq_pairs.unionByName(bam_pairs)
-    with_pairs = pairs.select("sample_id").distinct().withColumn("has_pairs", F.lit(True))
+    pairs = write_version(fq_pairs.unionByName(bam_pairs), f"{out}/pairs")
     rejected = mates.filter(F.col("status") == "rejected").select("sample_id").distinct().withColumn("rej", F.lit(True))
+    # Every pending sample is among the chosen files, with the kind "none" if it has no source.
     kinds = chosen.groupBy("sample_id").agg(F.min("source_kind").alias("kind"))
     reasons = (
-        pending.join(with_pairs, "sample_id", "left_anti")
-        .join(kinds, "sample_id", "left")
+        kinds.join(pairs.select("sample_id").distinct(), "sample_id", "left_anti")
         .join(bad.withColumn("mismatch", F.lit(True)), "sample_id", "left")
         .join(rejected, "sample_id", "left")
         .select(
@@ -96,12 +91,7 @@ def _pairs_and_reasons(c: Cohort) -> tuple[DataFrame, DataFrame, list[DataFrame]
             .alias("reason"),
         )
     )
-    return pairs, reasons, [pending, chosen, bad, mates, merged]
-
-
-def _release(cached: list[DataFrame]) -> None:
-    for df in cached:
-        df.unpersist()
+    return pairs, reasons, chosen
 
 
 def _sample_reads_folder(chosen: DataFrame) -> DataFrame:
@@ -138,21 +128,17 @@ def prepare_reads(spark: SparkSession, root: str) -> DataFrame:
     """
     c = Cohort(spark, root)
     out = job_dir(spark, "prepare_reads", root)
-    pairs, reasons, cached = _pairs_and_reasons(c)
-    stored = write_version(pairs, f"{out}/pairs")
+    pairs, reasons, chosen = _pairs_and_reasons(c, out)
     write_version(reasons, f"{out}/unpaired_samples")
-    _release(cached)
-    write_fastqs(export_lines(stored), _sample_reads_folder(_chosen(c)), f"{out}/store")
-    return stored.select(*PAIR_COLUMNS)
+    write_fastqs(export_lines(pairs), _sample_reads_folder(chosen), f"{out}/store")
+    return pairs.select(*PAIR_COLUMNS)
 
 
 def fastq_export(spark: SparkSession, root: str) -> DataFrame:
     """Mate FASTQ lines of every verified pair, written as gzip files per sample."""
     c = Cohort(spark, root)
     out = job_dir(spark, "fastq_export", root)
-    pairs, _, cached = _pairs_and_reasons(c)
-    lines = export_lines(write_version(pairs, f"{out}/pairs"))
-    _release(cached)
-    stored = write_version(lines, f"{out}/lines")
-    write_fastqs(stored, _sample_reads_folder(_chosen(c)), f"{out}/store")
+    pairs, _, chosen = _pairs_and_reasons(c, out)
+    stored = write_version(export_lines(pairs), f"{out}/lines")
+    write_fastqs(stored, _sample_reads_folder(chosen), f"{out}/store")
     return stored
